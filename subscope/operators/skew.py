@@ -1,0 +1,33 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+The product event log is dominated by a few accounts; a plain shuffle join
+on ``account_id`` would send all of one account's events to a single task.
+``salted_join`` spreads each key of the large side over ``buckets`` tasks
+with a deterministic salt computed from the row itself (so a recomputed task
+sees the same salt), and replicates the small per-key side once per bucket.
+The small side has one row per key, so the replication costs
+``keys x buckets`` rows, independent of how hot any key is.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+DEFAULT_BUCKETS = 32
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
+                buckets: int = DEFAULT_BUCKETS, salt_from: list[str] | None = None) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``keys``, splitting every key over ``buckets`` tasks.
+
+    ``how`` may be ``inner`` or ``left`` (rows of ``big`` are kept).  The salt
+    is a hash of ``salt_from`` (by default every non-key column of ``big``).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    cols = salt_from or [c for c in big.columns if c not in keys]
+    salted = big.withColumn(SALT, F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int"))
+    spread = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(spread, [*keys, SALT], how).drop(SALT)
