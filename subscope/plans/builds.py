@@ -10,6 +10,7 @@ durable boundary instead of recomputing it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,17 @@ from subscope.sources.loaders import (load_accounts, load_events, load_subscript
                                       write_table)
 
 
-def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return os.path.join(out_dir or output_dir(spark), job)
+def _out(spark: SparkSession, out_dir: str | None, job: str, base_dir: str | None = None) -> str:
+    """Output folder of ``job``.  Under the default location it is keyed by the
+    input folder, so runs over different inputs never share tables or
+    streaming checkpoints."""
+    if out_dir:
+        return os.path.join(out_dir, job)
+    root = os.path.join(output_dir(spark), job)
+    if base_dir is None:
+        return root
+    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    return os.path.join(root, f"{os.path.basename(base_dir.rstrip('/'))}-{key}")
 
 
 def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -39,7 +49,7 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def accounts_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalize and validate accounts; returns the written clean table."""
-    out = _out(spark, out_dir, "accounts_load")
+    out = _out(spark, out_dir, "accounts_load", base_dir)
     load_accounts(Tables(spark, base_dir).dim_account, f"{out}/dim_account",
                   f"{out}/dim_account_quarantine")
     return spark.read.parquet(f"{out}/dim_account")
@@ -48,7 +58,7 @@ def accounts_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
 def subscriptions_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate subscriptions against accounts, plans and amount rules; returns the clean table."""
     t = Tables(spark, base_dir)
-    out = _out(spark, out_dir, "subscriptions_load")
+    out = _out(spark, out_dir, "subscriptions_load", base_dir)
     load_subscriptions(t.fact_subscriptions, t.dim_account, t.dim_plan,
                        f"{out}/fact_subscriptions", f"{out}/fact_subscriptions_quarantine")
     return spark.read.parquet(f"{out}/fact_subscriptions")
@@ -60,7 +70,7 @@ def events_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
     With ``start``/``end`` only those event dates are reprocessed and replaced.
     """
-    out = _out(spark, out_dir, "events_load")
+    out = _out(spark, out_dir, "events_load", base_dir)
     load_events(Tables(spark, base_dir).fact_product_events, f"{out}/fact_product_events",
                 f"{out}/fact_product_events_quarantine", start, end)
     return read_events_table(spark, f"{out}/fact_product_events")
@@ -79,7 +89,7 @@ def revenue_metrics_build(spark: SparkSession, base_dir: str, out_dir: str | Non
                           through: str = THROUGH) -> DataFrame:
     """Snapshot, movements, NRR, plan mix and ARR bridge tables; returns the bridge."""
     t = Tables(spark, base_dir)
-    out = _out(spark, out_dir, "revenue_metrics")
+    out = _out(spark, out_dir, "revenue_metrics", base_dir)
     snap = _write_read(spark, sn.mrr_month_end_account(t.fact_subscriptions, through),
                        f"{out}/mrr_month_end_account")
     moves = _write_read(spark, mv.mrr_movements(snap, through), f"{out}/mrr_movements")
@@ -93,7 +103,7 @@ def revenue_mart_build(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Older chain: calendar (created only when absent), inclusive snapshot, summed
     movements, movement totals, NRR components and ARR bridge components."""
     t = Tables(spark, base_dir)
-    out = _out(spark, out_dir, "revenue_mart")
+    out = _out(spark, out_dir, "revenue_mart", base_dir)
     write_table(sn.date_spine(spark, as_of, days), f"{out}/dim_calendar_day", mode="ignore")
     months = sn.month_calendar(spark.read.parquet(f"{out}/dim_calendar_day"), as_of)
     bounds = months.agg(F.min("month_start_date").alias("lo"),
@@ -113,7 +123,7 @@ def product_metrics_build(spark: SparkSession, base_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Account activation flags and the seven-day cohort table; returns the cohorts."""
     t = Tables(spark, base_dir)
-    out = _out(spark, out_dir, "product_metrics")
+    out = _out(spark, out_dir, "product_metrics", base_dir)
     flags = _write_read(spark, pr.account_activation_flags(t.dim_account, t.fact_product_events),
                         f"{out}/account_activation_flags")
     return _write_read(spark, pr.activation_cohorts(flags, 2), f"{out}/activation_7d_account")
@@ -122,7 +132,7 @@ def product_metrics_build(spark: SparkSession, base_dir: str,
 def product_mart_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Older chain: user activation cohorts, PQL window counts and PQL accounts."""
     events = Tables(spark, base_dir).fact_product_events
-    out = _out(spark, out_dir, "product_mart")
+    out = _out(spark, out_dir, "product_mart", base_dir)
     write_table(pr.activation_7d_user(events), f"{out}/activation_7d_user")
     counts = _write_read(spark, pr.pql_window_counts(events), f"{out}/pql_window_counts")
     anchors = pr.first_signup(events, "account_id", F.lower("event_name"))

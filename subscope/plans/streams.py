@@ -19,7 +19,7 @@ from subscope.streaming import events as st
 def events_stream_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean event table kept current by a stream; returns the clean table."""
-    out = _out(spark, out_dir, "events_stream_load")
+    out = _out(spark, out_dir, "events_stream_load", base_dir)
     clean = os.path.join(out, "fact_product_events")
     st.stream_clean_events(spark, table_path(base_dir, "fact_product_events"), clean,
                            os.path.join(out, "fact_product_events_quarantine"),
@@ -30,7 +30,7 @@ def events_stream_load(spark: SparkSession, base_dir: str, out_dir: str | None =
 def streaming_event_counts_hourly(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly event counts per name, accepting rows up to seven days late."""
-    out = _out(spark, out_dir, "streaming_event_counts_hourly")
+    out = _out(spark, out_dir, "streaming_event_counts_hourly", base_dir)
     counts = os.path.join(out, "event_counts_hourly")
     st.stream_hourly_counts(spark, table_path(base_dir, "fact_product_events"),
                             os.path.join(out, "_rows"), counts,
@@ -42,7 +42,7 @@ def streaming_event_counts_hourly(spark: SparkSession, base_dir: str, out_dir: s
 def streaming_pql_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per account when the documented PQL rule is first met."""
-    out = _out(spark, out_dir, "streaming_pql_alerts")
+    out = _out(spark, out_dir, "streaming_pql_alerts", base_dir)
     alerts = os.path.join(out, "pql_alerts")
     st.stream_pql_alerts(spark, table_path(base_dir, "fact_product_events"),
                          os.path.join(out, "_state"), alerts, os.path.join(out, "_checkpoint"),
