@@ -261,12 +261,25 @@ def product_funnel_monthly(events: DataFrame, days: int = 28) -> DataFrame:
 
 
 def monthly_active_users(events: DataFrame) -> DataFrame:
-    """Distinct events, users and accounts per calendar month of the event."""
-    month = F.trunc(F.to_date("event_timestamp"), "month")
-    return (events.groupBy(month.alias("month_start_date"))
-            .agg(F.count_distinct(F.struct(*EVENT_COLUMNS)).alias("events"),
-                 F.count_distinct("user_id").alias("active_users"),
-                 F.count_distinct("account_id").alias("active_accounts")))
+    """Distinct events, users and accounts per calendar month of the event.
+
+    Each count is its own two-step aggregation: users and accounts reduce to
+    (month, id) pairs on the map side before any shuffle, and only the row
+    count needs the full-row de-duplication.  The three monthly results are a
+    few rows each and are joined on the month.
+    """
+    month = F.trunc(F.to_date("event_timestamp"), "month").alias("month_start_date")
+    rows = (events.select(month, *EVENT_COLUMNS).distinct()
+            .groupBy("month_start_date").agg(F.count("*").alias("events")))
+    users = (events.where(F.col("user_id").isNotNull()).select(month, "user_id").distinct()
+             .groupBy("month_start_date").agg(F.count("*").alias("active_users")))
+    accts = (events.where(F.col("account_id").isNotNull()).select(month, "account_id").distinct()
+             .groupBy("month_start_date").agg(F.count("*").alias("active_accounts")))
+    zero = F.lit(0).cast("long")
+    return (rows.join(users, "month_start_date", "left").join(accts, "month_start_date", "left")
+            .select("month_start_date", "events",
+                    F.coalesce("active_users", zero).alias("active_users"),
+                    F.coalesce("active_accounts", zero).alias("active_accounts")))
 
 
 def approx_monthly_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -40,17 +39,17 @@ def build_session(master: str = "local[*]", app_name: str = "subscope",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one if unset.
+    """Return the session's checkpoint folder, registering it with the context.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    given.  Only when it is unset (local runs and tests) is a fresh private
-    folder created and registered.
+    given.  Only when it is unset is a ``_checkpoints`` folder under the
+    session's output folder used (the warehouse, shared storage on a cluster).
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="subscope-ckpt-")
+        current = os.path.join(output_dir(spark), "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
