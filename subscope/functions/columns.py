@@ -78,16 +78,19 @@ def norm_or_unknown(c: str | Column) -> Column:
     return F.when(v.isNull() | (v == ""), F.lit("unknown")).otherwise(v)
 
 
-def unit_hash(key: str | Column, salt: str) -> Column:
-    """Keyed uniform value in [0, 1): the first 15 hex digits of
-    ``md5(key + ':' + salt)`` read as an integer, modulo 10000, over 10000.
+def keyed_int(key: str | Column, salt: str) -> Column:
+    """Non-negative integer from the first 15 hex digits of ``md5(key + ':' + salt)``.
 
-    It depends only on the key text, so assignments are stable across runs,
-    partitionings and data growth.
+    It depends only on the key text, so values are stable across runs,
+    partitionings and data growth, and Spark and DuckDB compute it alike.
     """
-    hex15 = F.substring(F.md5(F.concat(col_(key), F.lit(":" + salt))), 1, 15)
-    as_int = F.conv(hex15, 16, 10).cast(T.LongType())
-    return F.pmod(as_int, F.lit(10000)).cast(T.DoubleType()) / F.lit(10000.0)
+    hex15 = F.substring(F.md5(F.concat(col_(key).cast("string"), F.lit(":" + salt))), 1, 15)
+    return F.conv(hex15, 16, 10).cast(T.LongType())
+
+
+def unit_hash(key: str | Column, salt: str) -> Column:
+    """Keyed uniform value in [0, 1): ``keyed_int(key, salt)`` modulo 10000, over 10000."""
+    return F.pmod(keyed_int(key, salt), F.lit(10000)).cast(T.DoubleType()) / F.lit(10000.0)
 
 
 def month_start(c: str | Column) -> Column:

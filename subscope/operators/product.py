@@ -212,21 +212,26 @@ def pql_qualified(events: DataFrame, days: int = 28, threshold: int = 3) -> Data
     Qualifies on an exact 'subscribe_click', or ``threshold`` exact 'job_run'
     and 'api_call' events together, within the window.  The instant is the
     first click or the ``threshold``-th job/API event in time order, whichever
-    is earlier.  Ranking keeps only ``threshold`` rows per account, which
-    Spark applies as a partial limit before the shuffle.
+    is earlier.  One pass over the windowed events: a ranking per account and
+    kind (click or usage) keeps at most ``threshold`` rows of each, which
+    Spark applies as a partial limit before the shuffle, then one aggregation
+    per account reads both instants.
     """
-    w = pql_windowed_events(events, days)
-    clicks = (w.where(F.col("event_name") == "subscribe_click").groupBy("account_id")
-              .agg(F.min("event_timestamp").alias("click_ts")))
-    usage = w.where(F.col("event_name").isin("job_run", "api_call"))
-    order = Window.partitionBy("account_id").orderBy("event_timestamp", "user_id", "ingested_at",
-                                                     "event_name")
-    nth = (usage.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= threshold)
-           .groupBy("account_id").agg(F.count("*").alias("n"),
-                                      F.max("event_timestamp").alias("nth_ts"))
-           .where(F.col("n") >= threshold).select("account_id", "nth_ts"))
-    both = clicks.join(nth, "account_id", "full")
-    return both.select("account_id", F.least("click_ts", "nth_ts").alias("qualified_at"))
+    w = pql_windowed_events(events, days).where(
+        F.col("event_name").isin("subscribe_click", "job_run", "api_call"))
+    kind = F.when(F.col("event_name") == "subscribe_click", "click").otherwise("usage")
+    order = Window.partitionBy("account_id", "kind").orderBy(
+        "event_timestamp", "user_id", "ingested_at", "event_name")
+    firsts = (w.withColumn("kind", kind).withColumn("rn", F.row_number().over(order))
+              .where(F.col("rn") <= threshold))
+    is_usage = F.col("kind") == "usage"
+    g = firsts.groupBy("account_id").agg(
+        F.min(F.when(~is_usage, F.col("event_timestamp"))).alias("click_ts"),
+        F.count_if(is_usage).alias("n_usage"),
+        F.max(F.when(is_usage, F.col("event_timestamp"))).alias("nth_ts"))
+    nth = F.when(F.col("n_usage") >= threshold, F.col("nth_ts"))
+    return (g.select("account_id", F.least("click_ts", nth).alias("qualified_at"))
+            .where(F.col("qualified_at").isNotNull()))
 
 
 def pql_accounts_combined(events: DataFrame, days: int = 28, threshold: int = 3) -> DataFrame:

@@ -34,3 +34,10 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def register_views(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> None:
+    """Register the tables under ``base_dir`` as temporary views under their own
+    names, with their declared schemas, for SQL users."""
+    for name in names or list(SCHEMAS):
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
