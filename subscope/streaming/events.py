@@ -75,7 +75,8 @@ def _run(query) -> None:
 
 def stream_clean_events(spark: SparkSession, source: str, clean_path: str,
                         quarantine_path: str, checkpoint_root: str,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = None,
+                        files_per_day: int = 8) -> None:
     """Process everything available into the clean and quarantine tables, then stop.
 
     Both outputs are file sinks whose commit log makes each batch exactly
@@ -84,8 +85,12 @@ def stream_clean_events(spark: SparkSession, source: str, clean_path: str,
     """
     flagged = normalize_events(dedup_stream(read_event_stream(spark, source,
                                                               max_files_per_trigger)))
-    clean = flagged.where(F.col(REASON) == "").select(*CLEAN_COLUMNS)
-    rejected = flagged.where(F.col(REASON) != "")
+    # Each date goes to at most files_per_day writers, however busy it is.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(files_per_day))
+    laid_out = flagged.repartition(n, F.col("event_date"), bucket)
+    clean = laid_out.where(F.col(REASON) == "").select(*CLEAN_COLUMNS)
+    rejected = laid_out.where(F.col(REASON) != "")
     for df, path, name in [(clean, clean_path, "clean"), (rejected, quarantine_path, "quarantine")]:
         q = (df.writeStream.format("parquet").partitionBy("event_date")
              .option("checkpointLocation", os.path.join(checkpoint_root, name))
