@@ -42,11 +42,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 def _split(flagged: DataFrame, clean_path: str, quarantine_path: str, columns: list[str],
            partition_by: list[str] | None = None, dynamic: bool = False) -> None:
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    clean = flagged.where(F.col(REASON) == "").select(*columns)
+    rejected = flagged.where(F.col(REASON) != "")
+    if partition_by:
+        # Adaptive execution sizes the write tasks from the measured data:
+        # a busy partition value is split over several files, quiet ones are
+        # packed together, so file counts follow the volume of each value.
+        clean = clean.hint("rebalance", *partition_by)
+        rejected = rejected.hint("rebalance", *partition_by)
     try:
-        write_table(flagged.where(F.col(REASON) == "").select(*columns), clean_path,
-                    partition_by=partition_by, dynamic=dynamic)
-        write_table(flagged.where(F.col(REASON) != ""), quarantine_path,
-                    partition_by=partition_by, dynamic=dynamic)
+        write_table(clean, clean_path, partition_by=partition_by, dynamic=dynamic)
+        write_table(rejected, quarantine_path, partition_by=partition_by, dynamic=dynamic)
     finally:
         flagged.unpersist()
 
@@ -120,22 +126,13 @@ def normalize_events(raw: DataFrame) -> DataFrame:
                       reason.alias(REASON), F.col("event_name").alias("raw_event_name"))
 
 
-def flag_events(raw: DataFrame, files_per_day: int = 8) -> DataFrame:
-    """Distinct raw events, normalized and flagged, laid out for a date-partitioned write.
+def flag_events(raw: DataFrame) -> DataFrame:
+    """Distinct raw events, normalized and flagged.
 
-    Rows are hash-partitioned on the event date and a bucket derived from the
-    row (``files_per_day`` buckets), so each date is written by at most that
-    many tasks however busy it is, and the exact-duplicate removal reuses this
-    partitioning instead of shuffling again.
+    The exact-duplicate removal hashes on the whole row with map-side partial
+    aggregation, so a busy date or account does not land in one task.
     """
-    bucket = F.pmod(F.xxhash64(*RAW_EVENT_COLUMNS), F.lit(files_per_day)).alias("_bucket")
-    staged = raw.select(*RAW_EVENT_COLUMNS, F.to_date("event_timestamp").alias("event_date"),
-                        bucket)
-    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deduped = (staged.repartition(n, "event_date", "_bucket")
-               .dropDuplicates([*RAW_EVENT_COLUMNS, "event_date", "_bucket"])
-               .drop("_bucket", "event_date"))
-    return normalize_events(deduped)
+    return normalize_events(raw.select(*RAW_EVENT_COLUMNS).dropDuplicates())
 
 
 def load_events(raw: DataFrame, clean_path: str, quarantine_path: str,
