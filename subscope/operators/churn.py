@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscope.functions import date_lit, money0, norm_or_unknown, to_double
@@ -100,66 +100,92 @@ FEATURES = ["mrr", "active_rows", "tenure_days", "usage_plan", "recent_units", "
             "segment_mid", "region_us", "region_eu"]
 
 
-def churn_features(subs: DataFrame, usage: DataFrame, tickets: DataFrame, events: DataFrame,
-                   accounts: DataFrame, plans: DataFrame, cutoff: dt.date | str) -> DataFrame:
-    """Features of accounts active at ``cutoff`` using only information known by then.
+def _cutoffs_covering(day: Column, cutoffs: list[dt.date], days: int) -> Column:
+    """The cutoffs ``c`` with ``c - days < day <= c``: the windows a dated row falls in."""
+    arr = F.array(*[date_lit(c) for c in cutoffs])
+    return F.filter(arr, lambda c: (day <= c) & (day > F.date_sub(c, days)))
+
+
+def _in_span(day: Column, cutoffs: list[dt.date], days: int) -> Column:
+    """Row filter on the whole span of the windows, so the scan can skip the rest."""
+    return (day > date_lit(min(cutoffs) - dt.timedelta(days=days))) & (day <= date_lit(max(cutoffs)))
+
 
-    Subscription rows count only if started by the cutoff and are judged
-    without their later cancellation date; usage, tickets and events are
-    limited to dates on or before the cutoff.
+def churn_features(subs: DataFrame, usage: DataFrame, tickets: DataFrame, events: DataFrame,
+                   accounts: DataFrame, plans: DataFrame,
+                   cutoffs: list[dt.date | str]) -> DataFrame:
+    """Features of the accounts active at each cutoff, using only what was known by then.
+
+    One row per ``(account_id, cutoff_date)``.  Subscription rows count only
+    if started by the cutoff and are judged without their later cancellation
+    date; usage, tickets and events are limited to dates on or before the
+    cutoff.  Every input is read once for all cutoffs: a dated row emits the
+    few cutoffs whose 90-day window holds it, and the features are
+    aggregated per account and cutoff.
     """
-    c = date_lit(cutoff)
-    known = (distinct_rows(subs).where(F.col("start_date") <= c)
-             .withColumn("cancel_date", F.when(F.col("cancel_date") <= c, F.col("cancel_date"))))
-    active = known.where(F.col("cancel_date").isNull())
+    cs = sorted({dt.date.fromisoformat(c) if isinstance(c, str) else c for c in cutoffs})
+    arr = F.array(*[date_lit(c) for c in cs])
+    key = ["account_id", "cutoff_date"]
+
+    known = (distinct_rows(subs).where(F.col("start_date") <= date_lit(cs[-1]))
+             .select("*", F.explode(F.filter(arr, lambda c: F.col("start_date") <= c))
+                     .alias("cutoff_date")))
+    is_active = F.col("cancel_date").isNull() | (F.col("cancel_date") > F.col("cutoff_date"))
     usage_plans = plans.where(F.col("pricing_model") == "usage").select("plan_id") \
         .withColumn("_usage", F.lit(1.0))
-    base = (active.join(F.broadcast(usage_plans), "plan_id", "left")
-            .groupBy("account_id")
+    base = (known.where(is_active).join(F.broadcast(usage_plans), "plan_id", "left")
+            .groupBy(*key)
             .agg(to_double(F.sum(money0("estimated_monthly_mrr_usd"))).alias("mrr"),
                  F.count("*").cast("double").alias("active_rows"),
                  F.max(F.coalesce("_usage", F.lit(0.0))).alias("usage_plan")))
-    tenure = known.groupBy("account_id").agg(
-        F.datediff(c, F.min("start_date")).cast("double").alias("tenure_days"))
-
-    days = _usage_days(usage.where(F.col("usage_date") <= c))
-    recent = F.col("day") > F.date_sub(c, RECENT_DAYS)
-    in_base = (F.col("day") > F.date_sub(c, RECENT_DAYS + BASELINE_DAYS)) & ~recent
-    u = (days.where(F.col("day") > F.date_sub(c, RECENT_DAYS + BASELINE_DAYS))
-         .groupBy("account_id")
-         .agg(F.sum(F.when(recent, F.col("units")).otherwise(0)).cast("double").alias("recent_units"),
-              F.sum(F.when(in_base, F.col("units")).otherwise(0)).cast("double").alias("baseline_units"),
-              F.count_if(recent).cast("double").alias("recent_days"),
-              F.count_if(recent & F.col("error")).cast("double").alias("recent_errors")))
-
-    t = distinct_rows(tickets).where((F.col("opened_date") <= c)
-                                     & (F.col("opened_date") > F.date_sub(c, 90)))
-    score = F.when((F.col("resolved_date") <= c) & F.col("csat_score_1_5").between(1, 5),
-                   F.col("csat_score_1_5"))
-    tk = t.groupBy("account_id").agg(F.count("*").cast("double").alias("tickets_90d"),
-                                     F.count_if(score <= 2).cast("double").alias("low_csat_90d"),
-                                     F.avg(score).alias("avg_csat_90d"))
-
+    tenure = known.groupBy(*key).agg(
+        F.datediff("cutoff_date", F.min("start_date")).cast("double").alias("tenure_days"))
+
+    window = RECENT_DAYS + BASELINE_DAYS
+    days = _usage_days(usage.where(_in_span(F.col("usage_date"), cs, window)))
+    days = days.select("*", F.explode(_cutoffs_covering(F.col("day"), cs, window))
+                       .alias("cutoff_date"))
+    recent = F.col("day") > F.date_sub("cutoff_date", RECENT_DAYS)
+    u = days.groupBy(*key).agg(
+        F.sum(F.when(recent, F.col("units")).otherwise(0)).cast("double").alias("recent_units"),
+        F.sum(F.when(~recent, F.col("units")).otherwise(0)).cast("double").alias("baseline_units"),
+        F.count_if(recent).cast("double").alias("recent_days"),
+        F.count_if(recent & F.col("error")).cast("double").alias("recent_errors"))
+
+    t = (distinct_rows(tickets).where(_in_span(F.col("opened_date"), cs, 90))
+         .select("*", F.explode(_cutoffs_covering(F.col("opened_date"), cs, 90))
+                 .alias("cutoff_date")))
+    score = F.when((F.col("resolved_date") <= F.col("cutoff_date"))
+                   & F.col("csat_score_1_5").between(1, 5), F.col("csat_score_1_5"))
+    tk = t.groupBy(*key).agg(F.count("*").cast("double").alias("tickets_90d"),
+                             F.count_if(score <= 2).cast("double").alias("low_csat_90d"),
+                             F.avg(score).alias("avg_csat_90d"))
+
+    # The span filter is on the raw timestamp so the Parquet scan can use it.
+    first_ts = F.lit(min(cs) - dt.timedelta(days=89)).cast("timestamp_ntz")
+    end_ts = F.lit(max(cs) + dt.timedelta(days=1)).cast("timestamp_ntz")
     ev_day = F.to_date("event_timestamp")
-    ev = (events.where(F.col("account_id").isNotNull() & (ev_day <= c)
-                       & (ev_day > F.date_sub(c, 90)))
-          .groupBy("account_id")
-          .agg(F.count_if(ev_day > F.date_sub(c, 30)).cast("double").alias("events_30d"),
-               F.count_if(ev_day <= F.date_sub(c, 30)).cast("double").alias("events_prev_60d"),
-               F.count_distinct(F.when(ev_day > F.date_sub(c, 30), F.col("user_id")))
-               .cast("double").alias("users_30d")))
+    ev = (events.where(F.col("account_id").isNotNull() & (F.col("event_timestamp") >= first_ts)
+                       & (F.col("event_timestamp") < end_ts))
+          .select("account_id", "user_id", ev_day.alias("day"),
+                  F.explode(_cutoffs_covering(ev_day, cs, 90)).alias("cutoff_date")))
+    last30 = F.col("day") > F.date_sub("cutoff_date", 30)
+    ev = ev.groupBy(*key).agg(
+        F.count_if(last30).cast("double").alias("events_30d"),
+        F.count_if(~last30).cast("double").alias("events_prev_60d"),
+        F.count_distinct(F.when(last30, F.col("user_id"))).cast("double").alias("users_30d"))
 
     acc = (accounts.dropDuplicates(["account_id"])
            .select("account_id", norm_or_unknown("segment").alias("seg"),
                    norm_or_unknown("region").alias("reg")))
-    j = (base.join(tenure, "account_id", "left").join(u, "account_id", "left")
-         .join(tk, "account_id", "left").join(ev, "account_id", "left")
+    j = (base.join(tenure, key, "left").join(u, key, "left")
+         .join(tk, key, "left").join(ev, key, "left")
          .join(acc, "account_id", "left"))
     rate_r = F.coalesce("recent_units", F.lit(0.0)) / RECENT_DAYS
     rate_b = F.coalesce("baseline_units", F.lit(0.0)) / BASELINE_DAYS
     out = j.select(
-        "account_id", "mrr", "active_rows", F.coalesce("tenure_days", F.lit(0.0)).alias("tenure_days"),
-        "usage_plan",
+        "account_id", "cutoff_date", "mrr", "active_rows",
+        F.coalesce("tenure_days", F.lit(0.0)).alias("tenure_days"), "usage_plan",
         F.coalesce("recent_units", F.lit(0.0)).alias("recent_units"),
         F.coalesce("baseline_units", F.lit(0.0)).alias("baseline_units"),
         F.when(rate_b > 0, rate_r / rate_b - 1).otherwise(0.0).alias("usage_change"),
@@ -179,6 +205,28 @@ def churn_features(subs: DataFrame, usage: DataFrame, tickets: DataFrame, events
     return out.fillna(0.0, subset=["segment_enterprise", "segment_mid", "region_us", "region_eu"])
 
 
+def training_labels(subs: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
+    """Per cutoff, accounts active then, labelled 1 when nothing is active a quarter later.
+
+    Each distinct subscription row emits, for every cutoff, whether it is
+    active at the cutoff and at the quarter-later month end; one aggregation
+    per account and cutoff then gives population and label together.
+    """
+    pairs = F.array(*[F.struct(date_lit(c).alias("c"), date_lit(_quarter_later(c)).alias("h"))
+                      for c in cutoffs])
+    rows = distinct_rows(subs).select("account_id", "start_date", "cancel_date",
+                                      F.explode(pairs).alias("p"))
+
+    def active(d: Column) -> Column:
+        return (F.col("start_date") <= d) & (F.col("cancel_date").isNull()
+                                              | (F.col("cancel_date") > d))
+
+    g = rows.groupBy("account_id", F.col("p.c").alias("cutoff_date")).agg(
+        F.bool_or(active(F.col("p.c"))).alias("_pop"), F.bool_or(active(F.col("p.h"))).alias("_kept"))
+    return g.where("_pop").select("account_id", "cutoff_date",
+                                  F.when(F.col("_kept"), 0.0).otherwise(1.0).alias("label"))
+
+
 def _add_months(first: dt.date, n: int) -> dt.date:
     """First day of the month ``n`` months after the month starting at ``first``."""
     k = first.month - 1 + n
@@ -209,25 +257,25 @@ def churn_risk_scores(subs: DataFrame, usage: DataFrame, tickets: DataFrame, eve
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    from subscope.session import checkpoint_dir
+
     if isinstance(cutoff, str):
         cutoff = dt.date.fromisoformat(cutoff)
     train_dates, d = [], cutoff
     for _ in range(training_cutoffs):
         d = _month_end_back(d, 3)
         train_dates.append(d)
-    parts = []
-    for td in train_dates:
-        feats = churn_features(subs, usage, tickets, events, accounts, plans, td)
-        labels = churn_labels(subs, td, _quarter_later(td))
-        parts.append(feats.join(labels, "account_id"))
-    train = parts[0]
-    for p in parts[1:]:
-        train = train.unionByName(p)
+    # Features for every cutoff in one pass, written to the session's
+    # checkpoint folder so the fitting passes and the scoring reread them.
+    checkpoint_dir(subs.sparkSession)
+    feats = churn_features(subs, usage, tickets, events, accounts, plans,
+                           [*train_dates, cutoff]).checkpoint(eager=True)
+    train = feats.join(training_labels(subs, train_dates), ["account_id", "cutoff_date"])
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
-    scored = model.transform(churn_features(subs, usage, tickets, events, accounts, plans, cutoff))
+    scored = model.transform(feats.where(F.col("cutoff_date") == date_lit(cutoff)))
     from pyspark.ml.functions import vector_to_array
     return scored.select("account_id",
                          vector_to_array("probability")[1].alias("churn_probability"))

@@ -47,3 +47,61 @@ def test_churn_scores_rank_held_out_churners(spark):
     assert len(j) == len(scores) == len(labels)
     assert j.churn_probability.between(0, 1).all()
     assert _auc(j.churn_probability, j.label) >= 0.65
+
+
+def _brute_features(base: str, cutoff: pd.Timestamp) -> pd.DataFrame:
+    """Churn features at one cutoff, computed directly from the Parquet files."""
+    def read(name):
+        return pd.read_parquet(os.path.join(base, f"{name}.parquet"))
+
+    def day(s):
+        return pd.to_datetime(s)
+
+    subs = read("fact_subscriptions").drop_duplicates()
+    known = subs[day(subs.start_date) <= cutoff]
+    active = known[known.cancel_date.isna() | (day(known.cancel_date) > cutoff)]
+    out = active.groupby("account_id").agg(
+        mrr=("estimated_monthly_mrr_usd", lambda x: x.fillna(0).sum()),
+        active_rows=("plan_id", "size"))
+    first = known.groupby("account_id").start_date.min()
+    out["tenure_days"] = (cutoff - day(first.reindex(out.index))).dt.days
+
+    usage = read("fact_usage_daily").drop_duplicates()
+    ud = day(usage.usage_date)
+    usage = usage[(ud > cutoff - pd.Timedelta(days=90)) & (ud <= cutoff)]
+    recent = day(usage.usage_date) > cutoff - pd.Timedelta(days=30)
+    out["recent_units"] = usage[recent].groupby("account_id").billable_units.sum()
+    out["baseline_units"] = usage[~recent].groupby("account_id").billable_units.sum()
+    out["recent_days"] = usage[recent].groupby("account_id").usage_date.nunique()
+
+    tickets = read("fact_tickets").drop_duplicates()
+    od = day(tickets.opened_date)
+    tickets = tickets[(od > cutoff - pd.Timedelta(days=90)) & (od <= cutoff)]
+    out["tickets_90d"] = tickets.groupby("account_id").size()
+
+    ev = read("fact_product_events")
+    ed = ev.event_timestamp.dt.normalize()
+    ev = ev[ev.account_id.notna() & (ed > cutoff - pd.Timedelta(days=90)) & (ed <= cutoff)]
+    last30 = ev.event_timestamp.dt.normalize() > cutoff - pd.Timedelta(days=30)
+    out["events_30d"] = ev[last30].groupby("account_id").size()
+    out["events_prev_60d"] = ev[~last30].groupby("account_id").size()
+    out["users_30d"] = ev[last30].groupby("account_id").user_id.nunique()
+    return out.fillna(0.0)
+
+
+def test_churn_features_match_brute_force(spark):
+    from subscope.sources import Tables
+    cutoffs = [dt.date(2025, 3, 31), dt.date(2025, 6, 30)]
+    for base in [*small_dirs()[1:], os.path.join(data_root(), "sf0.01")]:
+        t = Tables(spark, base)
+        got = ch.churn_features(t.fact_subscriptions, t.fact_usage_daily, t.fact_tickets,
+                                t.fact_product_events, t.dim_account, t.dim_plan,
+                                cutoffs).toPandas()
+        assert not got.duplicated(["account_id", "cutoff_date"]).any()
+        for c in cutoffs:
+            want = _brute_features(base, pd.Timestamp(c))
+            have = got[got.cutoff_date == c].set_index("account_id").sort_index()
+            assert sorted(have.index) == sorted(want.index)
+            for col in want.columns:
+                diff = (have[col] - want.loc[have.index, col].astype(float)).abs()
+                assert (diff < 1e-6).all(), (base, c, col)
