@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions import (date_lit, money, money0, month_sequence, month_start, ratio,
@@ -171,3 +171,37 @@ def ticket_resolution_by_category(tickets: DataFrame) -> DataFrame:
                     F.col("avg_days_to_resolve").cast("double"), F.col("scored").cast("long"),
                     F.col("avg_csat").cast("double"),
                     ratio("low", "scored").alias("low_csat_share"))
+
+
+def ticket_backlog_daily(tickets: DataFrame, through: dt.date | str) -> DataFrame:
+    """Per ticket category and day up to ``through``: tickets opened and resolved
+    that day and tickets still open at the end of it.
+
+    A ticket is open at the end of day ``d`` when opened on or before ``d``
+    and not resolved by ``d``; as in the resolution report, only a resolution
+    dated on or after the opening counts.  Each ticket emits a +1 on its
+    opening day and a -1 on its resolution day; the changes are summed per
+    category and day (partial sums before the shuffle) and a running sum over
+    each category's days gives the backlog, so the window holds days, not
+    tickets.  Days run from a category's first opening to ``through``.
+    """
+    end = date_lit(through)
+    t = distinct_rows(tickets).select(
+        _norm_unknown("category").alias("category"), "opened_date",
+        F.when(F.col("resolved_date") >= F.col("opened_date"), F.col("resolved_date"))
+        .alias("resolved_on"))
+    changes = F.array(
+        F.struct(F.col("opened_date").alias("day"), F.lit(1).alias("o"), F.lit(0).alias("r")),
+        F.struct(F.col("resolved_on").alias("day"), F.lit(0).alias("o"), F.lit(1).alias("r")))
+    daily = (t.select("category", F.inline(changes))
+             .where(F.col("day").isNotNull() & (F.col("day") <= end))
+             .groupBy("category", "day")
+             .agg(F.sum("o").alias("opened"), F.sum("r").alias("resolved")))
+    days = (daily.groupBy("category").agg(F.min("day").alias("first"))
+            .select("category", F.explode(F.sequence("first", end)).alias("day")))
+    w = Window.partitionBy("category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    j = days.join(daily, ["category", "day"], "left").fillna(0, subset=["opened", "resolved"])
+    return j.select("category", "day", F.col("opened").cast("long"),
+                    F.col("resolved").cast("long"),
+                    F.sum(F.col("opened") - F.col("resolved")).over(w).cast("long")
+                    .alias("open_tickets"))

@@ -104,6 +104,49 @@ def activation_7d_account(accounts: DataFrame, events: DataFrame) -> DataFrame:
     return activation_cohorts(account_activation_flags(accounts, events), 2)
 
 
+def days_to_first_action(accounts: DataFrame, events: DataFrame, max_days: int = 28,
+                         actions: list[str] = ACCOUNT_ACTIVATION_ACTIONS) -> DataFrame:
+    """Per account: signup date and the days from it to the first core action
+    (exact name) dated in ``[signup_date, signup_date + max_days)``; NULL when
+    there is none.
+
+    Action days are distinct per account before the join, so a very active
+    account contributes at most one row per day.
+    """
+    signup = account_signup(accounts, events)
+    action_days = (events.where(F.col("event_name").isin(actions) & F.col("account_id").isNotNull())
+                   .select("account_id", F.to_date("event_timestamp").alias("day")).distinct())
+    first = (signup.join(action_days, "account_id")
+             .where((F.col("day") >= F.col("signup_date"))
+                    & (F.col("day") < F.date_add("signup_date", max_days)))
+             .groupBy("account_id").agg(F.min("day").alias("first_day")))
+    return (signup.join(first, "account_id", "left")
+            .select("account_id", "signup_date",
+                    F.datediff("first_day", "signup_date").alias("days_to_activate")))
+
+
+def activation_curve(accounts: DataFrame, events: DataFrame, max_days: int = 28,
+                     actions: list[str] = ACCOUNT_ACTIVATION_ACTIONS) -> DataFrame:
+    """Share of each signup-month cohort activated within its first ``n`` days,
+    for ``n`` from 1 to ``max_days``.
+
+    Activated within ``n`` days means a core action dated before
+    ``signup_date + n``, so ``n = 7`` is the seven-day activation flag.  All
+    ``max_days`` counts come from one aggregation per cohort (partial sums
+    before the shuffle), then are unpivoted to one row per cohort and day.
+    """
+    k = days_to_first_action(accounts, events, max_days, actions)
+    counts = [F.count_if(F.col("days_to_activate") < n).alias(f"a{n}")
+              for n in range(1, max_days + 1)]
+    g = k.groupBy(month_start_ts("signup_date").alias("signup_month")).agg(
+        F.count("*").alias("signups"), *counts)
+    rows = F.array(*[F.struct(F.lit(n).alias("day_n"), F.col(f"a{n}").alias("activated"))
+                     for n in range(1, max_days + 1)])
+    return (g.select("signup_month", "signups", F.inline(rows))
+            .select("signup_month", "day_n", "signups", F.col("activated").cast("long"),
+                    (F.col("activated") / F.col("signups")).alias("activation_rate")))
+
+
 def activation_7d_user(events: DataFrame, days: int = 7,
                        actions: list[str] = USER_ACTIVATION_ACTIONS) -> DataFrame:
     """Older user-grain activation: names lower-cased (not trimmed), anchored on

@@ -49,3 +49,7 @@ def win_rate_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ticket_resolution_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return bz.ticket_resolution_by_category(Tables(spark, base_dir).fact_tickets)
+
+
+def ticket_backlog_daily(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
+    return bz.ticket_backlog_daily(Tables(spark, base_dir).fact_tickets, through)

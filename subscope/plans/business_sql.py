@@ -105,3 +105,17 @@ SELECT category, CAST(n AS BIGINT) AS tickets, CAST(r AS BIGINT) AS resolved,
        CAST(d AS DOUBLE) AS avg_days_to_resolve, CAST(s AS BIGINT) AS scored, CAST(a AS DOUBLE) AS avg_csat,
        CASE WHEN s = 0 THEN NULL ELSE CAST(lo AS DOUBLE) / CAST(s AS DOUBLE) END AS low_csat_share
 FROM g"""
+
+TICKET_BACKLOG_DAILY = """WITH t AS (
+  SELECT coalesce(lower(trim(category)), 'unknown') AS category, opened_date,
+         CASE WHEN resolved_date >= opened_date THEN resolved_date END AS r
+  FROM (SELECT DISTINCT * FROM fact_tickets)),
+f AS (SELECT category, min(opened_date) AS f FROM t WHERE opened_date <= DATE '2025-12-31' GROUP BY 1),
+days AS (SELECT category, CAST(unnest(generate_series(f, DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+         FROM f)
+SELECT days.category, days.day,
+       count(t.opened_date) FILTER (WHERE t.opened_date = days.day) AS opened,
+       count(t.opened_date) FILTER (WHERE t.r = days.day) AS resolved,
+       count(t.opened_date) FILTER (WHERE t.r IS NULL OR t.r > days.day) AS open_tickets
+FROM days LEFT JOIN t ON t.category = days.category AND t.opened_date <= days.day
+GROUP BY 1, 2"""

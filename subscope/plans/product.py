@@ -23,6 +23,11 @@ def activation_7d_account(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.activation_7d_account(t.dim_account, t.fact_product_events)
 
 
+def activation_curve(spark: SparkSession, base_dir: str, max_days: int = 28) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return pr.activation_curve(t.dim_account, t.fact_product_events, max_days)
+
+
 def activation_7d_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.activation_7d_user(Tables(spark, base_dir).fact_product_events)
 

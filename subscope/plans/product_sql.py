@@ -35,6 +35,21 @@ g AS (SELECT CAST(date_trunc('month', signup_date) AS TIMESTAMP) AS signup_month
 SELECT signup_month, CAST(n AS BIGINT) AS signups, CAST(a AS BIGINT) AS activated_7d,
        {_round_ratio('a', 'n', 2)} AS activation_rate_7d FROM g"""
 
+ACTIVATION_CURVE = f"""WITH {_SIGNUP},
+k AS (
+  SELECT sg.account_id, sg.signup_date,
+         (SELECT min(CAST(e.event_timestamp AS DATE)) FROM fact_product_events e
+          WHERE e.account_id = sg.account_id
+            AND e.event_name IN ('project_create', 'file_upload', 'api_call', 'job_run')
+            AND CAST(e.event_timestamp AS DATE) >= sg.signup_date
+            AND CAST(e.event_timestamp AS DATE) < sg.signup_date + 28) - sg.signup_date AS k
+  FROM sg),
+d AS (SELECT signup_date, k, unnest(range(1, 29)) AS n FROM k)
+SELECT CAST(date_trunc('month', signup_date) AS TIMESTAMP) AS signup_month, CAST(n AS INTEGER) AS day_n,
+       count(*) AS signups, count(*) FILTER (WHERE k < n) AS activated,
+       CAST(count(*) FILTER (WHERE k < n) AS DOUBLE) / count(*) AS activation_rate
+FROM d GROUP BY 1, 2"""
+
 ACTIVATION_7D_USER = f"""WITH s AS (
   SELECT user_id, min(event_timestamp) AS sts FROM fact_product_events
   WHERE user_id IS NOT NULL AND lower(event_name) = 'signup' GROUP BY 1),

@@ -1,0 +1,38 @@
+"""Ticket backlog and activation curve against the reports they must agree with."""
+
+from __future__ import annotations
+
+from subscope.plans import business, product
+from tests.conftest import small_dirs
+
+
+def test_curve_day_seven_is_seven_day_activation(spark):
+    for base in small_dirs():
+        curve = {r["signup_month"]: r for r in
+                 product.activation_curve(spark, base).where("day_n = 7").collect()}
+        seven = {r["signup_month"]: r for r in product.activation_7d_account(spark, base).collect()}
+        assert curve.keys() == seven.keys()
+        for m, r in seven.items():
+            assert curve[m]["signups"] == r["signups"]
+            assert curve[m]["activated"] == r["activated_7d"]
+
+
+def test_curve_never_falls(spark):
+    for base in small_dirs():
+        rows = product.activation_curve(spark, base).orderBy("signup_month", "day_n").collect()
+        assert len({r["signup_month"] for r in rows}) * 28 == len(rows)
+        for a, b in zip(rows, rows[1:]):
+            if a["signup_month"] == b["signup_month"]:
+                assert b["activated"] >= a["activated"]
+
+
+def test_backlog_after_last_ticket_is_unresolved_count(spark):
+    for base in small_dirs():
+        report = {r["category"]: r for r in
+                  business.ticket_resolution_by_category(spark, base).collect()}
+        # Far enough out that every opening and resolution has happened.
+        last = {r["category"]: r for r in business.ticket_backlog_daily(spark, base, "2030-12-31")
+                .where("day = DATE'2030-12-31'").collect()}
+        assert last.keys() == report.keys()
+        for c, r in report.items():
+            assert last[c]["open_tickets"] == r["tickets"] - r["resolved"]

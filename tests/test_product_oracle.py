@@ -13,6 +13,7 @@ CASES = {
     "account_signup": (jobs.account_signup, sql.ACCOUNT_SIGNUP),
     "account_activation_flags": (jobs.account_activation_flags, sql.ACCOUNT_ACTIVATION_FLAGS),
     "activation_7d_account": (jobs.activation_7d_account, sql.ACTIVATION_7D_ACCOUNT),
+    "activation_curve": (jobs.activation_curve, sql.ACTIVATION_CURVE),
     "activation_7d_user": (jobs.activation_7d_user, sql.ACTIVATION_7D_USER),
     "activation_by_slice": (jobs.activation_by_slice, sql.ACTIVATION_BY_SLICE),
     "pql_window_counts": (jobs.pql_window_counts, sql.PQL_WINDOW_COUNTS),

@@ -45,6 +45,7 @@ CASES = {
     "win_rate_by_source": (business.win_rate_by_source, business_sql.WIN_RATE_BY_SOURCE),
     "ticket_resolution_by_category": (business.ticket_resolution_by_category,
                                       business_sql.TICKET_RESOLUTION_BY_CATEGORY),
+    "ticket_backlog_daily": (business.ticket_backlog_daily, business_sql.TICKET_BACKLOG_DAILY),
 }
 
 
