@@ -51,6 +51,31 @@ def invoice_vs_mrr_variance(invoices: DataFrame, snapshot: DataFrame) -> DataFra
                     to_double(F.col("inv") - m).alias("variance_usd"))
 
 
+def invoice_variance_by_plan(invoices: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per plan and month: invoiced and credited amounts against month-end MRR.
+
+    Rows exist where the plan was invoiced or had MRR at the month end, so
+    plans with revenue but no invoices show their whole MRR as a shortfall.
+    The variance share is the variance over MRR (NULL without MRR).  Both
+    sides are reduced to plans x months before the join.
+    """
+    zero = F.lit(0).cast("decimal(30,6)")
+    inv = (distinct_rows(invoices)
+           .groupBy("plan_id", month_start("invoice_month").alias("month_start_date"))
+           .agg(F.count("*").alias("invoices"), F.sum(money("invoice_amount_usd")).alias("inv"),
+                F.sum(money0("credit_amount_usd")).alias("cred")))
+    mrr = (snapshot.groupBy("plan_id", "month_start_date")
+           .agg(F.sum(money0("monthly_recurring_revenue")).alias("mrr")))
+    j = inv.join(mrr, ["plan_id", "month_start_date"], "full")
+    i, m = F.coalesce("inv", zero), F.coalesce("mrr", zero)
+    return j.select("plan_id", "month_start_date",
+                    F.coalesce("invoices", F.lit(0)).cast("long").alias("invoices"),
+                    to_double(i).alias("invoiced_usd"),
+                    to_double(F.coalesce("cred", zero)).alias("credited_usd"),
+                    to_double(m).alias("mrr"), to_double(i - m).alias("variance_usd"),
+                    F.when(m != 0, to_double(i - m) / to_double(m)).alias("variance_share"))
+
+
 def usage_vs_commit_monthly(subs: DataFrame, usage: DataFrame, plans: DataFrame,
                             first_month: dt.date | str, last_month: dt.date | str) -> DataFrame:
     """For usage-priced plans: billed units per account-month against committed units.

@@ -21,8 +21,10 @@ from subscope.functions import MONEY, date_lit, money0, month_start, to_double
 MOVEMENT_TYPES = ["new", "expansion", "contraction", "churn", "flat"]
 
 
-def _cur_prev(snapshot: DataFrame, last_month: Column | None, with_plan: bool) -> DataFrame:
-    """Per account and month start: summed current and previous MRR (decimal).
+def _cur_prev(snapshot: DataFrame, last_month: Column | None, with_plan: bool,
+              by: tuple[str, ...] = ("account_id",)) -> DataFrame:
+    """Per ``by`` key (the account by default) and month start: summed current
+    and previous MRR (decimal).
 
     ``last_month`` bounds the emitted following-month rows; ``None`` keeps
     them all.  With ``with_plan`` the plan of the largest row of the month,
@@ -48,7 +50,7 @@ def _cur_prev(snapshot: DataFrame, last_month: Column | None, with_plan: bool) -
             F.max_by("plan_id", F.when(F.col("is_cur"), order)).alias("cur_plan"),
             F.max_by("plan_id", F.when(~F.col("is_cur"), order)).alias("prev_plan"),
         ]
-    out = rows.groupBy("account_id", "month").agg(*aggs)
+    out = rows.groupBy(*by, "month").agg(*aggs)
     if with_plan:
         out = out.withColumn("plan_id", F.coalesce("cur_plan", "prev_plan")) \
             .drop("cur_plan", "prev_plan")
@@ -77,15 +79,20 @@ def movement_type(cur: Column, prev: Column) -> Column:
 
 
 def mrr_movements_exact(snapshot: DataFrame, through: dt.date | str | None = None,
-                        with_plan: bool = True) -> DataFrame:
+                        with_plan: bool = True, plan_grain: bool = False) -> DataFrame:
     """Account movements with exact decimal amounts (used by the rollups).
 
     Columns: month_end_date, account_id[, plan_id], movement_type and the
     decimal amounts previous_month_mrr, current_month_mrr, new_mrr,
-    churned_mrr, expansion_mrr, contraction_mrr, flat_mrr.
+    churned_mrr, expansion_mrr, contraction_mrr, flat_mrr.  With
+    ``plan_grain`` each account and plan is compared with itself, so a move
+    between plans is churn on the old plan and new revenue on the new one.
     """
     last = month_start(date_lit(through)) if through is not None else None
-    cp = _cur_prev(snapshot, last, with_plan)
+    if plan_grain:
+        cp, with_plan = _cur_prev(snapshot, last, False, by=("account_id", "plan_id")), True
+    else:
+        cp = _cur_prev(snapshot, last, with_plan)
     cur, prev = F.col("cur"), F.col("prev")
     a = _amounts(cur, prev)
     plan = [F.col("plan_id")] if with_plan else []
@@ -105,6 +112,20 @@ MOVEMENT_AMOUNTS = ["previous_month_mrr", "current_month_mrr", "new_mrr", "churn
                     "expansion_mrr", "contraction_mrr", "flat_mrr"]
 
 
+def mrr_movements_by_plan(snapshot: DataFrame, through: dt.date | str | None = None) -> DataFrame:
+    """Month-over-month movements of each account on each plan, amounts as doubles.
+
+    One row per account, plan and month end where that account had MRR on
+    that plan in the month or the previous one.  Summed over plans, current
+    minus previous MRR equals the account-level change; the split shows plan
+    migrations (churn on one plan, new on another) that the account grain
+    nets out.
+    """
+    m = mrr_movements_exact(snapshot, through, plan_grain=True)
+    return m.select("month_end_date", "account_id", "plan_id", "movement_type",
+                    *[to_double(c).alias(c) for c in MOVEMENT_AMOUNTS])
+
+
 def mrr_movements(snapshot: DataFrame, through: dt.date | str | None = None) -> DataFrame:
     """Account-level month-over-month movements with amounts as doubles.
 

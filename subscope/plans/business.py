@@ -22,6 +22,12 @@ def invoice_vs_mrr_variance(spark: SparkSession, base_dir: str, through: str = T
                                       sn.mrr_month_end_account(t.fact_subscriptions, through))
 
 
+def invoice_variance_by_plan(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return bz.invoice_variance_by_plan(t.fact_invoices,
+                                       sn.mrr_month_end_account(t.fact_subscriptions, through))
+
+
 def usage_vs_commit_monthly(spark: SparkSession, base_dir: str, first: str = COMMIT_FIRST_MONTH,
                             last: str = THROUGH) -> DataFrame:
     t = Tables(spark, base_dir)

@@ -25,6 +25,24 @@ SELECT inv.account_id, inv.m AS month_start_date, CAST(inv AS DOUBLE) AS invoice
        CAST(inv - coalesce(mrr, 0) AS DOUBLE) AS variance_usd
 FROM inv LEFT JOIN mrr USING (account_id, m)"""
 
+INVOICE_VARIANCE_BY_PLAN = f"""{_CORE},
+inv AS (SELECT plan_id, CAST(date_trunc('month', invoice_month) AS DATE) AS m, count(*) AS n,
+               sum(CAST(invoice_amount_usd AS DECIMAL(20,6))) AS inv,
+               sum(CAST(coalesce(credit_amount_usd, 0) AS DECIMAL(20,6))) AS cred
+        FROM (SELECT DISTINCT * FROM fact_invoices) GROUP BY 1, 2),
+mrr AS (SELECT plan_id, month_start_date AS m,
+               sum(CAST(coalesce(monthly_recurring_revenue, 0) AS DECIMAL(20,6))) AS mrr
+        FROM snapshot GROUP BY 1, 2),
+j AS (SELECT coalesce(inv.plan_id, mrr.plan_id) AS plan_id, coalesce(inv.m, mrr.m) AS m,
+             coalesce(n, 0) AS n, coalesce(inv, 0) AS inv, coalesce(cred, 0) AS cred,
+             coalesce(mrr, 0) AS mrr
+      FROM inv FULL OUTER JOIN mrr ON inv.plan_id = mrr.plan_id AND inv.m = mrr.m)
+SELECT plan_id, m AS month_start_date, CAST(n AS BIGINT) AS invoices, CAST(inv AS DOUBLE) AS invoiced_usd,
+       CAST(cred AS DOUBLE) AS credited_usd, CAST(mrr AS DOUBLE) AS mrr,
+       CAST(inv - mrr AS DOUBLE) AS variance_usd,
+       CASE WHEN mrr = 0 THEN NULL ELSE CAST(inv - mrr AS DOUBLE) / CAST(mrr AS DOUBLE) END AS variance_share
+FROM j"""
+
 USAGE_VS_COMMIT_MONTHLY = """WITH up AS (SELECT plan_id FROM dim_plan WHERE pricing_model = 'usage'),
 months AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2025-12-01', INTERVAL 1 MONTH))
                   AS DATE) AS m),

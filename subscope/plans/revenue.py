@@ -63,6 +63,10 @@ def mrr_movements(spark: SparkSession, base_dir: str, through: str = THROUGH) ->
     return mv.mrr_movements(_snapshot(Tables(spark, base_dir), through), through)
 
 
+def mrr_movements_by_plan(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
+    return mv.mrr_movements_by_plan(_snapshot(Tables(spark, base_dir), through), through)
+
+
 def arr_bridge(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
     return rv.arr_bridge(_movements(Tables(spark, base_dir), through, with_plan=False))
 

@@ -157,3 +157,29 @@ def test_event_filters_reach_the_scan(spark):
     plan = _plan(pr.account_signup(Tables(spark, small_dirs()[0]).dim_account, events))
     assert "PushedFilters: [IsNotNull(event_name), IsNotNull(account_id), EqualTo(event_name,signup)]" \
         in plan or "EqualTo(event_name,signup)" in plan
+
+
+def test_plan_grain_movements_show_migration_and_net_to_account_change(spark):
+    # Account A moves from 'team' to 'pro' at the start of March; B stays put.
+    subs = _subs(spark, [("A", "team", D(2024, 1, 10), D(2024, 3, 1), 5, None, 100.0),
+                         ("A", "pro", D(2024, 3, 1), None, 10, None, 250.0),
+                         ("B", "team", D(2024, 1, 5), None, 5, None, 100.0)])
+    snap = sn.mrr_month_end_account(subs, "2024-04-30")
+    by_plan = mv.mrr_movements_by_plan(snap, "2024-04-30")
+    march = {(r["account_id"], r["plan_id"]): r for r in
+             by_plan.where(F.col("month_end_date") == D(2024, 3, 31)).collect()}
+    assert march[("A", "team")]["movement_type"] == "churn"
+    assert march[("A", "team")]["churned_mrr"] == 100.0
+    assert march[("A", "pro")]["movement_type"] == "new"
+    assert march[("A", "pro")]["new_mrr"] == 250.0
+    assert march[("B", "team")]["movement_type"] == "flat"
+    account = {(r["account_id"], r["month_end_date"]): r for r in
+               mv.mrr_movements(snap, "2024-04-30").collect()}
+    assert account[("A", D(2024, 3, 31))]["movement_type"] == "expansion"
+    net = (by_plan.groupBy("account_id", "month_end_date")
+           .agg(F.sum(F.col("current_month_mrr") - F.col("previous_month_mrr")).alias("d"))
+           .collect())
+    assert len(net) == len(account)
+    for r in net:
+        a = account[(r["account_id"], r["month_end_date"])]
+        assert abs(r["d"] - (a["current_month_mrr"] - a["previous_month_mrr"])) < 1e-9

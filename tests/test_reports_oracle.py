@@ -34,6 +34,8 @@ CASES = {
                                     business_sql.INVOICE_CREDIT_RATE_MONTHLY),
     "invoice_vs_mrr_variance": (business.invoice_vs_mrr_variance,
                                 business_sql.INVOICE_VS_MRR_VARIANCE),
+    "invoice_variance_by_plan": (business.invoice_variance_by_plan,
+                                 business_sql.INVOICE_VARIANCE_BY_PLAN),
     "usage_vs_commit_monthly": (business.usage_vs_commit_monthly,
                                 business_sql.USAGE_VS_COMMIT_MONTHLY),
     "api_error_rate_monthly": (business.api_error_rate_monthly,
