@@ -89,13 +89,13 @@ def usage_vs_commit_monthly(subs: DataFrame, usage: DataFrame, plans: DataFrame,
     last = F.when(F.col("cancel_date").isNull(), hi) \
         .otherwise(F.least(F.add_months(month_start("cancel_date"), -1), hi))
     first = F.greatest(month_start("start_date"), lo)
-    committed = (distinct_rows(subs).join(F.broadcast(usage_plans), "plan_id", "left_semi")
+    committed = (distinct_rows(subs).join(usage_plans, "plan_id", "left_semi")
                  .select("account_id", "monthly_commit_units",
                          F.explode(month_sequence(first, last)).alias("month_start_date"))
                  .groupBy("account_id", "month_start_date")
                  .agg(F.sum("monthly_commit_units").alias("committed_units"))
                  .where(F.col("committed_units") > 0))
-    billed = (distinct_rows(usage).join(F.broadcast(usage_plans), "plan_id", "left_semi")
+    billed = (distinct_rows(usage).join(usage_plans, "plan_id", "left_semi")
               .groupBy("account_id", month_start("usage_date").alias("month_start_date"))
               .agg(F.sum("billable_units").alias("billed_units")))
     j = committed.join(billed, ["account_id", "month_start_date"], "left")

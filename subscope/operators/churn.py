@@ -133,7 +133,7 @@ def churn_features(subs: DataFrame, usage: DataFrame, tickets: DataFrame, events
     is_active = F.col("cancel_date").isNull() | (F.col("cancel_date") > F.col("cutoff_date"))
     usage_plans = plans.where(F.col("pricing_model") == "usage").select("plan_id") \
         .withColumn("_usage", F.lit(1.0))
-    base = (known.where(is_active).join(F.broadcast(usage_plans), "plan_id", "left")
+    base = (known.where(is_active).join(usage_plans, "plan_id", "left")
             .groupBy(*key)
             .agg(to_double(F.sum(money0("estimated_monthly_mrr_usd"))).alias("mrr"),
                  F.count("*").cast("double").alias("active_rows"),

@@ -22,13 +22,14 @@ SUBSCRIPTION_COLUMNS = ["account_id", "plan_id", "start_date", "cancel_date", "s
 def price_subscriptions(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Distinct subscription rows plus ``priced_mrr_usd`` from the plan catalogue, in cents.
 
-    The catalogue is a small fixed dimension and is broadcast; unknown plans price to NULL.
+    Unknown plans price to NULL.  The catalogue join is left to the planner, which
+    broadcasts it while its measured size is under the broadcast threshold.
     """
     p = plans.select("plan_id", "pricing_model", "list_price_month", "unit_rate_usd")
     price = F.round(expected_price(F.col("seats_committed"), F.col("monthly_commit_units"),
                                    F.col("pricing_model"), F.col("list_price_month"),
                                    F.col("unit_rate_usd")), 2)
-    return (distinct_rows(subs).join(F.broadcast(p), "plan_id", "left")
+    return (distinct_rows(subs).join(p, "plan_id", "left")
             .select(*SUBSCRIPTION_COLUMNS, to_double(price).alias("priced_mrr_usd")))
 
 
@@ -219,7 +220,7 @@ def subscription_terms(terms: DataFrame, plans: DataFrame, as_of: dt.date | str)
     p = plans.select("plan_id", "pricing_model")
     start = F.least(F.date_add("first_seen_date", F.col("start_offset_days").cast("int")),
                     date_lit(as_of))
-    dated = (terms.join(F.broadcast(p), "plan_id", "left")
+    dated = (terms.join(p, "plan_id", "left")
              .withColumn("start_date", start)
              .withColumn("cancel_date", F.when(
                  F.col("cancelled"),

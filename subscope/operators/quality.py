@@ -135,7 +135,7 @@ def check_pricing(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Per catalogue plan: checked rows and rows whose stored MRR differs from the formula
     (compared in cents; a NULL on either side is a mismatch)."""
     p = plans.select("plan_id", "pricing_model", "list_price_month", "unit_rate_usd")
-    rows = distinct_rows(subs).join(F.broadcast(p), "plan_id")
+    rows = distinct_rows(subs).join(p, "plan_id")
     exp = F.round(expected_price(F.col("seats_committed"), F.col("monthly_commit_units"),
                                  F.col("pricing_model"), F.col("list_price_month"),
                                  F.col("unit_rate_usd")), 2)

@@ -275,10 +275,12 @@ def revenue_kpis_monthly(movements: DataFrame) -> DataFrame:
 def plan_mix(movements: DataFrame, plans: DataFrame) -> DataFrame:
     """Month-end MRR by plan name from movement rows; unknown plan ids drop out.
 
-    The plan catalogue is a small fixed dimension, so it is broadcast.
+    The join strategy for the catalogue is left to the planner: it is
+    broadcast while its measured size is under the broadcast threshold and
+    shuffled beyond it.
     """
     names = plans.select("plan_id", "plan_name")
-    return (movements.join(F.broadcast(names), "plan_id", "inner")
+    return (movements.join(names, "plan_id", "inner")
             .groupBy("month_end_date", "plan_name")
             .agg(F.sum(_m("current_month_mrr")).alias("total_mrr"))
             .select("month_end_date", "plan_name", to_double("total_mrr").alias("total_mrr")))

@@ -86,13 +86,13 @@ SUBSCRIPTION_COLUMNS = ["account_id", "plan_id", "start_date", "cancel_date", "s
 def flag_subscriptions(raw: DataFrame, accounts: DataFrame, plans: DataFrame) -> DataFrame:
     """Distinct subscription rows with the reasons they break the table's rules.
 
-    Accounts grow with the data, so they join by shuffle; the plan catalogue
-    is a small fixed dimension and is broadcast.
+    Accounts and plans are joined without hints: the planner broadcasts a
+    side only while its measured size is under the broadcast threshold.
     """
     known_accounts = accounts.select("account_id").distinct().withColumn("_acct", F.lit(True))
     known_plans = plans.select("plan_id").distinct().withColumn("_plan", F.lit(True))
     d = (raw.dropDuplicates().join(known_accounts, "account_id", "left")
-         .join(F.broadcast(known_plans), "plan_id", "left"))
+         .join(known_plans, "plan_id", "left"))
     mrr = F.col("estimated_monthly_mrr_usd")
     reason = _reasons((F.col("_acct").isNull(), "unknown_account"),
                       (F.col("_plan").isNull(), "unknown_plan"),
