@@ -69,12 +69,17 @@ def mrr_assertions(snapshot: DataFrame, subs: DataFrame, through: dt.date | str)
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:
-    """Combine one-row aggregates side by side (each has exactly one row)."""
-    keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
-    out = keyed[0]
-    for f in keyed[1:]:
-        out = out.join(f, "_one")
-    return out.drop("_one")
+    """Combine one-row aggregates side by side (each has exactly one row).
+
+    The rows are stacked (each frame fills only its own columns) and one
+    global aggregation takes the single non-NULL value of every column, so
+    no join is needed.
+    """
+    columns = [c for f in frames for c in f.columns]
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
 def check_movement_identity(movements: DataFrame) -> DataFrame:

@@ -129,23 +129,29 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["arr_bridge", "mrr_movements", "pql_window_counts",
-                                  "pql_accounts_combined", "account_activation_flags",
-                                  "activation_7d_user", "product_funnel_monthly",
-                                  "check_active_rule", "usage_daily_dense", "assign_buckets",
-                                  "account_health_monthly", "top_accounts_by_events"])
+def _read_only_jobs() -> dict:
+    """Every job of (spark, folder) in the plan modules that only reads.
+
+    Build and streaming jobs write tables and are tested elsewhere; the churn
+    score fits its model when called, so its plan is not a lazy DataFrame.
+    """
+    import inspect
+
+    from subscope.plans import business, checks, churn, prepare, product, revenue
+    jobs = {}
+    for module in [revenue, product, business, checks, prepare, churn]:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and params[:2] == ["spark", "base_dir"]):
+                jobs[name] = fn
+    jobs.pop("churn_risk_scores")
+    return jobs
+
+
+@pytest.mark.parametrize("name", sorted(_read_only_jobs()))
 def test_plans_have_no_cartesian_or_python_steps(spark, name):
-    from subscope.plans import business, checks, prepare, product, revenue
-    jobs = {**{k: getattr(revenue, k) for k in ["arr_bridge", "mrr_movements"]},
-            **{k: getattr(product, k) for k in ["pql_window_counts", "pql_accounts_combined",
-                                                "account_activation_flags", "activation_7d_user",
-                                                "product_funnel_monthly",
-                                                "top_accounts_by_events"]},
-            "check_active_rule": checks.check_active_rule,
-            "usage_daily_dense": prepare.usage_daily_dense,
-            "assign_buckets": prepare.assign_buckets,
-            "account_health_monthly": business.account_health_monthly}
-    plan = _plan(jobs[name](spark, os.path.join(small_dirs()[0])))
+    plan = _plan(_read_only_jobs()[name](spark, os.path.join(small_dirs()[0])))
     for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                 "ArrowEvalPython", "FlatMapGroupsInPandas"]:
         assert bad not in plan, f"{name} plans {bad}"
