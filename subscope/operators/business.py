@@ -76,6 +76,26 @@ def invoice_variance_by_plan(invoices: DataFrame, snapshot: DataFrame) -> DataFr
                     F.when(m != 0, to_double(i - m) / to_double(m)).alias("variance_share"))
 
 
+def committed_by_month(subs: DataFrame, plan_ids: DataFrame, column: str,
+                       first_month: dt.date | str, last_month: dt.date | str) -> DataFrame:
+    """Per account and month start: the sum of ``column`` over distinct rows on the
+    given plans active at the month end (exclusive rule), where positive.
+
+    Each row is expanded to its own active months with ``explode(sequence)``
+    (no range join), clipped to ``[first_month, last_month]``.
+    """
+    lo, hi = month_start(date_lit(first_month)), month_start(date_lit(last_month))
+    last = F.when(F.col("cancel_date").isNull(), hi) \
+        .otherwise(F.least(F.add_months(month_start("cancel_date"), -1), hi))
+    first = F.greatest(month_start("start_date"), lo)
+    return (distinct_rows(subs).join(plan_ids, "plan_id", "left_semi")
+            .select("account_id", column,
+                    F.explode(month_sequence(first, last)).alias("month_start_date"))
+            .groupBy("account_id", "month_start_date")
+            .agg(F.sum(column).alias("committed"))
+            .where(F.col("committed") > 0))
+
+
 def usage_vs_commit_monthly(subs: DataFrame, usage: DataFrame, plans: DataFrame,
                             first_month: dt.date | str, last_month: dt.date | str) -> DataFrame:
     """For usage-priced plans: billed units per account-month against committed units.
@@ -85,16 +105,8 @@ def usage_vs_commit_monthly(subs: DataFrame, usage: DataFrame, plans: DataFrame,
     on usage plans.  Only account-months with a positive commitment are kept.
     """
     usage_plans = plans.where(F.col("pricing_model") == "usage").select("plan_id")
-    lo, hi = month_start(date_lit(first_month)), month_start(date_lit(last_month))
-    last = F.when(F.col("cancel_date").isNull(), hi) \
-        .otherwise(F.least(F.add_months(month_start("cancel_date"), -1), hi))
-    first = F.greatest(month_start("start_date"), lo)
-    committed = (distinct_rows(subs).join(usage_plans, "plan_id", "left_semi")
-                 .select("account_id", "monthly_commit_units",
-                         F.explode(month_sequence(first, last)).alias("month_start_date"))
-                 .groupBy("account_id", "month_start_date")
-                 .agg(F.sum("monthly_commit_units").alias("committed_units"))
-                 .where(F.col("committed_units") > 0))
+    committed = committed_by_month(subs, usage_plans, "monthly_commit_units", first_month,
+                                   last_month).withColumnRenamed("committed", "committed_units")
     billed = (distinct_rows(usage).join(usage_plans, "plan_id", "left_semi")
               .groupBy("account_id", month_start("usage_date").alias("month_start_date"))
               .agg(F.sum("billable_units").alias("billed_units")))
@@ -105,6 +117,29 @@ def usage_vs_commit_monthly(subs: DataFrame, usage: DataFrame, plans: DataFrame,
                     b.alias("billed_units"), ratio(b, "committed_units").alias("utilization"))
 
 
+def seat_utilization_monthly(subs: DataFrame, events: DataFrame, plans: DataFrame,
+                             first_month: dt.date | str, last_month: dt.date | str) -> DataFrame:
+    """For seat-priced plans: distinct active users per account-month against committed seats.
+
+    Seats come from distinct seat-plan rows active at the month end; active
+    users are the distinct users with any product event of that account in
+    the calendar month.  The users reduce to (account, month, user) on the map
+    side before the shuffle, so a busy account costs at most one row per user
+    and month.  Only account-months with committed seats are kept.
+    """
+    seat_plans = plans.where(F.col("pricing_model") == "seat").select("plan_id")
+    seats = committed_by_month(subs, seat_plans, "seats_committed", first_month, last_month)
+    users = (events.where(F.col("account_id").isNotNull() & F.col("user_id").isNotNull())
+             .select("account_id", F.trunc(F.to_date("event_timestamp"), "month")
+                     .alias("month_start_date"), "user_id").distinct()
+             .groupBy("account_id", "month_start_date").agg(F.count("*").alias("users")))
+    j = seats.join(users, ["account_id", "month_start_date"], "left")
+    u = F.coalesce("users", F.lit(0)).cast("long")
+    return j.select("account_id", "month_start_date",
+                    F.col("committed").cast("long").alias("committed_seats"),
+                    u.alias("active_users"), ratio(u, "committed").alias("seat_utilization"))
+
+
 def api_error_rate_monthly(usage: DataFrame) -> DataFrame:
     """Per plan (trimmed, lower-cased) and month: usage rows, error rows, rate, billable units."""
     g = (distinct_rows(usage)

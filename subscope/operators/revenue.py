@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions import (date_lit, money, money0, month_sequence, month_start,
@@ -55,7 +55,6 @@ def plan_mix_share(snapshot: DataFrame) -> DataFrame:
     The share window runs over the already aggregated plan rows, a handful
     per month.
     """
-    from pyspark.sql import Window
     per_plan = (snapshot.groupBy("month_end_date", "plan_id")
                 .agg(F.sum(money0("monthly_recurring_revenue")).alias("plan_mrr")))
     total = F.sum("plan_mrr").over(Window.partitionBy("month_end_date"))
@@ -150,6 +149,38 @@ def logo_retention_by_start_cohort(subs: DataFrame, snapshot: DataFrame,
         ratio(kept, "cohort_accounts").alias("retention"))
 
 
+def revenue_retention_by_start_cohort(subs: DataFrame, snapshot: DataFrame,
+                                      through: dt.date | str) -> DataFrame:
+    """Revenue retention curves: each start-month cohort's summed MRR at every
+    later month end against its MRR at the end of its start month.
+
+    The cohort is the month of an account's first subscription start.  MRR is
+    summed per account and month first, then per cohort and month, so the
+    window that reads the starting amount holds one row per month of a cohort,
+    not per account.  Retention is NULL when the cohort had no MRR at the end
+    of its start month.
+    """
+    cohorts = (distinct_rows(subs).groupBy("account_id")
+               .agg(month_start(F.min("start_date")).alias("cohort_month")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_accounts"))
+    mrr = (account_month_mrr(snapshot).join(cohorts, "account_id")
+           .groupBy("cohort_month", month_start("month_end_date").alias("month"))
+           .agg(F.sum("mrr").alias("mrr")))
+    grid = sizes.select("cohort_month", "cohort_accounts", F.explode(
+        month_sequence(F.col("cohort_month"), month_start(date_lit(through)))).alias("month"))
+    out = grid.join(mrr, ["cohort_month", "month"], "left")
+    zero = F.lit(0).cast("decimal(30,6)")
+    m = F.coalesce("mrr", zero)
+    start = F.sum(F.when(F.col("month") == F.col("cohort_month"), m)) \
+        .over(Window.partitionBy("cohort_month"))
+    return out.select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        F.col("cohort_accounts").cast("long").alias("cohort_accounts"),
+        to_double(F.coalesce(start, zero)).alias("starting_mrr"), to_double(m).alias("mrr"),
+        ratio(m, start).alias("revenue_retention"))
+
+
 # ---------------------------------------------------------------- point in time
 
 def _active_on(subs: DataFrame, as_of: dt.date | str) -> DataFrame:

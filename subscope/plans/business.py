@@ -35,6 +35,13 @@ def usage_vs_commit_monthly(spark: SparkSession, base_dir: str, first: str = COM
                                       first, last)
 
 
+def seat_utilization_monthly(spark: SparkSession, base_dir: str, first: str = COMMIT_FIRST_MONTH,
+                             last: str = THROUGH) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return bz.seat_utilization_monthly(t.fact_subscriptions, t.fact_product_events, t.dim_plan,
+                                       first, last)
+
+
 def api_error_rate_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return bz.api_error_rate_monthly(Tables(spark, base_dir).fact_usage_daily)
 

@@ -59,6 +59,22 @@ SELECT c.account_id, c.m AS month_start_date, CAST(c.committed AS BIGINT) AS com
        CAST(coalesce(b.billed, 0) AS DOUBLE) / CAST(c.committed AS DOUBLE) AS utilization
 FROM c LEFT JOIN b USING (account_id, m) WHERE c.committed > 0"""
 
+SEAT_UTILIZATION_MONTHLY = """WITH sp AS (SELECT plan_id FROM dim_plan WHERE pricing_model = 'seat'),
+months AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2025-12-01', INTERVAL 1 MONTH))
+                  AS DATE) AS m),
+s AS (SELECT DISTINCT * FROM fact_subscriptions WHERE plan_id IN (SELECT plan_id FROM sp)),
+c AS (SELECT s.account_id, months.m, sum(s.seats_committed) AS seats
+      FROM s JOIN months ON s.start_date <= last_day(months.m)
+                        AND (s.cancel_date IS NULL OR s.cancel_date > last_day(months.m))
+      GROUP BY 1, 2 HAVING sum(s.seats_committed) > 0),
+u AS (SELECT account_id, CAST(date_trunc('month', event_timestamp) AS DATE) AS m,
+             count(DISTINCT user_id) AS users
+      FROM fact_product_events WHERE account_id IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2)
+SELECT c.account_id, c.m AS month_start_date, CAST(c.seats AS BIGINT) AS committed_seats,
+       CAST(coalesce(u.users, 0) AS BIGINT) AS active_users,
+       CAST(coalesce(u.users, 0) AS DOUBLE) / CAST(c.seats AS DOUBLE) AS seat_utilization
+FROM c LEFT JOIN u ON u.account_id = c.account_id AND u.m = c.m"""
+
 API_ERROR_RATE_MONTHLY = """WITH g AS (
   SELECT lower(trim(plan_id)) AS plan_id, CAST(date_trunc('month', usage_date) AS DATE) AS m,
          count(*) AS n, count(*) FILTER (WHERE api_error_flag) AS e, sum(billable_units) AS b

@@ -125,6 +125,13 @@ def logo_retention_by_start_cohort(spark: SparkSession, base_dir: str,
     return rv.logo_retention_by_start_cohort(t.fact_subscriptions, _snapshot(t, through), through)
 
 
+def revenue_retention_by_start_cohort(spark: SparkSession, base_dir: str,
+                                      through: str = THROUGH) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rv.revenue_retention_by_start_cohort(t.fact_subscriptions, _snapshot(t, through),
+                                                through)
+
+
 def mrr_movements_summed(spark: SparkSession, base_dir: str, as_of: str = MART_AS_OF,
                          days: int = MART_DAYS) -> DataFrame:
     return mv.mrr_movements_summed(_inclusive(Tables(spark, base_dir), as_of, days))

@@ -1,8 +1,8 @@
-"""Ticket backlog and activation curve against the reports they must agree with."""
+"""Reports checked against other reports they must agree with."""
 
 from __future__ import annotations
 
-from subscope.plans import business, product
+from subscope.plans import business, product, revenue
 from tests.conftest import small_dirs
 
 
@@ -36,3 +36,26 @@ def test_backlog_after_last_ticket_is_unresolved_count(spark):
         assert last.keys() == report.keys()
         for c, r in report.items():
             assert last[c]["open_tickets"] == r["tickets"] - r["resolved"]
+
+
+def test_cohort_revenue_adds_up_to_company_mrr(spark):
+    for base in small_dirs():
+        rows = revenue.revenue_retention_by_start_cohort(spark, base).collect()
+        by_month = {}
+        for r in rows:
+            y, m = divmod(r["cohort_month"].month - 1 + r["months_since"], 12)
+            key = (r["cohort_month"].year + y, m + 1)
+            by_month[key] = by_month.get(key, 0.0) + r["mrr"]
+            if r["months_since"] == 0 and r["starting_mrr"] > 0:
+                assert abs(r["revenue_retention"] - 1.0) < 1e-12
+        total = {(r["month_end_date"].year, r["month_end_date"].month): r["company_total_mrr"]
+                 for r in revenue.mrr_month_end_total(spark, base).collect()}
+        for key, v in total.items():
+            assert abs(by_month.get(key, 0.0) - (v or 0.0)) < 1e-6
+
+
+def test_seat_utilization_covers_only_seat_plans(spark):
+    for base in small_dirs():
+        rows = business.seat_utilization_monthly(spark, base).collect()
+        assert rows
+        assert all(r["committed_seats"] > 0 and r["active_users"] >= 0 for r in rows)

@@ -38,6 +38,8 @@ CASES = {
                                  business_sql.INVOICE_VARIANCE_BY_PLAN),
     "usage_vs_commit_monthly": (business.usage_vs_commit_monthly,
                                 business_sql.USAGE_VS_COMMIT_MONTHLY),
+    "seat_utilization_monthly": (business.seat_utilization_monthly,
+                                 business_sql.SEAT_UTILIZATION_MONTHLY),
     "api_error_rate_monthly": (business.api_error_rate_monthly,
                                business_sql.API_ERROR_RATE_MONTHLY),
     "account_health_monthly": (business.account_health_monthly,
