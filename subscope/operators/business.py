@@ -213,6 +213,34 @@ def win_rate_by_source(opps: DataFrame) -> DataFrame:
                     .alias("won_amount_usd"))
 
 
+def pipeline_by_created_month(opps: DataFrame) -> DataFrame:
+    """Pipeline generation and sales cycle per created month and source.
+
+    Over one version per opportunity: opportunities created, still open (any
+    stage but won or lost), won and lost; the created pipeline and won
+    amounts; and the average days from creation to a win, over won deals
+    closed on or after their creation date.
+    """
+    stage = F.col("stage")
+    won = stage == "won"
+    open_ = ~stage.isin("won", "lost")
+    days = F.when(won & (F.col("closed_date") >= F.col("created_date")),
+                  F.datediff("closed_date", "created_date"))
+    zero = F.lit(0).cast("decimal(30,6)")
+    g = (latest_opportunities(opps)
+         .groupBy(month_start("created_date").alias("created_month"), "source")
+         .agg(F.count("*").alias("opportunities"), F.count_if(open_).alias("open"),
+              F.count_if(won).alias("won"), F.count_if(stage == "lost").alias("lost"),
+              F.sum(money("amount_usd")).alias("pipeline"),
+              F.sum(F.when(won, money("amount_usd"))).alias("won_amt"),
+              F.avg(days).alias("avg_days_to_win")))
+    return g.select("created_month", "source", "opportunities", F.col("open").cast("long"),
+                    F.col("won").cast("long"), F.col("lost").cast("long"),
+                    to_double(F.coalesce("pipeline", zero)).alias("pipeline_usd"),
+                    to_double(F.coalesce("won_amt", zero)).alias("won_usd"),
+                    F.col("avg_days_to_win").cast("double"))
+
+
 # ---------------------------------------------------------------- support
 
 def ticket_resolution_by_category(tickets: DataFrame) -> DataFrame:

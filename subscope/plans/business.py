@@ -60,6 +60,10 @@ def win_rate_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return bz.win_rate_by_source(Tables(spark, base_dir).fact_opportunities)
 
 
+def pipeline_by_created_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bz.pipeline_by_created_month(Tables(spark, base_dir).fact_opportunities)
+
+
 def ticket_resolution_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return bz.ticket_resolution_by_category(Tables(spark, base_dir).fact_tickets)
 

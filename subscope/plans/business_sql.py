@@ -106,7 +106,7 @@ LEFT JOIN c USING (account_id, m)"""
 
 _LATEST = """kept AS (
   SELECT coalesce(lower(trim(source)), 'unknown') AS source,
-         coalesce(lower(trim(stage)), 'unknown') AS stage, amount_usd
+         coalesce(lower(trim(stage)), 'unknown') AS stage, amount_usd, created_date, closed_date
   FROM (SELECT *, row_number() OVER (PARTITION BY opportunity_id
           ORDER BY (closed_date IS NOT NULL) DESC, closed_date DESC NULLS LAST, stage DESC NULLS LAST,
                    amount_usd DESC NULLS LAST, source DESC NULLS LAST, created_date DESC NULLS LAST,
@@ -127,6 +127,19 @@ SELECT source, CAST(w AS BIGINT) AS won, CAST(l AS BIGINT) AS lost,
        CAST(coalesce(wa, 0) AS DOUBLE) AS won_amount_usd
 FROM g"""
 
+PIPELINE_BY_CREATED_MONTH = f"""WITH {_LATEST},
+g AS (SELECT CAST(date_trunc('month', created_date) AS DATE) AS created_month, source, count(*) AS n,
+             count(*) FILTER (WHERE stage NOT IN ('won', 'lost')) AS o,
+             count(*) FILTER (WHERE stage = 'won') AS w, count(*) FILTER (WHERE stage = 'lost') AS l,
+             sum(CAST(amount_usd AS DECIMAL(20,6))) AS p,
+             sum(CAST(amount_usd AS DECIMAL(20,6))) FILTER (WHERE stage = 'won') AS wa,
+             avg(closed_date - created_date) FILTER (WHERE stage = 'won' AND closed_date >= created_date) AS d
+      FROM kept GROUP BY 1, 2)
+SELECT created_month, source, CAST(n AS BIGINT) AS opportunities, CAST(o AS BIGINT) AS open,
+       CAST(w AS BIGINT) AS won, CAST(l AS BIGINT) AS lost, CAST(coalesce(p, 0) AS DOUBLE) AS pipeline_usd,
+       CAST(coalesce(wa, 0) AS DOUBLE) AS won_usd, CAST(d AS DOUBLE) AS avg_days_to_win
+FROM g"""
+
 TICKET_RESOLUTION_BY_CATEGORY = """WITH t AS (SELECT DISTINCT * FROM fact_tickets),
 g AS (SELECT coalesce(lower(trim(category)), 'unknown') AS category, count(*) AS n,
              count(*) FILTER (WHERE resolved_date >= opened_date) AS r,

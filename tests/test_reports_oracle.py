@@ -47,6 +47,8 @@ CASES = {
     "opportunities_by_source_stage": (business.opportunities_by_source_stage,
                                       business_sql.OPPORTUNITIES_BY_SOURCE_STAGE),
     "win_rate_by_source": (business.win_rate_by_source, business_sql.WIN_RATE_BY_SOURCE),
+    "pipeline_by_created_month": (business.pipeline_by_created_month,
+                                  business_sql.PIPELINE_BY_CREATED_MONTH),
     "ticket_resolution_by_category": (business.ticket_resolution_by_category,
                                       business_sql.TICKET_RESOLUTION_BY_CATEGORY),
     "ticket_backlog_daily": (business.ticket_backlog_daily, business_sql.TICKET_BACKLOG_DAILY),
