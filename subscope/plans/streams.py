@@ -17,13 +17,19 @@ from subscope.streaming import events as st
 
 
 def events_stream_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clean event table kept current by a stream; returns the clean table."""
+                       max_files_per_trigger: int | None = None,
+                       files_per_day: int = 8) -> DataFrame:
+    """Clean event table kept current by a stream; returns the clean table.
+
+    ``files_per_day`` bounds the writers (and files) per date in each
+    micro-batch; size it to a micro-batch's volume per date.
+    """
     out = _out(spark, out_dir, "events_stream_load", base_dir)
     clean = os.path.join(out, "fact_product_events")
     st.stream_clean_events(spark, table_path(base_dir, "fact_product_events"), clean,
                            os.path.join(out, "fact_product_events_quarantine"),
-                           os.path.join(out, "_checkpoints"), max_files_per_trigger)
+                           os.path.join(out, "_checkpoints"), max_files_per_trigger,
+                           files_per_day)
     return read_events_table(spark, clean)
 
 

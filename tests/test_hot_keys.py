@@ -1,7 +1,8 @@
-"""Results stay exact when one account holds a third of all events.
+"""Results stay exact when one account holds a third of all events or subscriptions.
 
-The skewed copy of the small tables below is made up for the test: every
-third event is moved to one account, which then dominates the event log.
+The skewed copies of the small tables below are made up for the test: every
+third event (or subscription row) is moved to one account, which then
+dominates that table.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from subscope.operators.skew import salted_join
-from subscope.plans import business, business_sql, product, product_sql
+from subscope.plans import business, business_sql, product, product_sql, revenue, revenue_sql
 from tests.compare import TABLES, assert_same, duck
 from tests.conftest import small_dirs
 
@@ -33,22 +34,50 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def skewed_dir() -> str:
+REVENUE_CASES = {
+    "mrr_movements": (revenue.mrr_movements, revenue_sql.MRR_MOVEMENTS),
+    "mrr_movements_by_plan": (revenue.mrr_movements_by_plan, revenue_sql.MRR_MOVEMENTS_BY_PLAN),
+    "arr_bridge": (revenue.arr_bridge, revenue_sql.ARR_BRIDGE),
+    "nrr_monthly": (revenue.nrr_monthly, revenue_sql.NRR_MONTHLY),
+    "logo_retention_by_start_cohort": (revenue.logo_retention_by_start_cohort,
+                                       revenue_sql.LOGO_RETENTION_BY_START_COHORT),
+    "revenue_retention_by_start_cohort": (revenue.revenue_retention_by_start_cohort,
+                                          revenue_sql.REVENUE_RETENTION_BY_START_COHORT),
+}
+
+
+def _skewed_copy(table: str) -> str:
+    """The small tables with every third row of ``table`` moved to one account."""
     base = small_dirs()[0]
     folder = tempfile.mkdtemp(prefix="subscope-hot-")
     for t in TABLES:
-        if t != "fact_product_events":
+        if t != table:
             os.symlink(os.path.join(base, f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
-    events = pq.read_table(os.path.join(base, "fact_product_events.parquet"))
-    hot = pc.drop_null(events.column("account_id"))[0].as_py()
-    every_third = pa.array([i % 3 == 0 for i in range(events.num_rows)])
-    moved = pc.if_else(every_third, pa.scalar(hot), events.column("account_id"))
-    events = events.set_column(events.schema.get_field_index("account_id"), "account_id", moved)
-    pq.write_table(events, os.path.join(folder, "fact_product_events.parquet"))
+    rows = pq.read_table(os.path.join(base, f"{table}.parquet"))
+    hot = pc.drop_null(rows.column("account_id"))[0].as_py()
+    every_third = pa.array([i % 3 == 0 for i in range(rows.num_rows)])
+    moved = pc.if_else(every_third, pa.scalar(hot), rows.column("account_id"))
+    rows = rows.set_column(rows.schema.get_field_index("account_id"), "account_id", moved)
+    pq.write_table(rows, os.path.join(folder, f"{table}.parquet"))
     return folder
 
 
+@pytest.fixture(scope="module")
+def skewed_dir() -> str:
+    return _skewed_copy("fact_product_events")
+
+
+@pytest.fixture(scope="module")
+def skewed_subs_dir() -> str:
+    return _skewed_copy("fact_subscriptions")
+
+
+@pytest.mark.parametrize("name", sorted(REVENUE_CASES))
+def test_hot_account_subscriptions_match_reference_sql(spark, skewed_subs_dir, name):
+    job, query = REVENUE_CASES[name]
+    assert_same(job(spark, skewed_subs_dir), duck(skewed_subs_dir, query))
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_hot_account_matches_reference_sql(spark, skewed_dir, name):
     job, query = CASES[name]
