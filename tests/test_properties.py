@@ -125,6 +125,24 @@ def test_repartitioning_changes_nothing(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_partition_layout_changes_nothing_for_windows_hashes_and_offsets(spark):
+    from subscope.operators import business as bz
+    from subscope.operators import prepare as pp
+    from subscope.operators import product as pr
+    t = Tables(spark, small_dirs()[-1])
+    users, events, tickets = t.dim_user, t.fact_product_events, t.fact_tickets
+    pairs = [
+        (pp.dense_user_keys(users), pp.dense_user_keys(users.repartition(11))),
+        (bz.ticket_backlog_daily(tickets, THROUGH),
+         bz.ticket_backlog_daily(tickets.repartition(5, "category"), THROUGH)),
+        (pr.activation_curve(t.dim_account, events),
+         pr.activation_curve(t.dim_account.repartition(3), events.repartition(9, "user_id"))),
+        (pr.top_accounts_by_events(events), pr.top_accounts_by_events(events.repartition(13))),
+    ]
+    for a, b in pairs:
+        assert sorted(a.collect()) == sorted(b.collect())
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
