@@ -112,14 +112,15 @@ def _in_span(day: Column, cutoffs: list[dt.date], days: int) -> Column:
 
 
 def churn_features(subs: DataFrame, usage: DataFrame, tickets: DataFrame, events: DataFrame,
-                   accounts: DataFrame, plans: DataFrame,
-                   cutoffs: list[dt.date | str]) -> DataFrame:
+                   accounts: DataFrame, cutoffs: list[dt.date | str]) -> DataFrame:
     """Features of the accounts active at each cutoff, using only what was known by then.
 
     One row per ``(account_id, cutoff_date)``.  Subscription rows count only
     if started by the cutoff and are judged without their later cancellation
     date; usage, tickets and events are limited to dates on or before the
-    cutoff.  Every input is read once for all cutoffs: a dated row emits the
+    cutoff.  ``usage_plan`` marks an account holding an active row with
+    committed units (the usage-priced form of a subscription), read from the
+    rows themselves.  Every input is read once for all cutoffs: a dated row emits the
     few cutoffs whose 90-day window holds it, and the features are
     aggregated per account and cutoff.
     """
@@ -131,13 +132,12 @@ def churn_features(subs: DataFrame, usage: DataFrame, tickets: DataFrame, events
              .select("*", F.explode(F.filter(arr, lambda c: F.col("start_date") <= c))
                      .alias("cutoff_date")))
     is_active = F.col("cancel_date").isNull() | (F.col("cancel_date") > F.col("cutoff_date"))
-    usage_plans = plans.where(F.col("pricing_model") == "usage").select("plan_id") \
-        .withColumn("_usage", F.lit(1.0))
-    base = (known.where(is_active).join(usage_plans, "plan_id", "left")
+    base = (known.where(is_active)
             .groupBy(*key)
             .agg(to_double(F.sum(money0("estimated_monthly_mrr_usd"))).alias("mrr"),
                  F.count("*").cast("double").alias("active_rows"),
-                 F.max(F.coalesce("_usage", F.lit(0.0))).alias("usage_plan")))
+                 F.max(F.col("monthly_commit_units").isNotNull().cast("double"))
+                 .alias("usage_plan")))
     tenure = known.groupBy(*key).agg(
         F.datediff("cutoff_date", F.min("start_date")).cast("double").alias("tenure_days"))
 
@@ -244,7 +244,7 @@ def _month_end_back(day: dt.date, months: int) -> dt.date:
 
 
 def churn_risk_scores(subs: DataFrame, usage: DataFrame, tickets: DataFrame, events: DataFrame,
-                      accounts: DataFrame, plans: DataFrame, cutoff: dt.date | str,
+                      accounts: DataFrame, cutoff: dt.date | str,
                       training_cutoffs: int = 4) -> DataFrame:
     """Probability that an account paying at ``cutoff`` has nothing active a quarter later.
 
@@ -268,7 +268,7 @@ def churn_risk_scores(subs: DataFrame, usage: DataFrame, tickets: DataFrame, eve
     # Features for every cutoff in one pass, written to the session's
     # checkpoint folder so the fitting passes and the scoring reread them.
     checkpoint_dir(subs.sparkSession)
-    feats = churn_features(subs, usage, tickets, events, accounts, plans,
+    feats = churn_features(subs, usage, tickets, events, accounts,
                            [*train_dates, cutoff]).checkpoint(eager=True)
     train = feats.join(training_labels(subs, train_dates), ["account_id", "cutoff_date"])
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")

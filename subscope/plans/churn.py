@@ -21,4 +21,4 @@ def pre_churn_usage_drop(spark: SparkSession, base_dir: str, through: str = THRO
 def churn_risk_scores(spark: SparkSession, base_dir: str, cutoff: str = CHURN_CUTOFF) -> DataFrame:
     t = Tables(spark, base_dir)
     return ch.churn_risk_scores(t.fact_subscriptions, t.fact_usage_daily, t.fact_tickets,
-                                t.fact_product_events, t.dim_account, t.dim_plan, cutoff)
+                                t.fact_product_events, t.dim_account, cutoff)

@@ -95,8 +95,7 @@ def test_churn_features_match_brute_force(spark):
     for base in [*small_dirs()[1:], os.path.join(data_root(), "sf0.01")]:
         t = Tables(spark, base)
         got = ch.churn_features(t.fact_subscriptions, t.fact_usage_daily, t.fact_tickets,
-                                t.fact_product_events, t.dim_account, t.dim_plan,
-                                cutoffs).toPandas()
+                                t.fact_product_events, t.dim_account, cutoffs).toPandas()
         assert not got.duplicated(["account_id", "cutoff_date"]).any()
         for c in cutoffs:
             want = _brute_features(base, pd.Timestamp(c))
