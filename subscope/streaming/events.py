@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from subscope.functions import month_start_ts
 from subscope.operators.product import EVENT_COLUMNS, pql_qualified
+from subscope.session import checkpoint_dir
 from subscope.sources.loaders import EVENT_COLUMNS as CLEAN_COLUMNS
 from subscope.sources.loaders import REASON, normalize_events
 from subscope.sources.schemas import EVENT_NAMES, SCHEMAS
@@ -170,9 +171,10 @@ def stream_pql_alerts(spark: SparkSession, source: str, state_path: str, alerts_
     State lives in tables under ``state_path``: the relevant rows
     (partitioned by account bucket and batch), the latest candidate per
     account (partitioned by bucket) and the ingestion progress per batch.  A
-    batch recomputes candidates only for the account buckets it touched,
-    then emits the candidates that are final and not yet alerted into the
-    alert table under its own batch id.
+    batch recomputes candidates only for the accounts it brought new rows
+    for, reading only their buckets, keeps the stored candidates of the
+    other accounts, then emits the candidates that are final and not yet
+    alerted into the alert table under its own batch id.
     """
     rows_path = os.path.join(state_path, "rows")
     cand_path = os.path.join(state_path, "candidates")
@@ -212,11 +214,28 @@ def stream_pql_alerts(spark: SparkSession, source: str, state_path: str, alerts_
                                  F.lit(tag).alias("batch_id"))
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch_id").parquet(rows_path))
+        accounts = staged.select("account_id").distinct()
         touched = staged.select("bucket").distinct()
         if _exists(spark, rows_path):
             rows = spark.read.parquet(rows_path).join(F.broadcast(touched), "bucket", "left_semi")
+            stored = _exists(spark, cand_path)
+            if stored:
+                # Only accounts with new relevant rows can change their candidate.
+                rows = rows.join(accounts, "account_id", "left_semi")
             cands = (pql_qualified(rows.select(*EVENT_COLUMNS), window_days)
                      .withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(buckets))))
+            if stored:
+                # The other accounts of the touched buckets keep their candidates; they
+                # are checkpointed because their partitions are rewritten below.
+                checkpoint_dir(spark)
+                kept = (spark.read.parquet(cand_path)
+                        .join(F.broadcast(touched), "bucket", "left_semi")
+                        .where(F.col("account_id").isNotNull())
+                        .join(accounts, "account_id", "left_anti")
+                        .select("account_id", "qualified_at",
+                                F.col("bucket").cast("long").alias("bucket"))
+                        .checkpoint(eager=True))
+                cands = cands.unionByName(kept)
             # Buckets touched now but without any candidate still overwrite their partition.
             (cands.unionByName(touched.select(F.lit(None).cast("string").alias("account_id"),
                                               F.lit(None).cast("timestamp_ntz").alias("qualified_at"),
