@@ -8,9 +8,9 @@ time.
 * ``stream_clean_events`` keeps the clean, date-partitioned event table
   current with two exactly-once file sinks (accepted and quarantined rows).
 * ``stream_hourly_counts`` keeps hourly counts current: every micro-batch
-  appends its deduplicated rows to a row table partitioned by event date and
-  batch, then recounts only the event dates the batch touched (rows are at
-  most a week late, so a batch touches a few days).  Writing by
+  appends its deduplicated rows to a row table partitioned by event week and
+  batch, then recounts only the event weeks the batch touched (rows are at
+  most a week late, so a batch touches at most two weeks).  Writing by
   batch id makes a replayed batch overwrite its own output, so restarts never
   double count.
 * ``stream_pql_alerts`` keeps the documented PQL rule per account and emits
@@ -108,12 +108,12 @@ def _hourly_rows(events: DataFrame, max_delay_days: int) -> DataFrame:
     return dedup_stream(on_time).select(
         F.date_trunc("hour", "event_timestamp").cast("timestamp_ntz").alias("event_hour"),
         F.when(name.isin(EVENT_NAMES), name).otherwise("other").alias("event_name"),
-        "user_id", F.to_date("event_timestamp").alias("event_date"))
+        "user_id", F.to_date(F.date_trunc("week", "event_timestamp")).alias("event_week"))
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
     """Hourly events and distinct users per name from deduplicated rows."""
-    return (rows.groupBy("event_date", "event_hour", "event_name")
+    return (rows.groupBy("event_week", "event_hour", "event_name")
             .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users")))
 
 
@@ -123,9 +123,11 @@ def stream_hourly_counts(spark: SparkSession, source: str, rows_path: str, count
     """Keep hourly counts per event name current, dropping rows more than
     ``max_delay_days`` late; stops when the available input is processed.
 
-    An hour never crosses a day, so each day's counts depend only on that
-    day's rows: a batch recounts just the days it touched (a few, as rows are
-    at most ``max_delay_days`` late), reading only those date partitions.
+    An hour never crosses a week (weeks start on Monday at midnight), so each
+    week's counts depend only on that week's rows: a batch recounts just the
+    weeks it touched (at most two when rows are at most a week late), reading
+    only those partitions.  Weeks keep both the per-batch recount and the
+    number of partitions a catch-up batch commits small.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -138,14 +140,14 @@ def stream_hourly_counts(spark: SparkSession, source: str, rows_path: str, count
     def _upsert(batch: DataFrame, batch_id: int) -> None:
         staged = batch.withColumn("batch_id", F.lit(batch_id))
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "batch_id").parquet(rows_path))
-        # One row per date the batch holds: bounded by the calendar, not the data.
-        touched = [r["event_date"] for r in batch.select("event_date").distinct().collect()]
+         .partitionBy("event_week", "batch_id").parquet(rows_path))
+        # One row per week the batch holds: bounded by the calendar, not the data.
+        touched = [r["event_week"] for r in batch.select("event_week").distinct().collect()]
         if not touched:
             return
-        rows = spark.read.parquet(rows_path).where(F.col("event_date").isin(touched))
+        rows = spark.read.parquet(rows_path).where(F.col("event_week").isin(touched))
         (hourly_counts(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(counts_path))
+         .partitionBy("event_week").parquet(counts_path))
 
     q = (_hourly_rows(read_event_stream(spark, source, max_files_per_trigger), max_delay_days)
          .writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
