@@ -207,3 +207,18 @@ def test_plan_grain_movements_show_migration_and_net_to_account_change(spark):
     for r in net:
         a = account[(r["account_id"], r["month_end_date"])]
         assert abs(r["d"] - (a["current_month_mrr"] - a["previous_month_mrr"])) < 1e-9
+
+
+def test_commitment_counts_rows_active_at_the_month_end(spark):
+    from subscope.operators import business as bz
+    # Made-up seat rows: cancelled on the January month end, on the first of
+    # February, and never; plus a row on a plan outside the filter.
+    subs = _subs(spark, [("A", "team", D(2024, 1, 10), D(2024, 1, 31), 5, None, 100.0),
+                         ("B", "team", D(2024, 1, 10), D(2024, 2, 1), 7, None, 140.0),
+                         ("C", "team", D(2024, 1, 31), None, 3, None, 60.0),
+                         ("C", "pro", D(2024, 1, 1), None, 9, None, 900.0)])
+    plans = spark.createDataFrame([("team",)], ["plan_id"])
+    got = {(r["account_id"], r["month_start_date"]): r["committed"] for r in
+           bz.committed_by_month(subs, plans, "seats_committed", "2024-01-01", "2024-02-01")
+           .collect()}
+    assert got == {("B", D(2024, 1, 1)): 7, ("C", D(2024, 1, 1)): 3, ("C", D(2024, 2, 1)): 3}
