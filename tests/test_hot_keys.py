@@ -1,8 +1,8 @@
-"""Results stay exact when one account holds a third of all events or subscriptions.
+"""Results stay exact when one account holds a third of a fact table.
 
 The skewed copies of the small tables below are made up for the test: every
-third event (or subscription row) is moved to one account, which then
-dominates that table.
+third row of events, subscriptions or usage is moved to one account, which
+then dominates that table.
 """
 
 from __future__ import annotations
@@ -93,3 +93,22 @@ def test_salted_join_equals_plain_join(spark, skewed_dir):
         plain = events.join(anchors, ["account_id"], how)
         assert salted.exceptAll(plain).count() == 0
         assert plain.exceptAll(salted).count() == 0
+
+
+USAGE_CASES = {
+    "account_health_monthly": (business.account_health_monthly,
+                               business_sql.ACCOUNT_HEALTH_MONTHLY),
+    "usage_vs_commit_monthly": (business.usage_vs_commit_monthly,
+                                business_sql.USAGE_VS_COMMIT_MONTHLY),
+}
+
+
+@pytest.fixture(scope="module")
+def skewed_usage_dir() -> str:
+    return _skewed_copy("fact_usage_daily")
+
+
+@pytest.mark.parametrize("name", sorted(USAGE_CASES))
+def test_hot_account_usage_matches_reference_sql(spark, skewed_usage_dir, name):
+    job, query = USAGE_CASES[name]
+    assert_same(job(spark, skewed_usage_dir), duck(skewed_usage_dir, query))
