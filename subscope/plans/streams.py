@@ -17,19 +17,14 @@ from subscope.streaming import events as st
 
 
 def events_stream_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None,
-                       files_per_day: int = 8) -> DataFrame:
-    """Clean event table kept current by a stream; returns the clean table.
-
-    ``files_per_day`` bounds the writers (and files) per date in each
-    micro-batch; size it to a micro-batch's volume per date.
-    """
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean event table kept current by a stream; returns the clean table."""
     out = _out(spark, out_dir, "events_stream_load", base_dir)
     clean = os.path.join(out, "fact_product_events")
     st.stream_clean_events(spark, table_path(base_dir, "fact_product_events"), clean,
                            os.path.join(out, "fact_product_events_quarantine"),
-                           os.path.join(out, "_checkpoints"), max_files_per_trigger,
-                           files_per_day)
+                           os.path.join(out, "_rows"), os.path.join(out, "_checkpoint"),
+                           max_files_per_trigger)
     return read_events_table(spark, clean)
 
 
@@ -46,11 +41,18 @@ def streaming_event_counts_hourly(spark: SparkSession, base_dir: str, out_dir: s
 
 
 def streaming_pql_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """One alert per account when the documented PQL rule is first met."""
+                         max_files_per_trigger: int | None = None,
+                         input_complete: bool = True) -> DataFrame:
+    """One alert per account when the documented PQL rule is first met.
+
+    Pass ``input_complete=False`` while files are still to come: candidates are
+    kept, and alerts follow with the run that completes the input.
+    """
     out = _out(spark, out_dir, "streaming_pql_alerts", base_dir)
     alerts = os.path.join(out, "pql_alerts")
     st.stream_pql_alerts(spark, table_path(base_dir, "fact_product_events"),
                          os.path.join(out, "_state"), alerts, os.path.join(out, "_checkpoint"),
-                         max_files_per_trigger=max_files_per_trigger)
+                         input_complete=input_complete, max_files_per_trigger=max_files_per_trigger)
+    if not st._exists(spark, alerts):
+        return spark.createDataFrame([], "account_id string, pql_month timestamp_ntz, qualified_at timestamp_ntz")
     return st.read_alerts(spark, alerts)

@@ -3,15 +3,14 @@
 Each loader flags every distinct input row with the reasons it breaks the
 table's rules.  Rows without a reason are the clean table, the others go to
 quarantine with their reasons, so accepted and rejected rows together are
-exactly the distinct input rows.  The flagged rows are persisted once and
-both outputs are written from them.
+exactly the distinct input rows.  Each output is written from a scan of its
+own, so no input, however large, is held on the executors.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +40,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 def _split(flagged: DataFrame, clean_path: str, quarantine_path: str, columns: list[str],
            partition_by: list[str] | None = None, dynamic: bool = False) -> None:
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     clean = flagged.where(F.col(REASON) == "").select(*columns)
     rejected = flagged.where(F.col(REASON) != "")
     if partition_by:
@@ -50,11 +48,8 @@ def _split(flagged: DataFrame, clean_path: str, quarantine_path: str, columns: l
         # packed together, so file counts follow the volume of each value.
         clean = clean.hint("rebalance", *partition_by)
         rejected = rejected.hint("rebalance", *partition_by)
-    try:
-        write_table(clean, clean_path, partition_by=partition_by, dynamic=dynamic)
-        write_table(rejected, quarantine_path, partition_by=partition_by, dynamic=dynamic)
-    finally:
-        flagged.unpersist()
+    write_table(clean, clean_path, partition_by=partition_by, dynamic=dynamic)
+    write_table(rejected, quarantine_path, partition_by=partition_by, dynamic=dynamic)
 
 
 # ---------------------------------------------------------------- accounts
@@ -140,14 +135,38 @@ def load_events(raw: DataFrame, clean_path: str, quarantine_path: str,
     """Write clean events partitioned by ``event_date`` and their quarantine.
 
     With ``start``/``end`` only events dated in that range are processed, and
-    only the matching date partitions are replaced.
+    only the matching date partitions are replaced; those that no longer have
+    rows are left empty.
     """
     ranged = start is not None or end is not None
     if start is not None:
         raw = raw.where(F.to_date("event_timestamp") >= date_lit(start))
     if end is not None:
         raw = raw.where(F.to_date("event_timestamp") <= date_lit(end))
-    mode_dynamic = ranged
     flagged = flag_events(raw)
+    before = {path: _dates(flagged, path, start, end) if ranged else set()
+              for path in (clean_path, quarantine_path)}
     _split(flagged, clean_path, quarantine_path, EVENT_COLUMNS, partition_by=["event_date"],
-           dynamic=mode_dynamic)
+           dynamic=ranged)
+    for path, clean in ((clean_path, True), (quarantine_path, False)):
+        if before[path]:
+            rows = flagged.where((F.col(REASON) == "") == F.lit(clean))
+            now = {r.event_date for r in rows.select("event_date").distinct().collect()}
+            stored = flagged.sparkSession.read.parquet(path).drop("event_date").limit(0).coalesce(1)
+            for date in sorted(before[path] - now):
+                write_table(stored, f"{path}/event_date={date}")
+
+
+def _dates(frame: DataFrame, path: str, start: dt.date | str | None,
+           end: dt.date | str | None) -> set[dt.date]:
+    """The stored dates of a range; at most one per day of the calendar."""
+    spark = frame.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return set()
+    dates = spark.read.parquet(path).select(F.col("event_date").cast("date").alias("event_date"))
+    if start is not None:
+        dates = dates.where(F.col("event_date") >= date_lit(start))
+    if end is not None:
+        dates = dates.where(F.col("event_date") <= date_lit(end))
+    return {r.event_date for r in dates.distinct().collect()}

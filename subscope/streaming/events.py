@@ -1,22 +1,16 @@
 """Structured Streaming jobs over the product event log.
 
-The log arrives in ``ingested_at`` order.  Exact repeats share their
-``ingested_at``, so removing them needs state only for a short watermark on
-``ingested_at``, independent of how late an event is relative to its own
-time.
-
-* ``stream_clean_events`` keeps the clean, date-partitioned event table
-  current with two exactly-once file sinks (accepted and quarantined rows).
-* ``stream_hourly_counts`` keeps hourly counts current: every micro-batch
-  appends its deduplicated rows to a row table partitioned by event week and
-  batch, then recounts only the event weeks the batch touched (rows are at
-  most a week late, so a batch touches at most two weeks).  Writing by
-  batch id makes a replayed batch overwrite its own output, so restarts never
-  double count.
-* ``stream_pql_alerts`` keeps the documented PQL rule per account and emits
-  an account's alert once, when its qualifying instant can no longer change:
-  when every event up to that instant must have arrived (rows are at most
-  ``max_lateness`` late), or when the caller declares the input complete.
+Files may arrive in any order and rows any time after their event, so nothing
+is dropped for being behind and no state is held in memory.  Every micro-batch
+first writes its rows to a table partitioned by date (or week, or account
+bucket) and batch; a replayed batch overwrites its own part.  Then only the
+partitions it touched are computed again from the stored rows, repeats removed.
+
+* ``stream_clean_events`` keeps the clean, date-partitioned event table and its
+  quarantine current.
+* ``stream_hourly_counts`` keeps hourly counts current.
+* ``stream_pql_alerts`` keeps each account's candidate for the documented PQL
+  rule and alerts once per account, when the caller declares the input complete.
 """
 
 from __future__ import annotations
@@ -27,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.functions import month_start_ts
-from subscope.operators.product import EVENT_COLUMNS, pql_qualified
+from subscope.operators.product import EVENT_COLUMNS, PQL_NAMES, pql_qualified
 from subscope.session import checkpoint_dir
 from subscope.sources.loaders import EVENT_COLUMNS as CLEAN_COLUMNS
-from subscope.sources.loaders import REASON, normalize_events
+from subscope.sources.loaders import REASON, flag_events, write_table
 from subscope.sources.schemas import EVENT_NAMES, SCHEMAS
 
-DEDUP_DELAY = "1 hour"
+# Read per micro-batch unless the caller limits the number of files.
+BATCH_BYTES = "64g"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -49,21 +44,24 @@ def read_event_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(SCHEMAS["fact_product_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if _is_dir(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def dedup_stream(events: DataFrame) -> DataFrame:
-    """Drop exact repeats across micro-batches; state expires with the ingestion watermark.
+def _store(batch: DataFrame, path: str, part: str, tag: str) -> DataFrame:
+    """Write a batch's distinct rows under its own tag and return them as stored."""
+    (batch.dropDuplicates().withColumn("batch_id", F.lit(tag))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part, "batch_id").parquet(path))
+    return batch.sparkSession.read.parquet(path).where(F.col("batch_id") == tag)
 
-    Watermarks need a zoned timestamp, so the wall-clock ``ingested_at`` is
-    read in the session zone (UTC) for that purpose only.
-    """
-    zoned = events.withColumn("_ingested", F.col("ingested_at").cast("timestamp"))
-    return (zoned.withWatermark("_ingested", DEDUP_DELAY)
-            .dropDuplicates([*EVENT_COLUMNS, "_ingested"]).drop("_ingested"))
+
+def _tag(batch_id: int) -> str:
+    return f"b{batch_id:012d}"
 
 
 def _run(query) -> None:
@@ -75,40 +73,40 @@ def _run(query) -> None:
 # ---------------------------------------------------------------- clean load
 
 def stream_clean_events(spark: SparkSession, source: str, clean_path: str,
-                        quarantine_path: str, checkpoint_root: str,
-                        max_files_per_trigger: int | None = None,
-                        files_per_day: int = 8) -> None:
+                        quarantine_path: str, rows_path: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> None:
     """Process everything available into the clean and quarantine tables, then stop.
 
-    Both outputs are file sinks whose commit log makes each batch exactly
-    once; rerunning with the same checkpoints continues where the last run
-    stopped.
+    A batch rewrites the dates it has rows for, from all stored rows of those
+    dates, so the tables don't depend on how the log was split or ordered.
     """
-    flagged = normalize_events(dedup_stream(read_event_stream(spark, source,
-                                                              max_files_per_trigger)))
-    # Each date goes to at most files_per_day writers, however busy it is.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(files_per_day))
-    laid_out = flagged.repartition(n, F.col("event_date"), bucket)
-    clean = laid_out.where(F.col(REASON) == "").select(*CLEAN_COLUMNS)
-    rejected = laid_out.where(F.col(REASON) != "")
-    for df, path, name in [(clean, clean_path, "clean"), (rejected, quarantine_path, "quarantine")]:
-        q = (df.writeStream.format("parquet").partitionBy("event_date")
-             .option("checkpointLocation", os.path.join(checkpoint_root, name))
-             .trigger(availableNow=True).start(path))
-        _run(q)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("event_date", F.to_date("event_timestamp"))
+        stored = _store(dated, rows_path, "event_date", _tag(batch_id))
+        # One row per date the batch holds: bounded by the calendar, not the data.
+        touched = [r["event_date"] for r in stored.select("event_date").distinct().collect()]
+        if not touched:
+            return
+        flagged = flag_events(spark.read.parquet(rows_path).where(F.col("event_date").isin(touched)))
+        for rows, path in ((flagged.where(F.col(REASON) == "").select(*CLEAN_COLUMNS), clean_path),
+                           (flagged.where(F.col(REASON) != ""), quarantine_path)):
+            write_table(rows.hint("rebalance", "event_date"), path, partition_by=["event_date"], dynamic=True)
+
+    _run(read_event_stream(spark, source, max_files_per_trigger)
+         .writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
 
 
 # ---------------------------------------------------------------- hourly counts
 
-def _hourly_rows(events: DataFrame, max_delay_days: int) -> DataFrame:
-    on_time = events.where(F.col("ingested_at")
-                           <= F.col("event_timestamp") + F.expr(f"INTERVAL {max_delay_days} DAYS"))
+def _hourly_rows(events: DataFrame) -> DataFrame:
+    """Stored rows without repeats, with the hour and the normalized name."""
     name = F.lower(F.trim("event_name"))
-    return dedup_stream(on_time).select(
+    return events.select(*EVENT_COLUMNS, "event_week").dropDuplicates().select(
         F.date_trunc("hour", "event_timestamp").cast("timestamp_ntz").alias("event_hour"),
         F.when(name.isin(EVENT_NAMES), name).otherwise("other").alias("event_name"),
-        "user_id", F.to_date(F.date_trunc("week", "event_timestamp")).alias("event_week"))
+        "user_id", "event_week")
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
@@ -120,8 +118,8 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, source: str, rows_path: str, counts_path: str,
                          checkpoint: str, max_delay_days: int = 7,
                          max_files_per_trigger: int | None = None) -> None:
-    """Keep hourly counts per event name current, dropping rows more than
-    ``max_delay_days`` late; stops when the available input is processed.
+    """Keep hourly counts per event name current, leaving out rows ingested more than
+    ``max_delay_days`` after their event; stops when the available input is processed.
 
     An hour never crosses a week (weeks start on Monday at midnight), so each
     week's counts depend only on that week's rows: a batch recounts just the
@@ -130,29 +128,21 @@ def stream_hourly_counts(spark: SparkSession, source: str, rows_path: str, count
     number of partitions a catch-up batch commits small.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _upsert(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _upsert(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumn("batch_id", F.lit(batch_id))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_week", "batch_id").parquet(rows_path))
+    def step(batch: DataFrame, batch_id: int) -> None:
+        on_time = batch.where(F.col("ingested_at")
+                              <= F.col("event_timestamp") + F.expr(f"INTERVAL {max_delay_days} DAYS"))
+        weekly = on_time.withColumn("event_week", F.to_date(F.date_trunc("week", "event_timestamp")))
+        stored = _store(weekly, rows_path, "event_week", _tag(batch_id))
         # One row per week the batch holds: bounded by the calendar, not the data.
-        touched = [r["event_week"] for r in batch.select("event_week").distinct().collect()]
+        touched = [r["event_week"] for r in stored.select("event_week").distinct().collect()]
         if not touched:
             return
         rows = spark.read.parquet(rows_path).where(F.col("event_week").isin(touched))
-        (hourly_counts(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_week").parquet(counts_path))
+        write_table(hourly_counts(_hourly_rows(rows)), counts_path, partition_by=["event_week"], dynamic=True)
 
-    q = (_hourly_rows(read_event_stream(spark, source, max_files_per_trigger), max_delay_days)
-         .writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    _run(read_event_stream(spark, source, max_files_per_trigger)
+         .writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    _run(q)
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -161,61 +151,30 @@ def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- PQL alerts
 
-PQL_NAMES = ["subscribe_click", "job_run", "api_call"]
-
-
 def stream_pql_alerts(spark: SparkSession, source: str, state_path: str, alerts_path: str,
-                      checkpoint: str, max_lateness_days: int = 120, window_days: int = 28,
-                      buckets: int = 64, input_complete: bool = True,
-                      max_files_per_trigger: int | None = None) -> None:
+                      checkpoint: str, window_days: int = 28, buckets: int = 64,
+                      input_complete: bool = True, max_files_per_trigger: int | None = None) -> None:
     """Emit one alert per account when the documented PQL rule is first met.
 
     State lives in tables under ``state_path``: the relevant rows
-    (partitioned by account bucket and batch), the latest candidate per
-    account (partitioned by bucket) and the ingestion progress per batch.  A
-    batch recomputes candidates only for the accounts it brought new rows
-    for, reading only their buckets, keeps the stored candidates of the
-    other accounts, then emits the candidates that are final and not yet
-    alerted into the alert table under its own batch id.
+    (partitioned by account bucket and batch) and the latest candidate per
+    account (partitioned by bucket).  A batch recomputes candidates only for the
+    accounts it brought new rows for.
+
+    A row still to come can move an account's instant, so alerts go out only when
+    the caller says that the input is complete (``input_complete``), at the end
+    of the run.  An account that has an alert never gets another one, and its alert
+    doesn't change if rows arrive after all.
     """
     rows_path = os.path.join(state_path, "rows")
     cand_path = os.path.join(state_path, "candidates")
-    progress_path = os.path.join(state_path, "progress")
-    lateness = F.expr(f"INTERVAL {max_lateness_days} DAYS")
-
-    def emit(candidates: DataFrame, progress, batch_tag: str) -> None:
-        final = candidates if progress is None else \
-            candidates.where(F.col("qualified_at") + lateness <= F.lit(progress))
-        new = final
-        if _exists(spark, alerts_path):
-            done = spark.read.parquet(alerts_path).where(F.col("batch") != batch_tag) \
-                .select("account_id")
-            new = final.join(done, "account_id", "left_anti")
-        (new.select("account_id", month_start_ts("qualified_at").alias("pql_month"),
-                    "qualified_at", F.lit(batch_tag).alias("batch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(alerts_path))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _step(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _step(batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id:012d}"
-        all_rows = batch.select(F.max("ingested_at").alias("p")).withColumn("batch_id", F.lit(tag))
-        (all_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(progress_path))
         name = F.col("event_name")
         relevant = batch.where(F.col("account_id").isNotNull()
                                & ((F.lower(name) == "signup") | name.isin(PQL_NAMES)))
-        staged = relevant.select(*EVENT_COLUMNS,
-                                 F.pmod(F.xxhash64("account_id"), F.lit(buckets)).alias("bucket"),
-                                 F.lit(tag).alias("batch_id"))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch_id").parquet(rows_path))
+        staged = _store(relevant.select(*EVENT_COLUMNS, F.pmod(F.xxhash64("account_id"), F.lit(buckets)).alias("bucket")),
+                        rows_path, "bucket", _tag(batch_id))
         accounts = staged.select("account_id").distinct()
         touched = staged.select("bucket").distinct()
         if _exists(spark, rows_path):
@@ -244,16 +203,16 @@ def stream_pql_alerts(spark: SparkSession, source: str, state_path: str, alerts_
                                               "bucket"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(cand_path))
-        if _exists(spark, cand_path):
-            progress = spark.read.parquet(progress_path).agg(F.max("p")).first()[0]
-            emit(_candidates(spark, cand_path), progress, tag)
 
-    q = (dedup_stream(read_event_stream(spark, source, max_files_per_trigger))
+    _run(read_event_stream(spark, source, max_files_per_trigger)
          .writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    _run(q)
     if input_complete and _exists(spark, cand_path):
-        emit(_candidates(spark, cand_path), None, "final")
+        new = _candidates(spark, cand_path)
+        if _exists(spark, alerts_path):
+            new = new.join(spark.read.parquet(alerts_path).select("account_id"), "account_id", "left_anti")
+        (new.select("account_id", month_start_ts("qualified_at").alias("pql_month"), "qualified_at")
+         .write.mode("append").parquet(alerts_path))
 
 
 def _candidates(spark: SparkSession, cand_path: str) -> DataFrame:

@@ -58,8 +58,25 @@ def test_event_load_date_range_rerun_replaces_only_those_partitions(spark):
     assert sorted(before) == sorted(after)
 
 
+def test_event_load_date_range_rerun_empties_withdrawn_dates(spark):
+    base = small_dirs()[0]
+    table = pq.read_table(os.path.join(base, "fact_product_events.parquet"))
+    src, out = tempfile.mkdtemp(prefix="subscope-src-"), tempfile.mkdtemp(prefix="subscope-out-")
+    file = os.path.join(src, "fact_product_events.parquet")
+    pq.write_table(table, file)
+    full = builds.events_load(spark, src, out).groupBy("event_date").count().collect()
+    day = max(full, key=lambda r: r["count"])["event_date"]
+    pq.write_table(table.filter(pc.not_equal(pc.cast(table["event_timestamp"], "date32"), day)), file)
+    spark.catalog.clearCache()
+    after = builds.events_load(spark, src, out, start=str(day), end=str(day))
+    assert sorted(after.groupBy("event_date").count().collect()) == sorted(r for r in full if r["event_date"] != day)
+    rejected = spark.read.parquet(f"{out}/events_load/fact_product_events_quarantine")
+    assert rejected.where(rejected.event_date == day).count() == 0
+
+
 def _split_by_ingestion(base: str, parts: int) -> list[str]:
-    """Copies of the event table cut into files in ingestion order (made for the test)."""
+    """Copies of the event table cut into files in ingestion order, the files then
+    handed over out of order (made for the test)."""
     table = pq.read_table(os.path.join(base, "fact_product_events.parquet"))
     table = table.take(pc.sort_indices(table, [("ingested_at", "ascending")]))
     folder = tempfile.mkdtemp(prefix="subscope-stream-src-")
@@ -83,13 +100,14 @@ def test_stream_matches_batch_across_batches_and_restarts(spark, job, query):
     folder = os.path.dirname(files[0])
     staging = tempfile.mkdtemp(prefix="subscope-stream-hold-")
     # Hold back the later files, run, then release them and restart from the checkpoint.
-    held = files[3:]
+    held = files[::2]
     for f in held:
         os.rename(f, os.path.join(staging, os.path.basename(f)))
     src = tempfile.mkdtemp(prefix="subscope-stream-base-")
     os.symlink(folder, os.path.join(src, "fact_product_events.parquet"))
     out = tempfile.mkdtemp(prefix="subscope-out-")
-    job(spark, src, out, max_files_per_trigger=1)
+    partial = {"input_complete": False} if job is streams.streaming_pql_alerts else {}
+    job(spark, src, out, max_files_per_trigger=1, **partial)
     for f in held:
         os.rename(os.path.join(staging, os.path.basename(f)), f)
     result = job(spark, src, out, max_files_per_trigger=1)
