@@ -37,11 +37,6 @@ def to_double(c: str | Column) -> Column:
     return col_(c).cast(T.DoubleType())
 
 
-def round_half_away(c: str | Column, digits: int) -> Column:
-    """Round a decimal to ``digits`` places, halves away from zero, as a double."""
-    return F.round(col_(c), digits).cast(T.DoubleType())
-
-
 def round_ratio(num: str | Column, den: str | Column, digits: int) -> Column:
     """``num / den`` rounded to ``digits`` places, halves away from zero.
 

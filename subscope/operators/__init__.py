@@ -8,5 +8,4 @@
 * ``churn``     - usage-drop warnings and a learned churn-risk score
 * ``quality``   - data-quality checks
 * ``prepare``   - pricing, day and month expansion, keyed buckets and samples, dense ids
-* ``skew``      - joins that stay balanced when one key is very hot
 """

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscope.functions import (date_lit, day_sequence, keyed_int, money, month_sequence,
-                                month_start, to_double, unit_hash)
+from subscope.functions import (date_lit, day_sequence, money, month_sequence, month_start, to_double, unit_hash)
 from subscope.operators.quality import expected_price
 from subscope.operators.snapshot import distinct_rows
 from subscope.session import checkpoint_dir
@@ -148,102 +145,3 @@ def usage_daily_dense(usage: DataFrame, subs: DataFrame, start: dt.date | str,
                     F.coalesce("billable_units", F.lit(0)).cast("long").alias("billable_units"),
                     F.coalesce("feature_events", F.lit(0)).cast("long").alias("feature_events"),
                     F.coalesce("api_error_flag", F.lit(False)).alias("api_error_flag")))
-
-
-# ---------------------------------------------------------------- keyed values and terms
-
-@dataclass
-class KeyedValue:
-    """A reproducible value derived from a row's key and a salt.
-
-    ``kind`` is one of:
-
-    * ``int``     - an integer in ``[lo, hi]``;
-    * ``amount``  - an amount in ``[lo, hi]`` in whole cents;
-    * ``flag``    - true with probability ``lo``;
-    * ``days``    - the date column ``base`` plus ``lo`` to ``hi`` days;
-    * ``time``    - the date column ``base`` at a time of day between ``lo`` and
-      ``hi`` seconds after midnight, as ``timestamp_ntz``.
-
-    With ``only_if`` the value is NULL on rows where that condition is false.
-    """
-    name: str
-    kind: str
-    lo: float = 0
-    hi: float = 1
-    salt: str = ""
-    base: str | None = None
-    only_if: Column | None = None
-
-
-def _keyed_expr(key: Column, spec: KeyedValue) -> Column:
-    h = keyed_int(key, spec.salt or spec.name)
-    span = F.lit(int(spec.hi) - int(spec.lo) + 1)
-    if spec.kind == "int":
-        out = F.lit(int(spec.lo)) + F.pmod(h, span)
-    elif spec.kind == "amount":
-        cents = int(round(spec.lo * 100)), int(round(spec.hi * 100))
-        out = ((F.lit(cents[0]) + F.pmod(h, F.lit(cents[1] - cents[0] + 1))).cast("decimal(20,0)")
-               / F.lit(100)).cast("double")
-    elif spec.kind == "flag":
-        out = F.pmod(h, F.lit(10000)) < F.lit(int(round(spec.lo * 10000)))
-    elif spec.kind == "days":
-        out = F.date_add(F.col(spec.base), (F.lit(int(spec.lo)) + F.pmod(h, span)).cast("int"))
-    elif spec.kind == "time":
-        seconds = F.lit(int(spec.lo)) + F.pmod(h, span)
-        out = F.timestamp_add("SECOND", seconds, F.col(spec.base).cast("timestamp_ntz"))
-    else:
-        raise ValueError(f"unknown kind {spec.kind!r}")
-    return out if spec.only_if is None else F.when(spec.only_if, out)
-
-
-def keyed_values(df: DataFrame, key: str | Column, specs: list[KeyedValue]) -> DataFrame:
-    """Add reproducible columns derived from ``key`` (a column or expression).
-
-    Values depend only on the key text and each spec's salt, never on row
-    order or partitioning, so reruns and recomputed tasks give the same values.
-    """
-    k = F.col(key) if isinstance(key, str) else key
-    return df.withColumns({spec.name: _keyed_expr(k, spec) for spec in specs})
-
-
-def subscription_terms(terms: DataFrame, plans: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Dated subscription rows from per-account term inputs, priced from the catalogue.
-
-    ``terms`` holds ``account_id, plan_id, first_seen_date, start_offset_days,
-    cancelled, cancel_after_days, seats, units``.  The start is
-    ``least(first_seen + start_offset, as_of)``; a cancelled term ends at
-    ``least(start + cancel_after, as_of)``, an open one has a NULL cancel date.
-    Seats are kept on seat plans and units on usage plans; the MRR is the
-    catalogue price.
-    """
-    p = plans.select("plan_id", "pricing_model")
-    start = F.least(F.date_add("first_seen_date", F.col("start_offset_days").cast("int")),
-                    date_lit(as_of))
-    dated = (terms.join(p, "plan_id", "left")
-             .withColumn("start_date", start)
-             .withColumn("cancel_date", F.when(
-                 F.col("cancelled"),
-                 F.least(F.date_add("start_date", F.col("cancel_after_days").cast("int")),
-                         date_lit(as_of))))
-             .select("account_id", "plan_id", "start_date", "cancel_date",
-                     F.when(F.col("pricing_model") == "seat", F.col("seats")).cast("long")
-                     .alias("seats_committed"),
-                     F.when(F.col("pricing_model") == "usage", F.col("units")).cast("long")
-                     .alias("monthly_commit_units"),
-                     F.lit(None).cast("double").alias("estimated_monthly_mrr_usd")))
-    priced = price_subscriptions(dated, plans)
-    return priced.select(*SUBSCRIPTION_COLUMNS[:-1],
-                         F.col("priced_mrr_usd").alias("estimated_monthly_mrr_usd"))
-
-
-def expand_with_ids(df: DataFrame, count: str | None, order_by: list[str], id_name: str,
-                    fmt: str) -> DataFrame:
-    """Repeat each row ``count`` times (once when ``count`` is NULL or absent) and give
-    every copy a dense id formatted with ``fmt`` (for example ``'U%06d'``), in the
-    order of ``order_by`` and then the copy number."""
-    n = F.coalesce(F.col(count).cast("int"), F.lit(1)) if count else F.lit(1)
-    copies = df.withColumn("_copy", F.explode(F.when(n >= 1, F.sequence(F.lit(1), n))
-                                              .otherwise(F.array().cast("array<int>"))))
-    ids = assign_dense_ids(copies, "_copy", [*order_by, "_copy"], "_n")
-    return ids.withColumn(id_name, F.format_string(fmt, F.col("_n"))).drop("_n", "_copy")

@@ -7,7 +7,8 @@ of it, so no operator here partitions raw events by account or user:
 * "did something happen within N days of the anchor" is answered from a
   pre-aggregate holding the earliest and latest timestamp per key, name and
   day, which is bounded by the number of days however hot a key is;
-* exact windowed counts join raw events to the anchors with a salted join;
+* exact windowed counts join raw events to the anchors, and adaptive
+  execution splits a hot account;
 * ranking keeps only the top rows per group, which Spark applies as a
   partial limit before the shuffle.
 """
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions import month_start_ts, round_ratio
-from subscope.operators.skew import salted_join
 from subscope.sources.schemas import ACCOUNT_ACTIVATION_ACTIONS, USER_ACTIVATION_ACTIONS
 
 EVENT_COLUMNS = ["event_timestamp", "account_id", "user_id", "event_name", "ingested_at"]
@@ -200,16 +200,22 @@ def _first_plan(subs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- PQL
 
-def pql_windowed_events(events: DataFrame, days: int = 28) -> DataFrame:
+# The exact names that decide the rule.
+PQL_NAMES = ["subscribe_click", "job_run", "api_call"]
+
+def pql_windowed_events(events: DataFrame, days: int = 28,
+                        names: list[str] | None = None) -> DataFrame:
     """Distinct events of each account within ``[first signup, first signup + days]``.
 
     The first signup matches the lower-cased name.  Events are joined to the
-    per-account anchor with a salted join so a very active account is split
-    over many tasks; repeated rows are removed after the window filter.
+    per-account anchor by a plain join: the planner broadcasts the anchors only
+    while they are small, else adaptive execution splits a very active account; repeated rows are removed after the window filter.
     """
     anchors = first_signup(events, "account_id", F.lower("event_name"))
     ev = events.where(F.col("account_id").isNotNull()).select(*EVENT_COLUMNS)
-    j = salted_join(ev, anchors, ["account_id"])
+    if names is not None:
+        ev = ev.where(F.col("event_name").isin(names))
+    j = ev.join(anchors, "account_id")
     inside = j.where((F.col("event_timestamp") >= F.col("signup_ts"))
                      & (F.col("event_timestamp") <= F.col("signup_ts") + _days(days)))
     return inside.dropDuplicates(EVENT_COLUMNS)
@@ -225,7 +231,7 @@ def pql_accounts(events: DataFrame, days: int = 28, threshold: int = 3) -> DataF
     """Accounts with a subscribe click, or ``threshold`` job runs, or ``threshold``
     API calls in the window (names exact, counts not added); dated by the month
     of the first signup."""
-    w = pql_windowed_events(events, days)
+    w = pql_windowed_events(events, days, PQL_NAMES)
     name = F.col("event_name")
     g = w.groupBy("account_id", "signup_ts").agg(
         F.count_if(name == "subscribe_click").alias("clicks"),
@@ -260,8 +266,7 @@ def pql_qualified(events: DataFrame, days: int = 28, threshold: int = 3) -> Data
     Spark applies as a partial limit before the shuffle, then one aggregation
     per account reads both instants.
     """
-    w = pql_windowed_events(events, days).where(
-        F.col("event_name").isin("subscribe_click", "job_run", "api_call"))
+    w = pql_windowed_events(events, days, PQL_NAMES)
     kind = F.when(F.col("event_name") == "subscribe_click", "click").otherwise("usage")
     order = Window.partitionBy("account_id", "kind").orderBy(
         "event_timestamp", "user_id", "ingested_at", "event_name")
@@ -352,10 +357,3 @@ def top_accounts_by_events(events: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("month_start_date").orderBy(F.desc("events"), "account_id")
     return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("month_start_date", F.col("rank").cast("int"), "account_id", "events"))
-
-
-def normalized_event_name(c: str | Column = "event_name") -> Column:
-    """Trimmed, lower-cased event name."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
-

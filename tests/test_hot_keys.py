@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from subscope.operators.skew import salted_join
 from subscope.plans import business, business_sql, product, product_sql, revenue, revenue_sql
 from tests.compare import TABLES, assert_same, duck
 from tests.conftest import small_dirs
@@ -84,25 +83,6 @@ def test_hot_account_matches_reference_sql(spark, skewed_dir, name):
     assert_same(job(spark, skewed_dir), duck(skewed_dir, query))
 
 
-def test_salted_join_equals_plain_join(spark, skewed_dir):
-    events = spark.read.parquet(os.path.join(skewed_dir, "fact_product_events.parquet"))
-    anchors = (events.where("account_id IS NOT NULL").groupBy("account_id")
-               .agg({"event_timestamp": "min"}).withColumnRenamed("min(event_timestamp)", "first"))
-    for how in ["inner", "left"]:
-        salted = salted_join(events, anchors, ["account_id"], how, buckets=7)
-        plain = events.join(anchors, ["account_id"], how)
-        assert salted.exceptAll(plain).count() == 0
-        assert plain.exceptAll(salted).count() == 0
-
-
-USAGE_CASES = {
-    "account_health_monthly": (business.account_health_monthly,
-                               business_sql.ACCOUNT_HEALTH_MONTHLY),
-    "usage_vs_commit_monthly": (business.usage_vs_commit_monthly,
-                                business_sql.USAGE_VS_COMMIT_MONTHLY),
-}
-
-
 @pytest.fixture(scope="module")
 def skewed_usage_dir() -> str:
     return _skewed_copy("fact_usage_daily")

@@ -1,4 +1,4 @@
-"""Keyed values, subscription terms, ids with copies, invoice factors and views.
+"""Invoice factors and SQL views.
 
 All rows below are made up for the tests.
 """
@@ -16,66 +16,6 @@ from tests.conftest import small_dirs
 D = dt.date
 
 
-def _plans(spark):
-    return spark.createDataFrame([("team", "Team", "seat", 20.0, None),
-                                  ("usage", "Usage", "usage", 0.0, 0.02),
-                                  ("free", "Free", "seat", 0.0, None)], SCHEMAS["dim_plan"])
-
-
-def test_keyed_values_are_reproducible_and_in_range(spark):
-    df = spark.range(0, 2000).select(F.format_string("A%05d", "id").alias("account_id"),
-                                     F.lit(D(2024, 1, 1)).alias("day"))
-    specs = [pp.KeyedValue("seats", "int", 2, 40),
-             pp.KeyedValue("amount", "amount", 1000, 91000),
-             pp.KeyedValue("errors", "flag", 0.07),
-             pp.KeyedValue("later", "days", 0, 120, base="day"),
-             pp.KeyedValue("at", "time", 0, 86399, base="day"),
-             pp.KeyedValue("score", "int", 1, 5, only_if=F.col("account_id") < "A01000")]
-    a = pp.keyed_values(df, "account_id", specs)
-    b = pp.keyed_values(df.repartition(7), "account_id", specs)
-    assert sorted(a.collect()) == sorted(b.collect())
-    rows = a.collect()
-    assert all(2 <= r["seats"] <= 40 for r in rows)
-    assert all(1000 <= r["amount"] <= 91000 and abs(round(r["amount"] * 100) - r["amount"] * 100) < 1e-6
-               for r in rows)
-    share = sum(r["errors"] for r in rows) / len(rows)
-    assert 0.04 < share < 0.10
-    assert all(D(2024, 1, 1) <= r["later"] <= D(2024, 4, 30) for r in rows)
-    assert all(r["at"].date() == D(2024, 1, 1) for r in rows)
-    assert all((r["score"] is None) == (r["account_id"] >= "A01000") for r in rows)
-    assert len({r["seats"] for r in rows}) == 39
-
-
-def test_subscription_terms(spark):
-    cols = ("account_id string, plan_id string, first_seen_date date, start_offset_days int, "
-            "cancelled boolean, cancel_after_days int, seats bigint, units bigint")
-    terms = spark.createDataFrame([
-        ("A", "team", D(2024, 1, 1), 10, False, None, 5, 999),
-        ("B", "usage", D(2024, 1, 1), 0, True, 40, 7, 6500),
-        ("C", "team", D(2025, 12, 1), 60, True, 10, 3, None),
-        ("D", "free", D(2024, 1, 1), 0, False, None, None, None),
-        ("E", "gold", D(2024, 1, 1), 0, False, None, 2, None)], cols)
-    out = {r["account_id"]: r for r in pp.subscription_terms(terms, _plans(spark),
-                                                             "2025-12-31").collect()}
-    assert out["A"]["start_date"] == D(2024, 1, 11) and out["A"]["cancel_date"] is None
-    assert out["A"]["monthly_commit_units"] is None and out["A"]["estimated_monthly_mrr_usd"] == 100
-    assert out["B"]["cancel_date"] == D(2024, 2, 10) and out["B"]["seats_committed"] is None
-    assert out["B"]["estimated_monthly_mrr_usd"] == 130
-    assert out["C"]["start_date"] == D(2025, 12, 31) and out["C"]["cancel_date"] == D(2025, 12, 31)
-    assert out["D"]["estimated_monthly_mrr_usd"] == 0
-    assert out["E"]["estimated_monthly_mrr_usd"] is None
-
-
-def test_expand_with_ids(spark):
-    df = spark.createDataFrame([("A", D(2024, 1, 2), 2), ("B", D(2024, 1, 1), 3),
-                                ("C", D(2024, 1, 3), None), ("Z", D(2024, 1, 1), 0)],
-                               "account_id string, day date, n int")
-    out = pp.expand_with_ids(df, "n", ["day", "account_id"], "user_id", "U%06d")
-    got = sorted((r["user_id"], r["account_id"]) for r in out.collect())
-    assert got == [("U000001", "B"), ("U000002", "B"), ("U000003", "B"),
-                   ("U000004", "A"), ("U000005", "A"), ("U000006", "C")]
-
-
 def test_invoice_factor_and_credit(spark):
     subs = spark.createDataFrame([("A", "team", D(2024, 1, 15), D(2024, 3, 2), 10, None, 200.0),
                                   ("A", "team", D(2024, 1, 15), D(2024, 3, 2), 10, None, 200.0)],
