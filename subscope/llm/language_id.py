@@ -93,7 +93,7 @@ def train(sample: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 3, rat
             weights -= step * np.outer(error, mean)
             bias -= step * 0.1 * error
     scores = embeddings @ weights.T
-    logits = np.array([s[2] @ scores[s[1]] + bias for s in (sample[k] for k in tuned)]).reshape(-1, size)
+    logits = np.array([s[2] @ scores[s[1]] + bias for s in (sample[k] for k in tuned)]).reshape(len(tuned), size)
     truth = np.array([languages.index(sample[k][0]) for k in tuned], np.int64)
     sharpness, least = 1.0, 0.0
     if len(tuned):
