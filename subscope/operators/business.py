@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscope.functions import (date_lit, money, money0, month_sequence, month_start, ratio,
-                                to_double)
+from subscope.functions import (date_lit, money, money0, month_sequence, month_start,
+                                norm_or_unknown, ratio, to_double)
 from subscope.operators.revenue import account_month_mrr
 from subscope.operators.snapshot import distinct_rows
 
@@ -293,3 +293,59 @@ def ticket_backlog_daily(tickets: DataFrame, through: dt.date | str) -> DataFram
                     F.col("resolved").cast("long"),
                     F.sum(F.col("opened") - F.col("resolved")).over(w).cast("long")
                     .alias("open_tickets"))
+
+
+# ---------------------------------------------------------------- MRR against billing and spend
+
+def revenue_tie_out_monthly(invoices: DataFrame, snapshot: DataFrame, through: dt.date | str) -> DataFrame:
+    """Per month, the steps from MRR to net billed revenue.
+
+    Invoices and snapshot rows are stacked and summed per account, plan and
+    month; which of the two an account-plan has decides where its gap belongs.
+    """
+    billed = distinct_rows(invoices).select(
+        "account_id", "plan_id", month_start("invoice_month").alias("month_start_date"),
+        money0("invoice_amount_usd").alias("billed"), money0("credit_amount_usd").alias("credit"))
+    recurring = snapshot.select("account_id", "plan_id", "month_start_date",
+                                money0("monthly_recurring_revenue").alias("mrr"))
+    pairs = (billed.unionByName(recurring, allowMissingColumns=True)
+             .where(F.col("month_start_date") <= date_lit(through))
+             .groupBy("account_id", "plan_id", "month_start_date")
+             .agg(F.sum("mrr").alias("mrr"), F.sum("billed").alias("billed"), F.sum("credit").alias("credit")))
+    zero = F.lit(0).cast("decimal(30,6)")
+    total = lambda amount, where=F.lit(True): F.coalesce(F.sum(F.when(where, F.col(amount))), zero)
+    has_mrr, has_bill = F.col("mrr").isNotNull(), F.col("billed").isNotNull()
+    g = pairs.groupBy("month_start_date").agg(
+        total("mrr").alias("mrr"), total("mrr", ~has_bill).alias("unbilled_mrr"),
+        total("billed", ~has_mrr).alias("billed_without_mrr_usd"),
+        (total("billed", has_mrr) - total("mrr", has_bill)).alias("amount_difference_usd"),
+        total("credit").alias("credits_usd"), (total("billed") - total("credit")).alias("net_billed_usd"))
+    return g.select("month_start_date", *(to_double(c).alias(c) for c in g.columns[1:]))
+
+
+def cac_payback_by_channel(spend: DataFrame, snapshot: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Marketing spend per month and channel against the accounts and MRR it won.
+
+    An account is won once, at the first month end with positive MRR, by the source of
+    its earliest opportunity if that existed by then, else by 'self_serve'.
+    """
+    won = (account_month_mrr(snapshot).where("mrr > 0").groupBy("account_id")
+           .agg(F.min(F.struct("month_end_date", "mrr")).alias("first")))
+    source = F.lower(F.trim("source"))
+    sources = (opportunities.where(source != "").groupBy("account_id")
+               .agg(F.min(F.struct("created_date", source.alias("source"))).alias("lead")))
+    gained = won.join(sources, "account_id", "left").select(
+        month_start("first.month_end_date").alias("month_start_date"),
+        F.when(F.col("lead.created_date") <= F.col("first.month_end_date"), F.col("lead.source"))
+        .otherwise("self_serve").alias("channel"),
+        F.lit(1).alias("won"), F.col("first.mrr").alias("mrr"))
+    spent = distinct_rows(spend).select(month_start("spend_month").alias("month_start_date"),
+                                        norm_or_unknown("channel").alias("channel"),
+                                        money0("spend_usd").alias("spend"))
+    zero = F.lit(0).cast("decimal(30,6)")
+    g = (spent.unionByName(gained, allowMissingColumns=True).groupBy("month_start_date", "channel")
+         .agg(F.coalesce(F.sum("spend"), zero).alias("spend"), F.count("won").alias("new_accounts"),
+              F.coalesce(F.sum("mrr"), zero).alias("mrr")))
+    return g.select("month_start_date", "channel", to_double("spend").alias("spend_usd"), "new_accounts",
+                    to_double("mrr").alias("new_mrr"), ratio("spend", "new_accounts").alias("cac_usd"),
+                    ratio("spend", "mrr").alias("payback_months"))

@@ -15,11 +15,15 @@ of it, so no operator here partitions raw events by account or user:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscope.functions import month_start_ts, round_ratio
-from subscope.sources.schemas import ACCOUNT_ACTIVATION_ACTIONS, USER_ACTIVATION_ACTIONS
+from subscope.functions import (date_lit, month_sequence, month_start, month_start_ts, ratio,
+                                round_ratio)
+from subscope.sources.schemas import (ACCOUNT_ACTIVATION_ACTIONS, FIRST_SEEN_ACTIVATION_ACTIONS,
+                                      USER_ACTIVATION_ACTIONS)
 
 EVENT_COLUMNS = ["event_timestamp", "account_id", "user_id", "event_name", "ingested_at"]
 
@@ -357,3 +361,114 @@ def top_accounts_by_events(events: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("month_start_date").orderBy(F.desc("events"), "account_id")
     return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("month_start_date", F.col("rank").cast("int"), "account_id", "events"))
+
+
+def user_retention_by_signup_cohort(events: DataFrame, through: dt.date | str) -> DataFrame:
+    """Share of each signup month's users who are active in every later month.
+
+    A user signs up with their earliest event named 'signup' in any case, and is
+    retained in a month with any event at or after that.  Events are reduced to the
+    latest one per user and month before the join, so a busy user weighs no more
+    than the calendar.
+    """
+    anchors = first_signup(events, "user_id", F.lower("event_name")).withColumn(
+        "cohort_month", month_start("signup_ts"))
+    sizes = anchors.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
+    latest = (events.where(F.col("user_id").isNotNull())
+              .groupBy("user_id", month_start("event_timestamp").alias("month"))
+              .agg(F.max("event_timestamp").alias("latest")))
+    retained = (latest.join(anchors, "user_id").where(F.col("latest") >= F.col("signup_ts"))
+                .groupBy("cohort_month", "month").agg(F.count("*").alias("retained_users")))
+    grid = sizes.select("*", F.explode(
+        month_sequence(F.col("cohort_month"), month_start(date_lit(through)))).alias("month"))
+    kept = F.coalesce("retained_users", F.lit(0).cast("long"))
+    return grid.join(retained, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_users", kept.alias("retained_users"), ratio(kept, "cohort_users").alias("retention"))
+
+
+# ---------------------------------------------------------------- activation from the first-seen date
+
+def first_seen_activation_flags(accounts: DataFrame, events: DataFrame, days: int = 7,
+                                actions: list[str] = FIRST_SEEN_ACTIVATION_ACTIONS) -> DataFrame:
+    """Per account: whether a core action (exact name) happened from midnight of its
+    ``first_seen_date`` to midnight ``days`` later, both included."""
+    seen = (accounts.groupBy("account_id").agg(F.min("first_seen_date").alias("first_seen_date"))
+            .withColumn("signup_ts", F.col("first_seen_date").cast("timestamp_ntz")))
+    extent = daily_extent(events, "account_id", F.col("event_name"), actions)
+    hit = (reached_within(seen, extent, "account_id", days).select("account_id").distinct()
+           .withColumn("hit", F.lit(True)))
+    return seen.join(hit, "account_id", "left").select(
+        "account_id", "first_seen_date", F.coalesce("hit", F.lit(False)).alias("activated_7d_flag"))
+
+
+def first_seen_activation_cohorts(flags: DataFrame) -> DataFrame:
+    """Accounts, activated accounts and unrounded rate per month of the first-seen date."""
+    return (flags.groupBy(month_start_ts("first_seen_date").alias("signup_month"))
+            .agg(F.count("*").alias("signups"), F.count_if("activated_7d_flag").alias("activated_7d"))
+            .select("*", ratio("activated_7d", "signups").alias("activation_rate_7d")))
+
+
+# ---------------------------------------------------------------- leads: how soon, and do they pay
+
+def _micros_between(start: str, end: str) -> Column:
+    """Microseconds from one wall-clock time to another, whatever the session's time zone."""
+    gap = F.col(end) - F.col(start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    hours = part("DAY").cast("long") * 24 + part("HOUR")
+    return ((hours * 60 + part("MINUTE")) * 60_000_000 + part("SECOND") * 1_000_000).cast("long")
+
+
+def days_to_pql_by_cohort(events: DataFrame) -> DataFrame:
+    """Median and 90th percentile of the days from first signup to qualifying as a
+    lead, per signup month.  Both are observed values.
+
+    Exact ranks need no sort of a whole cohort: accounts are counted per hour
+    since signup, running sums over those few hours tell which one holds the wanted
+    rank, and only the distinct times within that hour are ranked.
+    """
+    anchors = first_signup(events, "account_id", F.lower("event_name"))
+    leads = anchors.join(pql_qualified(events), "account_id", "left").select(
+        month_start_ts("signup_ts").alias("signup_month"),
+        _micros_between("signup_ts", "qualified_at").alias("micros"))
+    # One row per distinct time: repeated times are counted before the shuffle.
+    times = (leads.groupBy("signup_month", "micros").agg(F.count("*").alias("n"))
+             .withColumn("hour", F.floor(F.col("micros") / 3_600_000_000)))
+    totals = times.groupBy("signup_month").agg(
+        F.sum("n").alias("signups"),
+        F.coalesce(F.sum(F.when(F.col("micros").isNotNull(), F.col("n"))), F.lit(0)).alias("pql_accounts"))
+    by_hour = Window.partitionBy("signup_month").orderBy("hour")
+    hours = (times.where("micros is not null").groupBy("signup_month", "hour").agg(F.sum("n").alias("n"))
+             .withColumn("upto", F.sum("n").over(by_hour)))
+    wanted = (hours.join(totals, "signup_month")
+              .withColumn("percent", F.explode(F.array(F.lit(50), F.lit(90))))
+              .withColumn("before", F.col("upto") - F.col("n"))
+              .where("100 * before < percent * pql_accounts and 100 * upto >= percent * pql_accounts")
+              .select("signup_month", "hour", "percent", "before", "pql_accounts"))
+    in_hour = Window.partitionBy("signup_month", "hour", "percent").orderBy("micros")
+    found = (times.join(wanted, ["signup_month", "hour"])
+             .withColumn("rank", F.col("before") + F.sum("n").over(in_hour))
+             .where("100 * rank >= percent * pql_accounts")
+             .groupBy("signup_month").agg(
+                 *(F.min(F.when(F.col("percent") == p, F.col("micros"))).alias(f"p{p}") for p in (50, 90))))
+    return totals.join(found, "signup_month", "left").select(
+        "signup_month", "signups", "pql_accounts",
+        (F.col("p50") / 86_400_000_000).alias("median_days"), (F.col("p90") / 86_400_000_000).alias("p90_days"))
+
+
+def pql_paid_conversion(events: DataFrame, subs: DataFrame, days: int = 90) -> DataFrame:
+    """Share of each month's leads that start to pay within ``days`` of qualifying.
+
+    An account pays from the earliest start of a subscription with a positive
+    amount that lasted at least a day.  Leads that paid by then are not in the divisor.
+    """
+    lasted = F.col("cancel_date").isNull() | (F.col("cancel_date") > F.col("start_date"))
+    paid = (subs.where((F.col("estimated_monthly_mrr_usd") > 0) & lasted)
+            .groupBy("account_id").agg(F.min("start_date").alias("first_paid")))
+    after = F.datediff("first_paid", F.to_date("qualified_at"))
+    g = (pql_qualified(events).join(paid, "account_id", "left")
+         .groupBy(month_start_ts("qualified_at").alias("pql_month"))
+         .agg(F.count("*").alias("pql_accounts"), F.count_if(after <= 0).alias("already_paying"),
+              F.count_if(after.between(1, days)).alias(f"converted_{days}d")))
+    return g.select("*", ratio(f"converted_{days}d", F.col("pql_accounts") - F.col("already_paying"))
+                    .alias("conversion_rate"))

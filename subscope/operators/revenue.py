@@ -94,10 +94,8 @@ ACV_BANDS = [("under_1k", None, 1000), ("1k_5k", 1000, 5000), ("5k_15k", 5000, 1
              ("15k_plus", 15000, None)]
 
 
-def mrr_by_acv_band(snapshot: DataFrame, bands=ACV_BANDS) -> DataFrame:
-    """Accounts and MRR per annual-contract-value band (12 x MRR), lower bound included."""
-    acct = account_month_mrr(snapshot)
-    acv = F.col("mrr") * F.lit(12)
+def acv_band(acv: Column, bands=ACV_BANDS) -> Column:
+    """The name of the band that an annual amount falls into, lower bounds included."""
     band = None
     for name, lo, hi in bands:
         cond = F.lit(True)
@@ -106,6 +104,13 @@ def mrr_by_acv_band(snapshot: DataFrame, bands=ACV_BANDS) -> DataFrame:
         if hi is not None:
             cond = cond & (acv < hi)
         band = F.when(cond, name) if band is None else band.when(cond, name)
+    return band
+
+
+def mrr_by_acv_band(snapshot: DataFrame, bands=ACV_BANDS) -> DataFrame:
+    """Accounts and MRR per annual-contract-value band (12 x MRR)."""
+    acct = account_month_mrr(snapshot)
+    band = acv_band(F.col("mrr") * F.lit(12), bands)
     return (acct.groupBy("month_end_date", band.alias("acv_band"))
             .agg(F.count("*").alias("accounts"), F.sum("mrr").alias("mrr"))
             .select("month_end_date", "acv_band", "accounts", to_double("mrr").alias("mrr")))
@@ -360,3 +365,68 @@ def nrr_components(summed: DataFrame) -> DataFrame:
                     to_double("churn").alias("churned_revenue"),
                     round_ratio(kept, F.col("start"), 4).alias("nrr"))
 
+
+# ---------------------------------------------------------------- retention over a year
+
+def trailing_retention(snapshot: DataFrame, through: dt.date | str, months: int = 12) -> DataFrame:
+    """Net and gross revenue retention of the accounts that paid ``months`` earlier.
+
+    Only the two month ends count, so an account that left and came back is
+    retained.  Each snapshot row serves its own month and the one ``months``
+    later, so one aggregation brings both amounts of an account together.
+    """
+    rows = snapshot.select(
+        "account_id", money0("monthly_recurring_revenue").alias("mrr"), F.inline(F.array(
+            F.struct(F.col("month_start_date").alias("month"), F.lit(True).alias("is_now")),
+            F.struct(F.add_months("month_start_date", months).alias("month"), F.lit(False).alias("is_now")))))
+    zero = F.lit(0).cast("decimal(30,6)")
+    both = (rows.where(F.col("month") <= date_lit(through)).groupBy("account_id", "month").agg(
+        F.coalesce(F.sum(F.when(F.col("is_now"), F.col("mrr"))), zero).alias("now"),
+        F.coalesce(F.sum(F.when(~F.col("is_now"), F.col("mrr"))), zero).alias("then")).where("then > 0"))
+    g = both.groupBy("month").agg(F.count("*").alias("base_accounts"), F.sum("then").alias("then"),
+                                  F.sum("now").alias("now"), F.sum(F.least("then", "now")).alias("kept"))
+    return g.select(F.last_day("month").alias("month_end_date"), "base_accounts",
+                    to_double("then").alias("starting_mrr"), to_double("now").alias("ending_mrr"),
+                    ratio("now", "then").alias("nrr"), ratio("kept", "then").alias("grr"))
+
+
+# ---------------------------------------------------------------- every slice in one table
+
+def revenue_slices(movements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """ARR bridge, NRR and GRR by plan, segment, region and contract-value band.
+
+    Each movement row counts once in every kind of slice, so slices of a kind
+    add up to the company.  The band is that of the starting amount, or of the
+    ending one where the account starts from nothing.
+    """
+    start = _m("previous_month_mrr")
+    annual = F.when(start == 0, _m("current_month_mrr")).otherwise(start) * F.lit(12)
+    kinds = {"plan": F.col("plan_id"), "segment": F.col("segment"), "region": F.col("region"),
+             "acv_band": acv_band(annual)}
+    sliced = with_slices(movements, accounts).select("*", F.inline(F.array(*(
+        F.struct(F.lit(kind).alias("slice_type"), value.alias("slice_value")) for kind, value in kinds.items()))))
+    paid = {name: F.sum(F.when(start > 0, _m(source))).alias(name) for name, source in (
+        ("base", "previous_month_mrr"), ("exp", "expansion_mrr"), ("contr", "contraction_mrr"),
+        ("churn", "churned_mrr"))}
+    g = sliced.groupBy("month_end_date", "slice_type", "slice_value").agg(*_bridge_aggs(), *paid.values())
+    kept = F.col("base") - F.col("contr") - F.col("churn")
+    return g.select("month_end_date", "slice_type", "slice_value",
+                    *(to_double(c).alias(c) for c in BRIDGE_COLUMNS[:6]),
+                    ratio(kept + F.col("exp"), "base").alias("nrr"), ratio(kept, "base").alias("grr"))
+
+
+def revenue_with_quarantine(months: DataFrame, movements: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per month: MRR and its movements, beside the rejected rows active at its end and their MRR.
+
+    ``rejected`` is a month-end snapshot of the rejected subscriptions.
+    """
+    names = {"mrr": "current_month_mrr", **{c: c for c in ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")}}
+    sums = movements.groupBy("month_end_date").agg(*(F.sum(_m(c)).alias(name) for name, c in names.items()))
+    left_out = rejected.groupBy("month_end_date").agg(
+        F.count("*").alias("quarantined_rows"), F.sum(money0("monthly_recurring_revenue")).alias("quarantined_mrr"))
+    amount = lambda c: to_double(F.coalesce(c, F.lit(0).cast("decimal(30,6)"))).alias(c)
+    return (months.select("month_end_date").join(sums, "month_end_date", "left")
+            .join(left_out, "month_end_date", "left")
+            .select("month_end_date", *(amount(name) for name in names),
+                    F.coalesce("quarantined_rows", F.lit(0).cast("long")).alias("quarantined_rows"),
+                    amount("quarantined_mrr")))

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.operators import movements as mv
 from subscope.operators import product as pr
+from subscope.operators import quality as qa
 from subscope.operators import revenue as rv
 from subscope.operators import snapshot as sn
 from subscope.plans.revenue import MART_AS_OF, MART_DAYS, THROUGH
@@ -138,3 +140,77 @@ def product_mart_build(spark: SparkSession, base_dir: str, out_dir: str | None =
     anchors = pr.first_signup(events, "account_id", F.lower("event_name"))
     return _write_read(spark, pr.pql_accounts_from_counts(counts, anchors),
                        f"{out}/pql_accounts")
+
+
+def activation_7d_first_seen(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Activation from the first-seen date: a table of every account's flag; returns the cohorts."""
+    t = Tables(spark, base_dir)
+    out = _out(spark, out_dir, "activation_first_seen", base_dir)
+    flags = _write_read(spark, pr.first_seen_activation_flags(t.dim_account, t.fact_product_events),
+                        f"{out}/account_activation_flags")
+    return pr.first_seen_activation_cohorts(flags)
+
+
+# ---------------------------------------------------------------- checked revenue tables
+
+def revenue_slices_build(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         through: str = THROUGH) -> DataFrame:
+    """ARR bridge, NRR and GRR by every standard slice, in one table.
+
+    Raises ``ValueError`` if the slices of a kind don't add up to the company's
+    bridge, but for the rounding of each slice to cents.
+    """
+    t = Tables(spark, base_dir)
+    out = _out(spark, out_dir, "revenue_slices", base_dir)
+    moves = _write_read(spark, mv.mrr_movements_exact(sn.mrr_month_end_account(t.fact_subscriptions, through),
+                                                      through), f"{out}/mrr_movements")
+    slices = _write_read(spark, rv.revenue_slices(moves, t.dim_account), f"{out}/revenue_slices")
+    amounts = rv.BRIDGE_COLUMNS[:6]
+    company = rv.arr_bridge(moves).select("month_end_date", *(F.col(c).alias(f"company_{c}") for c in amounts))
+    sums = slices.groupBy("month_end_date", "slice_type").agg(
+        F.count("*").alias("n"), *(F.sum(c).alias(c) for c in amounts))
+    gap = F.greatest(*(F.abs(F.col(c) - F.col(f"company_{c}")) for c in amounts))
+    wrong = sums.join(company, "month_end_date").where(gap > 0.005 * (F.col("n") + 2)).count()
+    if wrong:
+        raise ValueError(f"slices differ from the company's ARR bridge in {wrong} months and kinds of slice")
+    return slices
+
+
+def certified_revenue_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              through: str = THROUGH) -> DataFrame:
+    """Revenue tables from valid subscriptions only, published together if all checks pass.
+
+    Each run writes its tables to a folder of its own.  Publishing adds that
+    folder's path to the table ``published`` in a single commit, so readers, who
+    take the newest path (:func:`published_revenue`), never see a mixture.  If a
+    check fails, ``ValueError`` is raised and the last published tables stay.
+    Returns monthly MRR and movements beside what was quarantined.
+    """
+    t = Tables(spark, base_dir)
+    out = _out(spark, out_dir, "certified_revenue", base_dir)
+    run = f"{out}/runs/{uuid4().hex}"
+    load_subscriptions(t.fact_subscriptions, t.dim_account, t.dim_plan, f"{run}/fact_subscriptions",
+                       f"{run}/fact_subscriptions_quarantine")
+    accepted = spark.read.parquet(f"{run}/fact_subscriptions")
+    rejected = spark.read.parquet(f"{run}/fact_subscriptions_quarantine")
+    snap = _write_read(spark, sn.mrr_month_end_account(accepted, through), f"{run}/mrr_month_end_account")
+    moves = _write_read(spark, mv.mrr_movements(snap, through), f"{run}/mrr_movements")
+    write_table(rv.nrr_monthly(moves), f"{run}/nrr_monthly")
+    write_table(rv.arr_bridge(moves), f"{run}/arr_bridge")
+    report = _write_read(spark, rv.revenue_with_quarantine(
+        sn.month_spine(t.fact_subscriptions, through), moves, sn.mrr_month_end_account(rejected, through)),
+        f"{run}/revenue_monthly")
+
+    found = qa.mrr_assertions(snap, accepted, through).first().asDict()
+    found["months_with_movement_residual"] = qa.check_movement_identity(moves).where("residual <> 0").count()
+    failed = {check: n for check, n in found.items() if n}
+    if failed:
+        raise ValueError(f"revenue tables not published, failed checks: {failed}")
+    stamp = spark.range(1).select(F.lit(run).alias("path"), F.current_timestamp().alias("published_at"))
+    write_table(stamp, f"{out}/published", mode="append")
+    return report
+
+
+def published_revenue(spark: SparkSession, out: str) -> str:
+    """The folder of the newest tables that :func:`certified_revenue_refresh` published under ``out``."""
+    return spark.read.parquet(f"{out}/published").agg(F.max_by("path", "published_at")).first()[0]

@@ -70,3 +70,15 @@ def ticket_resolution_by_category(spark: SparkSession, base_dir: str) -> DataFra
 
 def ticket_backlog_daily(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
     return bz.ticket_backlog_daily(Tables(spark, base_dir).fact_tickets, through)
+
+
+def revenue_tie_out_monthly(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return bz.revenue_tie_out_monthly(
+        t.fact_invoices, sn.mrr_month_end_account(t.fact_subscriptions, through), through)
+
+
+def cac_payback_by_channel(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return bz.cac_payback_by_channel(
+        t.fact_marketing_spend, sn.mrr_month_end_account(t.fact_subscriptions, through), t.fact_opportunities)

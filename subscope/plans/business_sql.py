@@ -166,3 +166,40 @@ SELECT days.category, days.day,
        count(t.opened_date) FILTER (WHERE t.r IS NULL OR t.r > days.day) AS open_tickets
 FROM days LEFT JOIN t ON t.category = days.category AND t.opened_date <= days.day
 GROUP BY 1, 2"""
+
+REVENUE_TIE_OUT_MONTHLY = f"""{_CORE},
+i AS (SELECT account_id, plan_id, CAST(date_trunc('month', invoice_month) AS DATE) AS m,
+             sum(CAST(coalesce(invoice_amount_usd, 0) AS DECIMAL(20,6))) AS billed,
+             sum(CAST(coalesce(credit_amount_usd, 0) AS DECIMAL(20,6))) AS credit
+      FROM (SELECT DISTINCT * FROM fact_invoices) WHERE invoice_month < DATE '2026-01-01' GROUP BY ALL),
+r AS (SELECT account_id, plan_id, month_start_date AS m,
+             sum(CAST(coalesce(monthly_recurring_revenue, 0) AS DECIMAL(20,6))) AS mrr
+      FROM snapshot GROUP BY ALL)
+SELECT m AS month_start_date, CAST(coalesce(sum(mrr), 0) AS DOUBLE) AS mrr,
+       CAST(coalesce(sum(mrr) FILTER (WHERE billed IS NULL), 0) AS DOUBLE) AS unbilled_mrr,
+       CAST(coalesce(sum(billed) FILTER (WHERE mrr IS NULL), 0) AS DOUBLE) AS billed_without_mrr_usd,
+       CAST(coalesce(sum(billed - mrr), 0) AS DOUBLE) AS amount_difference_usd,
+       CAST(coalesce(sum(credit), 0) AS DOUBLE) AS credits_usd,
+       CAST(coalesce(sum(billed), 0) - coalesce(sum(credit), 0) AS DOUBLE) AS net_billed_usd
+FROM i FULL JOIN r USING (account_id, plan_id, m) GROUP BY 1"""
+
+CAC_PAYBACK_BY_CHANNEL = f"""{_CORE},
+a AS (SELECT account_id, month_end_date AS e,
+             sum(CAST(coalesce(monthly_recurring_revenue, 0) AS DECIMAL(20,6))) AS mrr
+      FROM snapshot GROUP BY ALL HAVING mrr > 0),
+first_paid AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY e) = 1),
+lead AS (SELECT account_id, created_date, lower(trim(source)) AS source FROM fact_opportunities
+         WHERE trim(source) <> ''
+         QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY created_date, lower(trim(source))) = 1),
+won AS (SELECT CAST(date_trunc('month', e) AS DATE) AS m,
+               if(created_date <= e, source, 'self_serve') AS channel, count(*) AS n, sum(mrr) AS mrr
+        FROM first_paid LEFT JOIN lead USING (account_id) GROUP BY 1, 2),
+spent AS (SELECT CAST(date_trunc('month', spend_month) AS DATE) AS m,
+                 coalesce(nullif(lower(trim(channel)), ''), 'unknown') AS channel,
+                 sum(CAST(coalesce(spend_usd, 0) AS DECIMAL(20,6))) AS usd
+          FROM (SELECT DISTINCT * FROM fact_marketing_spend) GROUP BY 1, 2)
+SELECT m AS month_start_date, channel, CAST(coalesce(usd, 0) AS DOUBLE) AS spend_usd,
+       coalesce(n, 0) AS new_accounts, CAST(coalesce(mrr, 0) AS DOUBLE) AS new_mrr,
+       CAST(coalesce(usd, 0) AS DOUBLE) / n AS cac_usd,
+       CAST(coalesce(usd, 0) AS DOUBLE) / CAST(mrr AS DOUBLE) AS payback_months
+FROM won FULL JOIN spent USING (m, channel)"""

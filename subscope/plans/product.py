@@ -63,3 +63,17 @@ def approx_monthly_active_users(spark: SparkSession, base_dir: str) -> DataFrame
 
 def top_accounts_by_events(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return pr.top_accounts_by_events(Tables(spark, base_dir).fact_product_events, k)
+
+
+def user_retention_by_signup_cohort(spark: SparkSession, base_dir: str,
+                                    through: str = "2025-12-31") -> DataFrame:
+    return pr.user_retention_by_signup_cohort(Tables(spark, base_dir).fact_product_events, through)
+
+
+def days_to_pql_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pr.days_to_pql_by_cohort(Tables(spark, base_dir).fact_product_events)
+
+
+def pql_paid_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return pr.pql_paid_conversion(t.fact_product_events, t.fact_subscriptions)

@@ -105,16 +105,18 @@ c AS (SELECT account_id, sts, count(*) FILTER (WHERE event_name = 'subscribe_cli
 SELECT account_id, CAST(date_trunc('month', sts) AS TIMESTAMP) AS pql_month
 FROM c WHERE cl >= 1 OR jr >= 3 OR ac >= 3"""
 
-PQL_ACCOUNTS_COMBINED = f"""WITH {_WINDOWED},
+# The instant at which each account first meets the documented rule.
+_QUALIFIED = f"""{_WINDOWED},
 c AS (SELECT account_id, min(event_timestamp) AS cts FROM w
       WHERE event_name = 'subscribe_click' GROUP BY 1),
 n AS (SELECT account_id, event_timestamp AS nts FROM (
         SELECT account_id, event_timestamp,
                row_number() OVER (PARTITION BY account_id ORDER BY event_timestamp) AS rn
-        FROM w WHERE event_name IN ('job_run', 'api_call')) WHERE rn = 3)
-SELECT coalesce(c.account_id, n.account_id) AS account_id,
-       CAST(date_trunc('month', least(c.cts, n.nts)) AS TIMESTAMP) AS pql_month
-FROM c FULL OUTER JOIN n ON c.account_id = n.account_id"""
+        FROM w WHERE event_name IN ('job_run', 'api_call')) WHERE rn = 3),
+q AS (SELECT account_id, least(cts, nts) AS met_at FROM c FULL OUTER JOIN n USING (account_id))"""
+
+PQL_ACCOUNTS_COMBINED = f"""WITH {_QUALIFIED}
+SELECT account_id, CAST(date_trunc('month', met_at) AS TIMESTAMP) AS pql_month FROM q"""
 
 
 def _step(name: str) -> str:
@@ -151,3 +153,44 @@ c AS (SELECT CAST(date_trunc('month', event_timestamp) AS DATE) AS m, account_id
 SELECT m AS month_start_date, CAST(rk AS INTEGER) AS rank, account_id, CAST(n AS BIGINT) AS events
 FROM (SELECT *, row_number() OVER (PARTITION BY m ORDER BY n DESC, account_id) AS rk FROM c)
 WHERE rk <= 10"""
+
+DAYS_TO_PQL_BY_COHORT = f"""WITH {_QUALIFIED},
+d AS (SELECT CAST(date_trunc('month', sts) AS TIMESTAMP) AS signup_month, epoch_us(met_at) - epoch_us(sts) AS us
+      FROM s LEFT JOIN q USING (account_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY signup_month ORDER BY us NULLS LAST) AS rn,
+             count(us) OVER (PARTITION BY signup_month) AS n FROM d)
+SELECT signup_month, count(*) AS signups, count(us) AS pql_accounts,
+       min(us) FILTER (WHERE 100 * rn >= 50 * n) / 86400000000 AS median_days,
+       min(us) FILTER (WHERE 100 * rn >= 90 * n) / 86400000000 AS p90_days
+FROM r GROUP BY 1"""
+
+PQL_PAID_CONVERSION = f"""WITH {_QUALIFIED},
+p AS (SELECT account_id, min(start_date) AS paid FROM fact_subscriptions
+      WHERE estimated_monthly_mrr_usd > 0 AND coalesce(cancel_date > start_date, true) GROUP BY 1),
+d AS (SELECT CAST(date_trunc('month', met_at) AS TIMESTAMP) AS pql_month, paid - CAST(met_at AS DATE) AS days
+      FROM q LEFT JOIN p USING (account_id)),
+g AS (SELECT pql_month, count(*) AS n, count(*) FILTER (WHERE days <= 0) AS had,
+             count(*) FILTER (WHERE days > 0 AND days <= 90) AS got FROM d GROUP BY 1)
+SELECT pql_month, n AS pql_accounts, had AS already_paying, got AS converted_90d,
+       got / nullif(n - had, 0) AS conversion_rate FROM g"""
+
+ACTIVATION_7D_FIRST_SEEN = """WITH a AS (
+  SELECT DISTINCT account_id, CAST(first_seen_date AS TIMESTAMP) AS seen FROM dim_account)
+SELECT CAST(date_trunc('month', seen) AS TIMESTAMP) AS signup_month, count(*) AS signups,
+       count(*) FILTER (WHERE did) AS activated_7d, count(*) FILTER (WHERE did) / count(*) AS activation_rate_7d
+FROM (SELECT seen, EXISTS (
+        SELECT 1 FROM fact_product_events e WHERE e.account_id = a.account_id
+        AND e.event_name IN ('project_create', 'invite_sent', 'file_upload')
+        AND e.event_timestamp BETWEEN a.seen AND a.seen + INTERVAL 7 DAY) AS did FROM a)
+GROUP BY 1"""
+
+USER_RETENTION_BY_SIGNUP_COHORT = """WITH s AS (
+  SELECT user_id, min(event_timestamp) AS signed_at, CAST(date_trunc('month', min(event_timestamp)) AS DATE) AS c
+  FROM fact_product_events WHERE lower(event_name) = 'signup' AND user_id IS NOT NULL GROUP BY 1),
+n AS (SELECT c, count(*) AS users FROM s GROUP BY 1),
+k AS (SELECT c, CAST(date_trunc('month', event_timestamp) AS DATE) AS m, count(DISTINCT user_id) AS kept
+      FROM s JOIN fact_product_events e USING (user_id) WHERE event_timestamp >= signed_at GROUP BY 1, 2),
+g AS (SELECT c, users, CAST(unnest(generate_series(c, DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS m FROM n)
+SELECT c AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since, users AS cohort_users,
+       coalesce(kept, 0) AS retained_users, coalesce(kept, 0) / users AS retention
+FROM g LEFT JOIN k USING (c, m)"""

@@ -153,3 +153,7 @@ def nrr_components(spark: SparkSession, base_dir: str, as_of: str = MART_AS_OF,
                    days: int = MART_DAYS) -> DataFrame:
     summed = mv.mrr_movements_summed_exact(_inclusive(Tables(spark, base_dir), as_of, days))
     return rv.nrr_components(summed)
+
+
+def trailing_twelve_month_nrr(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
+    return rv.trailing_retention(_snapshot(Tables(spark, base_dir), through), through)

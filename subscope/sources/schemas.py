@@ -34,6 +34,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                   ("closed_date", D)),
     "fact_tickets": _schema(("ticket_id", S), ("account_id", S), ("category", S),
                             ("opened_date", D), ("resolved_date", D), ("csat_score_1_5", L)),
+    "fact_marketing_spend": _schema(("campaign_id", S), ("spend_month", D), ("channel", S),
+                                    ("spend_usd", F64)),
 }
 
 # Documented allowed values, in the data dictionary's order.
@@ -49,4 +51,5 @@ TICKET_CATEGORIES = ["billing", "onboarding", "bug", "how_to", "feature_request"
 
 # Product actions that count towards seven-day activation, per rule.
 ACCOUNT_ACTIVATION_ACTIONS = ["project_create", "file_upload", "api_call", "job_run"]
+FIRST_SEEN_ACTIVATION_ACTIONS = ["project_create", "invite_sent", "file_upload"]
 USER_ACTIVATION_ACTIONS = ["project_create", "file_upload", "job_run"]

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["dim_plan", "dim_account", "dim_user", "fact_subscriptions", "fact_usage_daily",
-          "fact_product_events", "fact_invoices", "fact_opportunities", "fact_tickets"]
+          "fact_product_events", "fact_invoices", "fact_opportunities", "fact_tickets",
+          "fact_marketing_spend"]
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:

@@ -10,6 +10,9 @@ from tests.compare import assert_same, duck
 from tests.conftest import small_dirs
 
 CASES = {
+    "user_retention_by_signup_cohort": (jobs.user_retention_by_signup_cohort, sql.USER_RETENTION_BY_SIGNUP_COHORT),
+    "days_to_pql_by_cohort": (jobs.days_to_pql_by_cohort, sql.DAYS_TO_PQL_BY_COHORT),
+    "pql_paid_conversion": (jobs.pql_paid_conversion, sql.PQL_PAID_CONVERSION),
     "account_signup": (jobs.account_signup, sql.ACCOUNT_SIGNUP),
     "account_activation_flags": (jobs.account_activation_flags, sql.ACCOUNT_ACTIVATION_FLAGS),
     "activation_7d_account": (jobs.activation_7d_account, sql.ACTIVATION_7D_ACCOUNT),

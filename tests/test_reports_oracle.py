@@ -9,6 +9,8 @@ from tests.compare import assert_same, duck
 from tests.conftest import small_dirs
 
 CASES = {
+    "revenue_tie_out_monthly": (business.revenue_tie_out_monthly, business_sql.REVENUE_TIE_OUT_MONTHLY),
+    "cac_payback_by_channel": (business.cac_payback_by_channel, business_sql.CAC_PAYBACK_BY_CHANNEL),
     "check_non_negative": (checks.check_non_negative, checks_sql.CHECK_NON_NEGATIVE),
     "check_plan_totals": (checks.check_plan_totals, checks_sql.CHECK_PLAN_TOTALS),
     "check_active_rule": (checks.check_active_rule, checks_sql.CHECK_ACTIVE_RULE),
