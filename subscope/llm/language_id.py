@@ -124,11 +124,11 @@ def fit_languages(docs: DataFrame, labelled: Column, per_language: int = 400) ->
         def one(lang, text):
             buckets, counts = np.unique(np.concatenate([np.empty(0, np.uint32), *subwords(text)]), return_counts=True)
             if len(buckets):
-                yield lang, buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
+                yield lang, buckets.astype(np.int32).tobytes(), (counts / counts.sum()).astype(np.float32).tobytes()
         return one
 
-    found = map_rows(chosen, make, "lang string, buckets array<int>, shares array<float>").collect()
-    return train([(r.lang, np.array(r.buckets), np.array(r.shares, np.float32)) for r in
+    found = map_rows(chosen, make, "lang string, buckets binary, shares binary").collect()
+    return train([(r.lang, np.frombuffer(r.buckets, np.int32), np.frombuffer(r.shares, np.float32)) for r in
                   sorted(found, key=lambda r: (r.lang, r.buckets))])
 
 
