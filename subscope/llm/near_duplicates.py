@@ -59,7 +59,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     scanned = written(map_rows(docs, scan, "doc_id long, n_shingles long, digest binary, keys array<long>"),
                       "signatures")
     linkable = F.col("n_shingles").__gt__(0) & F.col("doc_id").isNotNull()
-    classes = scanned.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    # Groups are written before their members join them: adaptive execution
+    # splits a hot group only between two plain inputs.
+    classes = written(scanned.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("class_id")), "groups")
     members = written(
         scanned.where(linkable).join(classes, "digest")
         .select("doc_id", "n_shingles", "class_id",
@@ -67,8 +69,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     banded = members.where("keys is not null").select(
         F.col("doc_id").alias("id"), "n_shingles", F.explode("keys").alias("key"))
 
-    hubs = banded.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    shared = written(banded.join(hubs.select("key", "hub"), "key"), "buckets")
+    hubs = written(banded.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
+                   .where("hub < last").select("key", "hub"), "hubs")
+    shared = written(banded.join(hubs, "key"), "buckets")
     stars = written(shared.where("id <> hub").select("id", "hub").distinct(), "stars")
     wanted = stars.select("id").union(stars.select("hub")).distinct()
 

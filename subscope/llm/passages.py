@@ -71,9 +71,12 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     named = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "text")
     cut = written(map_rows(named, make, "doc_id long, start int, key long, words binary"), "paragraphs")
-    first = cut.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+    # Written, as adaptive execution splits a hot key only between two plain inputs.
+    first = written(
+        cut.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last").select("key", "first"), "first-of-key")
     shared = written(
-        cut.join(first.where("first.doc_id < last").select("key", "first"), "key")
+        cut.join(first, "key")
         .select("key", "doc_id", "start", "words", F.xxhash64("doc_id", "start").alias("place"),
                 F.xxhash64("first.doc_id", "first.start").alias("first")), "shared-paragraphs")
 
