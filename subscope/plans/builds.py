@@ -38,7 +38,9 @@ def _out(spark: SparkSession, out_dir: str | None, job: str, base_dir: str | Non
     root = os.path.join(output_dir(spark), job)
     if base_dir is None:
         return root
-    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base_dir)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = hashlib.sha1(system.makeQualified(folder).toString().encode()).hexdigest()[:12]
     return os.path.join(root, f"{os.path.basename(base_dir.rstrip('/'))}-{key}")
 
 
