@@ -59,14 +59,19 @@ def pre_churn_usage_drop(snapshot: DataFrame, usage: DataFrame, drop: float = 0.
     baseline, flagged when it fell by ``drop`` or more.
 
     Paying means positive summed MRR at the month end.  Rates are billable
-    units per calendar day of each window; the change is ``recent / baseline
-    - 1`` and is NULL without baseline usage (nothing to fall from).
+    units per calendar day of each window; the baseline window begins no earlier
+    than the account's first usage, so a young account's baseline isn't thinned out.
+    The change is ``recent / baseline - 1`` and is NULL without baseline usage
+    (nothing to fall from).
     """
     paying = account_month_mrr(snapshot).where(F.col("mrr") > 0)
     win = usage_windows_at_month_ends(usage, recent, baseline)
-    j = paying.join(win, ["account_id", "month_end_date"], "left")
+    first = usage.groupBy("account_id").agg(F.min("usage_date").alias("first_use"))
+    j = paying.join(win, ["account_id", "month_end_date"], "left").join(first, "account_id", "left")
+    seen = F.datediff(F.date_sub("month_end_date", recent), "first_use") + 1
+    days = F.when(seen.between(1, baseline), seen).otherwise(baseline)
     r = F.coalesce("recent_units", F.lit(0)) / F.lit(float(recent))
-    b = F.coalesce("baseline_units", F.lit(0)) / F.lit(float(baseline))
+    b = F.coalesce("baseline_units", F.lit(0)) / days
     change = F.when(b > 0, r / b - 1)
     return j.select("account_id", "month_end_date", to_double("mrr").alias("mrr"),
                     r.alias("recent_units_per_day"), b.alias("baseline_units_per_day"),

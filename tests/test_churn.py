@@ -9,6 +9,7 @@ import pandas as pd
 
 from subscope.operators import churn as ch
 from subscope.plans import churn as jobs
+from subscope.sources.schemas import SCHEMAS
 from tests.conftest import data_root, small_dirs
 
 
@@ -24,13 +25,23 @@ def test_usage_drop_matches_brute_force(spark):
         days = pd.to_datetime(d.usage_date)
         recent = d[(days > e - pd.Timedelta(days=30)) & (days <= e)].billable_units.sum() / 30
         base_ = d[(days > e - pd.Timedelta(days=90)) & (days <= e - pd.Timedelta(days=30))] \
-            .billable_units.sum() / 60
+            .billable_units.sum() / (min(60, (e - days.min()).days - 29) if days.min() <= e - pd.Timedelta(days=30) else 60)
         assert abs(row.recent_units_per_day - recent) < 1e-9
         assert abs(row.baseline_units_per_day - base_) < 1e-9
         assert row.usage_drop_flag == bool(base_ > 0 and recent / base_ - 1 <= -0.5)
     assert got.mrr.min() > 0
 
 
+def test_usage_drop_of_a_young_account(spark):
+    # Made up for the test: ten busy days, then 30 days at a third of that usage.
+    rows = [("a", "p", dt.date(2025, 2, 20) + dt.timedelta(days=k), 90 if k < 10 else 30, 0, False) for k in range(40)]
+    usage = spark.createDataFrame(rows, SCHEMAS["fact_usage_daily"])
+    end = dt.date(2025, 3, 31)
+    snapshot = spark.createDataFrame([(end, "a", 10.0)], "month_end_date date, account_id string, monthly_recurring_revenue double")
+    row = ch.pre_churn_usage_drop(snapshot, usage).first()
+    assert (row.baseline_units_per_day, row.recent_units_per_day, row.usage_drop_flag) == (90, 30, True)
+
+
 def _auc(scores: pd.Series, labels: pd.Series) -> float:
     ranks = scores.rank()
     pos = labels == 1
