@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+
+from subscope.operators.revenue import account_month_mrr, with_slices
 from subscope.plans import business, product, revenue
+from subscope.sources import Tables
 from tests.conftest import small_dirs
 
 
@@ -54,6 +59,21 @@ def test_cohort_revenue_adds_up_to_company_mrr(spark):
             assert abs(by_month.get(key, 0.0) - (v or 0.0)) < 1e-6
 
 
+def test_percentiles_have_nearly_the_exact_ranks(spark):
+    for base in small_dirs():
+        snapshot = revenue.mrr_month_end_account(spark, base)
+        values = defaultdict(list)
+        for r in with_slices(account_month_mrr(snapshot), Tables(spark, base).dim_account).collect():
+            values[r["month_end_date"], r["segment"]].append(float(r["mrr"]))
+        for r in revenue.approx_mrr_percentiles_by_segment(spark, base).collect():
+            group = sorted(values.pop((r["month_end_date"], r["segment"])))
+            assert r["accounts"] == len(group)
+            for share, found in ((0.5, r["p50_mrr"]), (0.9, r["p90_mrr"])):
+                slack = 0.01 * len(group) + 1
+                assert bisect_left(group, found) - slack <= share * len(group) <= bisect_right(group, found) + slack
+        assert not values
+
+
 def test_seat_utilization_covers_only_seat_plans(spark):
     for base in small_dirs():
         rows = business.seat_utilization_monthly(spark, base).collect()
