@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subscope.llm.frames import map_rows
+from subscope.llm.frames import map_rows, written
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
@@ -116,7 +116,8 @@ def fit_languages(docs: DataFrame, labelled: Column, per_language: int = 400) ->
     Only their hashed subwords, at most ``BUCKETS`` numbers each, leave the tasks.
     """
     rows = docs.where(labelled).where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    counts = rows.groupBy("lang").count()
+    # Written, so that the planner knows how small it is and leaves the texts where they are.
+    counts = written(rows.groupBy("lang").count(), "language-counts")
     chosen = rows.join(counts, "lang").where(
         F.pmod(F.xxhash64("doc_id"), F.col("count")) < per_language).select("lang", "text")
 
