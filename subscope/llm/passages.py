@@ -1,17 +1,20 @@
-"""Passages that repeat across documents, wherever they stand in a text.
+"""Passages that repeat across documents, wherever they stand in a text, edited copies included.
 
-Copied passages seldom keep their line breaks, so a text is read as overlapping
-paragraphs of a fixed length that begin where the words themselves say so: at the
-smallest hash among any 20 neighbouring positions.  A passage of 50 words or more
-thus holds at least one whole paragraph that begins at the same word in every copy.
+1. Seeds are runs of ten words, taken where their hash is the smallest among any ten
+   neighbouring positions.  Equal runs of 19 words or more thus have a seed in common.
+   Two passages of 50 words or more at 80 percent similarity always have an equal run
+   of 24 words, so they share a seed wherever the edits are.
+2. A member of a bucket is compared with the bucket's first one: the passage is
+   extended to both sides of the seed, over edits, and its similarity is that of
+   the whole aligned stretch.
 
-Paragraphs get one MinHash band of one row.  That finds a pair at 80 percent with
-probability 0.8, and a passage has a paragraph for every ten of its words.  In each
-bucket the members are compared with the first only; links form components.
+Texts are compared in blocks with a margin, so that no task holds more of a long one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,92 +23,168 @@ from subscope.llm.components import connected_components
 from subscope.llm.frames import map_rows, written
 from subscope.llm.words import gram_hashes, scramble, word_hashes
 
-PARAGRAPH = 30
-NEIGHBOURS = 20
+SEED = 10
+NEIGHBOURS = 10
+LEAST = 30
 SHINGLE = 5
-
-
-def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the paragraphs of a text begin, their band keys, and a byte per word of each."""
-    words = word_hashes(text)
-    last = len(words) - PARAGRAPH
-    if last < 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, PARAGRAPH), np.uint8)
-    order = scramble(gram_hashes(words, 3))[:last + 1]
-    if len(order) > NEIGHBOURS:
-        near = np.lib.stride_tricks.sliding_window_view(order, NEIGHBOURS)
-        starts = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    else:
-        starts = np.array([int(order.argmin())])
-    shingles = np.lib.stride_tricks.sliding_window_view(gram_hashes(words, SHINGLE), PARAGRAPH - SHINGLE + 1)
-    keys = scramble(shingles[starts].min(axis=1) + order[starts])
-    body = np.lib.stride_tricks.sliding_window_view((words >> np.uint64(56)).astype(np.uint8), PARAGRAPH)
-    return starts, keys, body[starts]
-
-
-def similar(a: bytes, b: bytes, percent: int) -> bool:
-    """Whether two paragraphs have that Jaccard similarity; a shingle is five words' bytes."""
-    if a == b:
-        return True
-    x, y = ({v[k:k + SHINGLE] for k in range(PARAGRAPH - SHINGLE + 1)} for v in (a, b))
-    return 100 * len(x & y) >= percent * len(x | y)
+# Words of a block, words added at both of its ends, and the longest edit that is bridged.
+BLOCK = 512
+MARGIN = 128
+GAP = 32
+
+
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the seeds of a text begin, and their keys."""
+    if len(words) < LEAST:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    grams = gram_hashes(words, SEED)
+    near = np.lib.stride_tricks.sliding_window_view(grams, NEIGHBOURS)
+    starts = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    return starts, grams[starts]
+
+
+def _runs(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[tuple[int, int, int]]:
+    """Equal runs (place in a, place in b, length) from i and j on, over edits of up to GAP words."""
+    x, y, found = a.tobytes(), b.tobytes(), []
+    while True:
+        size = min(len(a) - i, len(b) - j)
+        differ = a[i:i + size] != b[j:j + size]
+        length = int(differ.argmax()) if differ.any() else size
+        found.append((i, j, length))
+        i, j = i + length, j + length
+        ahead: dict[bytes, int] = {}
+        for k in range(min(GAP + 1, len(b) - j - SHINGLE + 1)):
+            ahead.setdefault(y[2 * (j + k):2 * (j + k + SHINGLE)], k)
+        steps = [(k + ahead[g], k) for k in range(min(GAP + 1, len(a) - i - SHINGLE + 1))
+                 if (g := x[2 * (i + k):2 * (i + k + SHINGLE)]) in ahead]
+        if not steps:
+            return found
+        both, k = min(steps)
+        i, j = i + k, j + both - k
+
+
+def common_passages(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]],
+                    percent: int) -> Iterator[tuple[int, int, int, int, list[tuple[int, int]]]]:
+    """Similar passages of two texts around common seeds: start and end in each, and their seeds.
+
+    The similarity is the share of common shingles in all shingles of the two passages.
+    """
+    walked: list[tuple[int, int, int]] = []
+    for i, j in places:
+        if any(i - p == j - q and p <= i < p + n for p, q, n in walked) or (a[i:i + SEED] != b[j:j + SEED]).any():
+            continue
+        right = _runs(a, b, i, j)
+        left = [(i + 1 - p - n, j + 1 - q - n, n) for p, q, n in _runs(a[i::-1], b[j::-1], 0, 0)]
+        middle = (*left[0][:2], left[0][2] + right[0][2] - 1)
+        runs = [*reversed(left[1:]), middle, *right[1:]]
+        own, best = len(left) - 1, None
+        common = np.cumsum([0, *(max(0, n - SHINGLE + 1) for _, _, n in runs)]).tolist()
+        for first in range(own + 1):
+            for last in range(len(runs) - 1, own - 1, -1):
+                (p, q, _), (r, s, n) = runs[first], runs[last]
+                sizes, both = (r + n - p, s + n - q), common[last + 1] - common[first]
+                if best and sum(sizes) <= best[0]:
+                    break
+                if min(sizes) >= LEAST and 100 * both >= percent * (sum(sizes) - 2 * (SHINGLE - 1) - both):
+                    best = sum(sizes), first, last
+        if best is None:
+            walked.append(middle)
+            continue
+        inside = runs[best[1]:best[2] + 1]
+        walked += inside
+        (p, q, _), (r, s, n) = inside[0], inside[-1]
+        yield p, r + n, q, s + n, [(x, y) for x, y in places
+                                   if any(x - u == y - v and u <= x < u + m for u, v, m in inside)]
+
+
+def _stretches(found: list[tuple[int, int, int]]) -> list[list[int]]:
+    """Overlapping stretches (start, end, component) joined, each with its first component."""
+    joined: list[list[int]] = []
+    for start, end, component in sorted(found):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end, component])
+    return joined
 
 
 def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Every passage that occurs in several documents.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words are
-    compared with A-Z lower-cased.  Returns a row for each stretch of repeated
-    paragraphs: ``doc_id``, ``start_word``, ``end_word`` (exclusive), ``component_id``
-    of its first paragraph, and ``removed``: false only where a passage occurs
-    first, by ``doc_id`` and position.  Passages of fewer than 30 words are never
+    compared with A-Z lower-cased.  Returns a row for each repeated stretch:
+    ``doc_id``, ``start_word``, ``end_word`` (exclusive), ``component_id`` of the
+    passage it begins with, and ``removed``: whether an earlier document, by
+    ``doc_id``, has it too.  Passages of fewer than 30 words are never
     reported, those of 50 or more always if copied exactly.  Null texts and rows
     without ``doc_id`` have none; rows that repeat a ``doc_id`` count as one document.
     """
-    def make():
+    def cut():
         def one(doc_id, text):
-            starts, keys, body = paragraphs(text)
-            for start, key, words in zip(starts.tolist(), keys.view(np.int64).tolist(), body, strict=True):
-                yield doc_id, start, key, words.tobytes()
+            words = word_hashes(text)
+            starts, keys = seeds(words)
+            body, block = (words >> np.uint64(48)).astype("<u2"), starts // BLOCK
+            for k in np.unique(block).tolist():
+                own = block == k
+                yield (doc_id, k, body[max(0, k * BLOCK - MARGIN):(k + 1) * BLOCK + MARGIN].tobytes(),
+                       starts[own].astype(np.int32), keys[own].view(np.int64))
         return one
 
     named = docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", "text")
-    cut = written(map_rows(named, make, "doc_id long, start int, key long, words binary"), "paragraphs")
+    blocks = written(map_rows(named, cut, "doc_id long, block int, words binary, starts array<int>, keys array<long>"),
+                     "blocks")
+    places = blocks.select("doc_id", F.explode(F.arrays_zip("starts", "keys")).alias("seed")).select(
+        "doc_id", F.col("seed.starts").alias("start"), F.col("seed.keys").alias("key"))
     # Written, as adaptive execution splits a hot key only between two plain inputs.
     first = written(
-        cut.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last").select("key", "first"), "first-of-key")
-    shared = written(
-        cut.join(first, "key")
-        .select("key", "doc_id", "start", "words", F.xxhash64("doc_id", "start").alias("place"),
-                F.xxhash64("first.doc_id", "first.start").alias("first")), "shared-paragraphs")
-
-    def confirm():
-        return lambda a, b, x, y: [(a, b)] if similar(x, y, percent) else []
-
-    heads = shared.where("place = first").select("key", F.col("words").alias("head")).dropDuplicates(["key"])
-    pairs = shared.where("place <> first").join(heads, "key").select("place", "first", "words", "head")
-    links = written(map_rows(pairs, confirm, "a long, b long"), "confirmed")
+        places.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last").selectExpr("key", "first.doc_id first_id", "first.start first_start"), "first-of-key")
+    pairs = written(
+        places.join(first, "key").where("doc_id > first_id")
+        .groupBy("doc_id", F.expr(f"start div {BLOCK}").cast("int").alias("block"),
+                 "first_id", F.expr(f"first_start div {BLOCK}").cast("int").alias("first_block"))
+        .agg(F.array_sort(F.collect_set(F.struct("start", "first_start"))).alias("seeds"))
+        .select("doc_id", "block", "first_id", "first_block", "seeds.start", "seeds.first_start"), "pairs")
+
+    def compare():
+        def place(doc_id, starts):
+            return scramble(scramble(np.array([doc_id], np.int64).view(np.uint64)) + np.array(starts, np.uint64)).view(np.int64)
+
+        def one(doc_id, block, first_id, first_block, starts, first_starts, words, first_words):
+            low, first_low = (max(0, k * BLOCK - MARGIN) for k in (block, first_block))
+            shared = [(i - low, j - first_low) for i, j in zip(starts, first_starts, strict=True)]
+            for p, r, q, s, inside in common_passages(
+                    np.frombuffer(words, "<u2"), np.frombuffer(first_words, "<u2"), shared, percent):
+                a = place(doc_id, [low + i for i, _ in inside])
+                b = place(first_id, [first_low + j for _, j in inside])
+                yield doc_id, low + p, low + r, True, int(a[0]), a, b
+                yield first_id, first_low + q, first_low + s, False, int(b[0]), a[:0], b[:0]
+        return one
+
+    bodies = blocks.select("doc_id", "block", "words")
+    compared = written(map_rows(
+        pairs.join(bodies, ["doc_id", "block"])
+        .join(bodies.toDF("first_id", "first_block", "first_words"), ["first_id", "first_block"])
+        .select("doc_id", "block", "first_id", "first_block", "start", "first_start", "words", "first_words"),
+        compare, "doc_id long, start int, end int, removed boolean, place long, a array<long>, b array<long>"), "compared")
+    links = written(compared.select(F.explode(F.arrays_zip("a", "b")).alias("link")).select("link.*").distinct(), "links")
     components = connected_components(links).withColumnRenamed("id", "place")
-    found = written(shared.select("place", "doc_id", "start").distinct().join(components, "place")
-                    .select("component", "doc_id", "start"), "repeated-paragraphs")
-    origin = found.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("origin"),
-                                            F.max("doc_id").alias("last")).where("origin.doc_id < last")
-    stretches = (found.join(origin, "component").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
-        "start", "component", (F.col("doc_id") != F.col("origin.doc_id")).alias("removed")))).alias("found"))
-        .select("doc_id", "found.start", "found.component", "found.removed"))
+    found = (compared.select("doc_id", "start", "end", "removed", "place").distinct().join(components, "place")
+             .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "component", "removed")).alias("found"))
+             .select("doc_id", "found.start", "found.end", "found.component", "found.removed"))
 
     def merge():
-        def one(doc_id, starts, components, removed):
-            open_ = None
-            for start, component, copy in zip(starts, components, removed, strict=True):
-                if open_ and start <= open_[1] and copy == open_[3]:
-                    open_[1] = start + PARAGRAPH
-                else:
-                    if open_:
-                        yield doc_id, *open_
-                    open_ = [start, start + PARAGRAPH, component, copy]
-            yield doc_id, *open_
+        def one(doc_id, starts, ends, components, removed):
+            every = list(zip(starts, ends, components, removed, strict=True))
+            copies = _stretches([x[:3] for x in every if x[3]])
+            for start, end, component in copies:
+                yield doc_id, start, end, component, True
+            # What earlier documents have is left out of the stretches that occur here first.
+            for start, end, component in _stretches([x[:3] for x in every if not x[3]]):
+                for low, high, _ in [*(c for c in copies if c[0] < end and c[1] > start), (end, end, 0)]:
+                    if low - start >= LEAST:
+                        yield doc_id, start, low, component, False
+                    start = max(start, high)
         return one
 
-    return map_rows(stretches, merge, "doc_id long, start_word long, end_word long, component_id long, removed boolean")
+    return map_rows(found, merge, "doc_id long, start_word long, end_word long, component_id long, removed boolean")

@@ -126,6 +126,17 @@ def test_repeated_passages(spark):
     assert {r.doc_id for r in found if not r.removed} == {len(ODD)}
 
 
+@pytest.mark.parametrize("size,edits", [(50, [25]), (60, [20]), (100, [33, 66]), (100, [20, 25])])
+def test_edited_passages_are_found_whole(spark, size, edits):
+    texts = []
+    for k in range(12):
+        passage = words(size, 100 + k)
+        copy = [w if i not in edits else "edited" for i, w in enumerate(passage)]
+        texts += [" ".join(words(40, 200 + k) + passage + words(30, 300 + k)), " ".join(words(700, 400 + k) + copy + words(9, 500 + k))]
+    found = {(r.doc_id, r.start_word, r.end_word, r.removed) for r in repeated_passages(make_docs(spark, texts)).collect()}
+    assert found == {(2 * k + c, (40, 700)[c], (40, 700)[c] + size, c == 1) for k in range(12) for c in (0, 1)}
+
+
 def test_quality_measures_and_verdicts(spark):
     text = "a b c\na b c\nd #\n\n\na b c"
     assert [text_measures(text)[k] for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")] == [11, 11, 1, 2, 9]
