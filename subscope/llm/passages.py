@@ -4,7 +4,9 @@
    neighbouring positions.  Equal runs of 19 words or more thus have a seed in common.
    Two passages of 50 words or more at 80 percent similarity always have an equal run
    of 24 words, so they share a seed wherever the edits are.
-2. A member of a bucket is compared with the bucket's first one: the passage is
+2. Each seed gives a second key, the hash of 30 words from there.  Exact copies meet
+   under it even if an earlier document has the same opening and goes on differently.
+3. A member of a bucket is compared with the bucket's first one: the passage is
    extended to both sides of the seed, over edits, and its similarity is that of
    the whole aligned stretch.
 
@@ -34,13 +36,15 @@ GAP = 32
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the seeds of a text begin, and their keys."""
+    """Where the seeds of a text begin, and their keys; a place may have two."""
     if len(words) < LEAST:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     grams = gram_hashes(words, SEED)
     near = np.lib.stride_tricks.sliding_window_view(grams, NEIGHBOURS)
     starts = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    return starts, grams[starts]
+    whole = starts[starts <= len(words) - LEAST]
+    long = scramble(scramble(grams[whole] + grams[whole + SEED]) + grams[whole + 2 * SEED])
+    return np.concatenate([starts, whole]), np.concatenate([grams[starts], long])
 
 
 def _runs(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[tuple[int, int, int]]:

@@ -137,6 +137,16 @@ def test_edited_passages_are_found_whole(spark, size, edits):
     assert found == {(2 * k + c, (40, 700)[c], (40, 700)[c] + size, c == 1) for k in range(12) for c in (0, 1)}
 
 
+def test_copies_are_found_though_an_earlier_text_begins_alike(spark):
+    texts = []
+    for k in range(12):
+        passage = words(52, 600 + k)
+        texts += [" ".join(passage[:30 - k] + words(60, 700 + k)), *(" ".join(words(20, 800 + 2 * k + c) + passage + words(20, 900 + 2 * k + c)) for c in (0, 1))]
+    found = repeated_passages(make_docs(spark, texts)).collect()
+    for k in range(12):
+        assert [(r.start_word, r.end_word) for r in found if r.doc_id == 3 * k + 2 and r.removed] == [(20, 72)]
+
+
 def test_quality_measures_and_verdicts(spark):
     text = "a b c\na b c\nd #\n\n\na b c"
     assert [text_measures(text)[k] for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")] == [11, 11, 1, 2, 9]
