@@ -191,3 +191,9 @@ def test_scores_beat_word_frequencies_and_languages_are_told_apart(spark):
     model = fit_languages(docs.where("doc_id < 120"), train)
     told = {r.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()}
     assert all(told[i] == ("en" if i % 2 else "de") for i in range(120)) and told[120] == told[121] == told[122] == "und"
+
+
+def test_the_network_learns_from_whole_long_texts(spark):
+    rows = [" ".join(w for k in words(4000, i, 40) for w in (k, k + "a", k + "b", k + "c")) for i in range(5)]
+    scored = {r.doc_id: r for r in score_documents(make_docs(spark, rows), F.col("doc_id") < 4).collect()}
+    assert scored[4].score > 0.8 * scored[4].base_score
