@@ -16,7 +16,7 @@ from subscope.llm.lm_score import score_documents
 from subscope.llm.near_duplicates import near_duplicates
 from subscope.llm.passages import repeated_passages
 from subscope.llm.quality import judge_quality
-from subscope.llm.secrets import BASE_KINDS, find_secrets
+from subscope.llm.secrets import BASE_KINDS, find_secrets, reported
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -77,7 +77,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
-    found = find_secrets(read_table(spark, folder, "documents"))
+    found = find_secrets(read_table(spark, folder, "documents")).withColumn("secrets", reported())
     label = "transform({0}, s -> concat_ws(':', s.kind, s.start, s.end))"
     base = f"filter(secrets, s -> s.ord < {BASE_KINDS})"
     count = "cast(size(filter(secrets, s -> s.kind = '{0}')) as long)"

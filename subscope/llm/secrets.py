@@ -2,7 +2,7 @@
 
 Patterns find candidates.  How widely a value is spread over the corpus then
 tells a published example from a live credential: the number of distinct
-owners and of distinct documents of each value's hash.
+owners of each value's hash.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from subscope.llm.frames import written
 
 # Kind, pattern, the group that holds the value, and the least length of that group.
-# Kinds after the first three count only where the corpus shows a single owner.
+# Kinds after the first three are reported only where they aren't shared examples.
 KINDS: list[tuple[str, str, int, int]] = [
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
@@ -55,16 +55,15 @@ def _spans(text: str, order: int) -> Column:
             a -> a.found)""")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2,
-                 most_documents: int = 50) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2) -> DataFrame:
     """The secrets of every document, each marked as live or as a shared example.
 
     ``docs`` needs ``doc_id``, ``text`` and the ``owner`` column (a repository,
     site or account); other columns are ignored, and every row gives one row.  A
     value is taken for a published example (``shared``) if it occurs with more than
-    ``most_owners`` owners or in more than ``most_documents`` documents.  Spans
-    of the first three kinds are always reported, those of the others only if
-    not shared.
+    ``most_owners`` owners.  In how many documents doesn't matter: a live token in the
+    page template of one site stands on all of its pages.  Spans of all kinds are
+    given, shared ones too; :func:`reported` says which of them belong in a report.
 
     Returns ``doc_id`` and ``secrets``: an array of ``start`` and ``end`` (in
     characters, end exclusive), ``ord``, ``kind`` and ``shared``, in order of start
@@ -82,13 +81,9 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2,
     candidates = scanned.select("row", "doc_id", "owner", F.explode("spans").alias("span")).select(
         "row", "doc_id", "owner", "span.*")
 
-    def spread(column: str, name: str) -> DataFrame:
-        return candidates.select("value", column).distinct().groupBy("value").agg(F.count("*").alias(name))
-
-    usage = spread("owner", "owners").join(spread("row", "documents"), "value").select(
-        "value", ((F.col("owners") > most_owners) | (F.col("documents") > most_documents)).alias("shared"))
+    usage = candidates.select("value", "owner").distinct().groupBy("value").agg(
+        (F.count("*") > most_owners).alias("shared"))
     judged = (candidates.join(usage, "value")
-              .where(~F.col("shared") | (F.col("ord") < BASE_KINDS))
               .groupBy("row").agg(F.array_sort(F.collect_list(
                   F.struct("start", "ord", "end", "kind", "shared"))).alias("secrets")))
     return scanned.select("row", "doc_id").join(judged, "row", "left").select(
@@ -96,6 +91,11 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2,
             "cast(array() as array<struct<start: int, ord: int, end: int, kind: string, shared: boolean>>)")).alias("secrets"))
 
 
+def reported(secrets: str = "secrets") -> Column:
+    """The secrets that belong in a report: shared examples only of the first three kinds."""
+    return F.filter(secrets, lambda s: ~s["shared"] | (s["ord"] < BASE_KINDS))
+
+
 def mask_secrets(docs: DataFrame, **options) -> DataFrame:
     """The documents with every secret replaced, with all their columns.
 

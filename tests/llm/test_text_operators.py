@@ -22,7 +22,7 @@ from subscope.llm.lm_score import score_documents
 from subscope.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from subscope.llm.passages import repeated_passages
 from subscope.llm.quality import judge_quality, text_measures
-from subscope.llm.secrets import find_secrets, mask_secrets
+from subscope.llm.secrets import find_secrets, mask_secrets, reported
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, key string, row string, n long"
 
@@ -197,3 +197,14 @@ def test_the_network_learns_from_whole_long_texts(spark):
     rows = [" ".join(w for k in words(4000, i, 40) for w in (k, k + "a", k + "b", k + "c")) for i in range(5)]
     scored = {r.doc_id: r for r in score_documents(make_docs(spark, rows), F.col("doc_id") < 4).collect()}
     assert scored[4].score > 0.8 * scored[4].base_score
+
+
+def test_secrets_of_one_owner_stay_live_and_shared_ones_are_masked(spark):
+    # Made-up credentials: one on every page of a single source, one seen with three owners.
+    live, example = "ghp_" + "a1B2" * 6, "sk_" + "c3D4" * 6
+    docs = make_docs(spark, [f"page {i} {live if i % 3 == 0 else example if i < 9 else ''} end" for i in range(180)]
+                     + [f"x {example} y"] * 3)
+    found = {r.doc_id: r for r in find_secrets(docs).select("doc_id", reported().alias("secrets")).collect()}
+    assert all([s.shared for s in found[i].secrets] == [False] for i in range(0, 180, 3)) and found[181].secrets == []
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    assert masked[177] == "page 177 <secret> end" and masked[181] == "x <example-secret> y"
