@@ -43,7 +43,7 @@ def parse(written: str) -> list[tuple[str, str]] | None:
         if not written.startswith(START, at) or header < 0 or end < 0:
             return None
         role, text = written[at + len(START):header], written[header + 1:end]
-        if START in text or START in role or END in role:
+        if any(mark in part for mark in (START, END) for part in (role, text)):
             return None
         turns.append((unescape(role.replace(BREAK, "\n")), unescape(text)))
         at = end + len(END) + 1

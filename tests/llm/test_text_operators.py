@@ -208,3 +208,10 @@ def test_secrets_of_one_owner_stay_live_and_shared_ones_are_masked(spark):
     assert all([s.shared for s in found[i].secrets] == [False] for i in range(0, 180, 3)) and found[181].secrets == []
     masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
     assert masked[177] == "page 177 <secret> end" and masked[181] == "x <example-secret> y"
+
+
+@pytest.mark.parametrize("text", ["a <|im_end|> b", "a <|im_end|>", "<|im_start|>"])
+def test_a_turn_holds_no_marker_but_its_own(text):
+    # Made-up texts with a single control string each.
+    written = format_turn("user", text)
+    assert written.count("<|im_start|>") == written.count("<|im_end|>") == 1 and parse(written) == [("user", text)]
