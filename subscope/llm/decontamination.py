@@ -64,7 +64,11 @@ class Seeds:
         return at[real], seed[real]
 
     def candidates(self, words: np.ndarray, share: float) -> Iterator[tuple[int, int]]:
-        """Items, each with a place where it may begin, with that share of their seeds' weight there."""
+        """Items, each with a place where it may begin, with that share of their seeds' weight there.
+
+        Where a text repeats an item's words, such places run on; they are then given
+        at every half length of the item, so that alignments there leave none out.
+        """
         at, seed = self.hits(words)
         if not len(at):
             return
@@ -78,8 +82,11 @@ class Seeds:
         new = np.append(True, (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > 8))
         starts = np.flatnonzero(new)
         enough = np.add.reduceat(weight, starts) >= share * self.totals[owner[starts]]
-        for k in starts[enough]:
-            yield int(owner[k]), int(begin[k])
+        ends = np.append(starts[1:], len(begin)) - 1
+        for first, last in zip(starts[enough].tolist(), ends[enough].tolist(), strict=True):
+            item = int(owner[first])
+            for place in range(int(begin[first]), int(begin[last]) + 1, max(9, len(self.items[item][1]) // 2)):
+                yield item, place
 
 
 def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:

@@ -215,3 +215,11 @@ def test_a_turn_holds_no_marker_but_its_own(text):
     # Made-up texts with a single control string each.
     written = format_turn("user", text)
     assert written.count("<|im_start|>") == written.count("<|im_end|>") == 1 and parse(written) == [("user", text)]
+
+
+def test_leaks_are_found_after_repeated_opening_words(spark):
+    item = words(40, 5)
+    texts = [" ".join((item[:4] + ["and", "so"]) * k + item + words(20, 7)) for k in range(1, 40)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.start_word, r.end_word, r.similarity) for r in find_leaks(make_docs(spark, texts), benchmark).collect()}
+    assert found == {k - 1: (6 * k, 6 * k + 40, 1.0) for k in range(1, 40)}
