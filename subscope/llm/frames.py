@@ -54,6 +54,12 @@ def map_rows(frame: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]
     return frame.mapInArrow(run, spark_schema)
 
 
+def arrow_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    """Rows of Python values as an Arrow table."""
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
 def written(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared checkpoint folder and read it back.
 

@@ -1,4 +1,4 @@
-"""Jobs of (spark, folder) over the tables documents, pages and benchmark."""
+"""Jobs of (spark, folder) over the tables documents, labels, pages and benchmark."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.llm.bpe import encode_documents
+from subscope.llm.collocations import collocations
 from subscope.llm.decontamination import find_leaks
 from subscope.llm.frames import read_table
 from subscope.llm.html_text import extract_main_text
@@ -17,8 +18,12 @@ from subscope.llm.near_duplicates import near_duplicates
 from subscope.llm.passages import repeated_passages
 from subscope.llm.quality import judge_quality
 from subscope.llm.secrets import BASE_KINDS, find_secrets, reported
+from subscope.llm.toxicity import find_toxicity, fit_toxicity
+
 
 TOKENIZER = "word_bpe_49k.json"
+# The probability from which a document is called toxic.
+TOXIC_FROM = 0.7
 
 
 def tokenizer_path() -> str:
@@ -86,3 +91,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.expr(label.format(base))), 256).alias("base_sha256"),
         F.concat_ws(",", F.expr(label.format("secrets"))).alias("spans"),
         F.expr("cast(size(filter(secrets, s -> not s.shared)) as long)").alias("n_live"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How probably each document is toxic, learned from the labels of two thirds of them, and where."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = find_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels"), ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "passages")
+
+
+def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))

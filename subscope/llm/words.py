@@ -62,8 +62,11 @@ def _block_hashes(block: bytes) -> np.ndarray:
 def word_hashes(text: str | None, lower: bool = True) -> np.ndarray:
     """One 64-bit hash per word of a text; none for null.  ``lower`` lower-cases A-Z."""
     data = (text or "").encode("utf-8", "surrogatepass")
-    if lower:
-        data = data.lower()
+    return encoded_word_hashes(data.lower() if lower else data)
+
+
+def encoded_word_hashes(data: bytes) -> np.ndarray:
+    """One 64-bit hash per word of a text in UTF-8."""
     if len(data) <= _BLOCK:
         return _block_hashes(data)
     found, start = [], 0
