@@ -5,7 +5,8 @@
    many there are; a bit set by another phrase only makes more phrases counted.
 2. A full pass counts the proposed phrases and their negative border: phrases that
    were not proposed though both of their longest parts were.  Proposed ones are
-   counted by their text, the border by packed hashes, as nearly all of it is rare.
+   counted by their text, the border by hashes, as nearly all of it is rare.  Both
+   travel packed, many in a row, which takes a fraction of the room.
 3. Where a phrase of the border is frequent after all, the sample has failed, and
    longer phrases around it were not counted.  An expansion pass counts every
    phrase that holds such a failure.  Any frequent phrase that the first pass left
@@ -17,6 +18,8 @@ Phrases don't cross punctuation or line breaks.
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,22 +27,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from subscope.llm.frames import written
+from subscope.llm.frames import arrow_table, written
 from subscope.llm.words import encoded_word_hashes, gram_hashes, scramble
 
 BREAKS = b".,;:!?\n\v\f\r"
 _BREAK = re.compile(b"[" + re.escape(BREAKS) + b"]")
 # Lower-cases A-Z, and leaves one kind of space and one kind of break.
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + BREAKS, bytes(range(97, 123)) + b" " + b"\n" * len(BREAKS))
-# Bytes of text that a task counts at a time, and bytes of text per group of packed hashes.
-CHUNK = 8 << 20
+# Bytes of text that a task counts at a time, phrases that it keeps before it hands them
+# on, and bytes of text per group of packed counts.
+CHUNK = 4 << 20
+KEPT = 250_000
 SLICE = 32 << 20
 # A table of phrases has 2 ** BITS bits.
 BITS = 26
-_STATES = "lang string, phrase string, n long, slice int, codes binary, counts binary"
-_COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()),
-                      ("slice", pa.int32()), ("codes", pa.binary()), ("counts", pa.binary())])
+# Packed counts: of phrases by text, with their language, or of hashes, without.
+_PACKED = pa.schema({"lang": pa.string(), "slice": pa.int32(), "codes": pa.binary(), "counts": pa.binary()})
+_PHRASES = pa.schema({"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()})
 
 
 @dataclass
@@ -83,7 +89,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     texts: list[bytes] = []
     languages: list[str] = []
     size = 0
-    for batch in batches:
+    for batch in (whole.slice(k, 256) for whole in batches for k in range(0, whole.num_rows, 256)):
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
             start = 0
             while start < len(text):
@@ -105,32 +111,45 @@ def _in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _by_text(chunk: Chunk, size: int, hashes: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
-    """The chosen phrases of a chunk with their texts and counts."""
-    places = np.flatnonzero(chosen)
-    _, first, counts = np.unique(hashes[places], return_index=True, return_counts=True)
-    first = places[first]
-    none = pa.nulls(len(first))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([chunk.languages[t] for t in chunk.text[first].tolist()], pa.string()),
-         pa.array([chunk.phrase(i, size) for i in first.tolist()], pa.binary()).cast(pa.string()),
-         pa.array(counts, pa.int64()), *(none.cast(f.type) for f in list(_COUNTED)[3:])], schema=_COUNTED)
+class Phrases(defaultdict[str, Counter[bytes]]):
+    """Counts by language and text that a task has not handed on yet."""
+
+    def __init__(self):
+        super().__init__(Counter)
+
+    def add(self, chunk: Chunk, size: int, hashes: np.ndarray, chosen: np.ndarray) -> None:
+        """Count the chosen phrases of ``size`` words."""
+        places = np.flatnonzero(chosen)
+        _, first, counts = np.unique(hashes[places], return_index=True, return_counts=True)
+        first = places[first]
+        for start, text, n in zip(first.tolist(), chunk.text[first].tolist(), counts.tolist(), strict=True):
+            self[chunk.languages[text]][chunk.phrase(start, size)] += n
+
+    def packed(self, slices: int) -> list[pa.RecordBatch]:
+        """All counts, as compressed lines per language and slice, and forget them."""
+        rows = []
+        for lang, counts in self.items():
+            lines = defaultdict(list)
+            for phrase in sorted(counts):
+                lines[zlib.crc32(phrase) % slices].append(b"%b\t%d" % (phrase, counts[phrase]))
+            rows += [(lang, k, zlib.compress(b"\n".join(part), 1), None) for k, part in lines.items()]
+        self.clear()
+        return arrow_table(rows, _PACKED).to_batches()
 
 
-def _by_hash(hashes: list[np.ndarray], slices: int) -> pa.RecordBatch:
+def _by_hash(hashes: np.ndarray, slices: int) -> pa.RecordBatch:
     """Packed counts: of each hash the first bits name the slice, the next 32 are kept."""
-    codes, counts = np.unique(np.concatenate(hashes), return_counts=True)
+    codes, counts = np.unique(hashes, return_counts=True)
     bits = slices.bit_length() - 1
     own = (codes >> np.uint64(32) >> np.uint64(32 - bits)).astype(np.int64)
     kept = (codes << np.uint64(bits) >> np.uint64(32)).astype("<u4")
     counts = np.minimum(counts, 255).astype(np.uint8)
     used = np.unique(own)
     parts = list(zip(np.searchsorted(own, used).tolist(), np.searchsorted(own, used, "right").tolist(), strict=True))
-    none = pa.nulls(len(used))
     return pa.RecordBatch.from_arrays(
-        [*(none.cast(f.type) for f in list(_COUNTED)[:3]), pa.array(used, pa.int32()),
+        [pa.nulls(len(used), pa.string()), pa.array(used, pa.int32()),
          pa.array([kept[a:b].tobytes() for a, b in parts], pa.binary()),
-         pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary())], schema=_COUNTED)
+         pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary())], schema=_PACKED)
 
 
 def _frequent(counted: DataFrame, slices: int, least: int) -> np.ndarray:
@@ -153,19 +172,39 @@ def _frequent(counted: DataFrame, slices: int, least: int) -> np.ndarray:
 
     table = np.zeros(1 << BITS - 3, np.uint8)
     # At most as many bytes as the table has, whatever the corpus.
-    for row in (counted.where("slice is not null").select("slice", "codes", "counts").groupBy("slice")
+    for row in (counted.where("lang is null").select("slice", "codes", "counts").groupBy("slice")
                 .applyInArrow(add_up, "slice int, bits binary").toLocalIterator()):
         table[row["slice"] * width:(row["slice"] + 1) * width] = np.frombuffer(row.bits, np.uint8)
     return table
 
 
-def _counted(texts: DataFrame, count: Callable[[Chunk], Iterator[pa.RecordBatch]]) -> DataFrame:
+def _sums(counted: DataFrame, least: int) -> DataFrame:
+    """The phrases whose counts by text add up to ``least`` or more, and the totals of the languages."""
+    def add_up(group: pa.Table) -> pa.Table:
+        lang, counts = group.column("lang")[0].as_py(), Counter()
+        for packed in group.column("codes").to_pylist():
+            for line in zlib.decompress(packed).split(b"\n"):
+                phrase, n = line.split(b"\t")
+                counts[phrase] += int(n)
+        return arrow_table([(lang, p.decode(), n) for p, n in counts.items() if n >= least or not p], _PHRASES)
+
+    return counted.where("lang is not null").groupBy("lang", "slice").applyInArrow(add_up, from_arrow_schema(_PHRASES))
+
+
+def _counted(texts: DataFrame, slices: int, count: Callable[[Chunk, Phrases], np.ndarray | None]) -> DataFrame:
+    """Packed counts of a pass: ``count`` adds phrases to those given and returns the hashes to be counted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases = Phrases()
         for chunk in _chunks(batches):
             if len(chunk.hashes):
-                yield from count(chunk)
+                hashes = count(chunk, phrases)
+                if hashes is not None:
+                    yield _by_hash(hashes, slices)
+                if sum(map(len, phrases.values())) > KEPT:
+                    yield from phrases.packed(slices)
+        yield from phrases.packed(slices)
 
-    return texts.mapInArrow(run, _STATES)
+    return texts.mapInArrow(run, from_arrow_schema(_PACKED))
 
 
 def _proposed(sample: DataFrame, longest: int, least: int, slices: int) -> np.ndarray:
@@ -174,14 +213,14 @@ def _proposed(sample: DataFrame, longest: int, least: int, slices: int) -> np.nd
     for size in range(1, longest + 1):
         known = sample.sparkSession.sparkContext.broadcast(table)
 
-        def count(chunk: Chunk, size: int = size, known=known) -> Iterator[pa.RecordBatch]:
+        def count(chunk: Chunk, _: Phrases) -> np.ndarray:
             hashes, chosen = chunk.grams(size)
             if size > 1:
                 parts = _in(known.value, chunk.grams(size - 1)[0])
                 chosen = chosen & parts[:-1] & parts[1:]
-            yield _by_hash([hashes[chosen]], slices)
+            return hashes[chosen]
 
-        table = table | _frequent(_counted(sample, count), slices, least)
+        table = table | _frequent(_counted(sample, slices, count), slices, least)
     return table
 
 
@@ -217,34 +256,32 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, one_in:
             yield k, hashes, whole, counted, counted & known
             parts = known
 
-    def first_pass(chunk: Chunk) -> Iterator[pa.RecordBatch]:
-        languages, words = np.unique(np.array(chunk.languages)[chunk.text], return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(languages.tolist(), pa.string()), pa.array([""] * len(words)), pa.array(words, pa.int64()),
-             *(pa.nulls(len(words)).cast(f.type) for f in list(_COUNTED)[3:])], schema=_COUNTED)
+    def first_pass(chunk: Chunk, phrases: Phrases) -> np.ndarray:
+        for lang, n in Counter(map(chunk.languages.__getitem__, chunk.text.tolist())).items():
+            phrases[lang][b""] += n
         border = []
         for k, hashes, _, counted, by_text in levels(chunk):
-            yield _by_text(chunk, k, hashes, by_text)
+            phrases.add(chunk, k, hashes, by_text)
             border.append(hashes[counted & ~by_text])
-        yield _by_hash(border, slices)
+        return np.concatenate(border)
 
-    counted = written(_counted(texts, first_pass), "phrases")
-    found = counted.where("phrase is not null").select("lang", "phrase", "n")
+    counted = written(_counted(texts, slices, first_pass), "phrases")
+    found = _sums(counted, least)
     table = _frequent(counted, slices, least)
     if table.any():
         failed = context.broadcast(table)
 
-        def expansion(chunk: Chunk) -> Iterator[pa.RecordBatch]:
+        def expansion(chunk: Chunk, phrases: Phrases) -> None:
             within = None
             for k, hashes, whole, counted, by_text in levels(chunk):
                 held = counted & ~by_text & _in(failed.value, hashes)
                 if within is not None:
                     held |= whole & (within[:-1] | within[1:])
-                yield _by_text(chunk, k, hashes, held & ~by_text)
+                phrases.add(chunk, k, hashes, held & ~by_text)
                 within = held
 
-        found = found.unionByName(_counted(texts, expansion).select("lang", "phrase", "n"))
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+        found = found.unionByName(_sums(_counted(texts, slices, expansion), least))
+    return found
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000,
