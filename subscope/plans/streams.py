@@ -34,7 +34,7 @@ def streaming_event_counts_hourly(spark: SparkSession, base_dir: str, out_dir: s
     out = _out(spark, out_dir, "streaming_event_counts_hourly", base_dir)
     counts = os.path.join(out, "event_counts_hourly")
     st.stream_hourly_counts(spark, table_path(base_dir, "fact_product_events"),
-                            os.path.join(out, "_rows"), counts,
+                            os.path.join(out, "_state"), counts,
                             os.path.join(out, "_checkpoint"),
                             max_files_per_trigger=max_files_per_trigger)
     return st.read_hourly_counts(spark, counts)
@@ -51,7 +51,7 @@ def streaming_pql_alerts(spark: SparkSession, base_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "streaming_pql_alerts", base_dir)
     alerts = os.path.join(out, "pql_alerts")
     st.stream_pql_alerts(spark, table_path(base_dir, "fact_product_events"),
-                         os.path.join(out, "_state"), alerts, os.path.join(out, "_checkpoint"),
+                         os.path.join(out, "_rows"), alerts, os.path.join(out, "_checkpoint"),
                          input_complete=input_complete, max_files_per_trigger=max_files_per_trigger)
     if not st._exists(spark, alerts):
         return spark.createDataFrame([], "account_id string, pql_month timestamp_ntz, qualified_at timestamp_ntz")

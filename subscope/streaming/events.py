@@ -1,34 +1,38 @@
 """Structured Streaming jobs over the product event log.
 
 Files may arrive in any order and rows any time after their event, so nothing
-is dropped for being behind and no state is held in memory.  Every micro-batch
-first writes its rows to a table partitioned by date (or week, or account
-bucket) and batch; a replayed batch overwrites its own part.  Then only the
-partitions it touched are computed again from the stored rows, repeats removed.
-
-* ``stream_clean_events`` keeps the clean, date-partitioned event table and its
-  quarantine current.
-* ``stream_hourly_counts`` keeps hourly counts current.
-* ``stream_pql_alerts`` keeps each account's candidate for the documented PQL
-  rule and alerts once per account, when the caller declares the input complete.
+is dropped for being behind.  Every micro-batch first stores the rows that no
+earlier batch had, and then adds to the results what these rows change.  It writes
+only folders named for the batch, so a replay after a failure replaces its own part and
+nothing else, and stored results are never rewritten.
+
+Equal rows were received at the same instant.  A batch is therefore compared only with
+stored rows received within its own span, and Parquet's statistics skip the others:
+the work of a batch follows its own size, not that of the history.
+
+* ``stream_clean_events`` appends to the clean, date-partitioned event table and
+  its quarantine.
+* ``stream_hourly_counts`` appends the changes in hourly counts.
+* ``stream_pql_alerts`` stores what the documented PQL rule needs and alerts once
+  per account, when the caller declares the input complete.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.functions import month_start_ts
+from subscope.functions import month_start_ts, norm_text
 from subscope.operators.product import EVENT_COLUMNS, PQL_NAMES, pql_qualified
-from subscope.session import checkpoint_dir
 from subscope.sources.loaders import EVENT_COLUMNS as CLEAN_COLUMNS
-from subscope.sources.loaders import REASON, flag_events, write_table
+from subscope.sources.loaders import RAW_EVENT_COLUMNS, REASON, normalize_events, write_table
 from subscope.sources.schemas import EVENT_NAMES, SCHEMAS
 
-# Read per micro-batch unless the caller limits the number of files.
-BATCH_BYTES = "64g"
+# Bytes read per micro-batch unless the caller limits the number of files.
+BATCH_BYTES = 64 << 30
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -52,24 +56,45 @@ def read_event_stream(spark: SparkSession, path: str,
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _store(batch: DataFrame, path: str, part: str, tag: str) -> DataFrame:
-    """Write a batch's distinct rows under its own tag and return them as stored."""
-    (batch.dropDuplicates().withColumn("batch_id", F.lit(tag))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part, "batch_id").parquet(path))
-    return batch.sparkSession.read.parquet(path).where(F.col("batch_id") == tag)
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def _tag(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
+def _add(rows: DataFrame, path: str, tag: str, along: str, keys: list[str]) -> DataFrame:
+    """Store the distinct rows that no other batch has, and return them as stored.
+
+    Rows are compared by ``keys``, with stored ones in the range of the column ``along`` only.
+    """
+    spark, new = rows.sparkSession, rows.dropDuplicates(keys)
+    if _exists(spark, path):
+        low, high = rows.agg(F.min(along), F.max(along)).first()
+        stored = (spark.read.parquet(path).where((F.col("batch_id") != tag) & F.col(along).between(low, high))
+                  .select(*(F.col(k).alias(f"stored_{k}") for k in keys)))
+        same = [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in keys]
+        new = new.join(stored, same, "left_anti")
+    own = f"{path}/batch_id={tag}"
+    write_table(new, own)
+    return spark.read.schema(new.schema).parquet(own)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _each_batch(events: DataFrame, step: Callable[[DataFrame, str], None], checkpoint: str) -> None:
+    """Run ``step`` on every micro-batch of the available input, then stop."""
+    _run(events.writeStream.foreachBatch(lambda batch, batch_id: step(batch, _tag(batch_id)))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 # ---------------------------------------------------------------- clean load
 
 def stream_clean_events(spark: SparkSession, source: str, clean_path: str,
@@ -77,154 +102,88 @@ def stream_clean_events(spark: SparkSession, source: str, clean_path: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Process everything available into the clean and quarantine tables, then stop.
 
-    A batch rewrites the dates it has rows for, from all stored rows of those
-    dates, so the tables don't depend on how the log was split or ordered.
+    Both are partitioned by ``event_date`` and batch.  A batch appends only its new rows, so
+    the tables' rows don't depend on how the log was split or ordered.
     """
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("event_date", F.to_date("event_timestamp"))
-        stored = _store(dated, rows_path, "event_date", _tag(batch_id))
-        # One row per date the batch holds: bounded by the calendar, not the data.
-        touched = [r["event_date"] for r in stored.select("event_date").distinct().collect()]
-        if not touched:
-            return
-        flagged = flag_events(spark.read.parquet(rows_path).where(F.col("event_date").isin(touched)))
-        for rows, path in ((flagged.where(F.col(REASON) == "").select(*CLEAN_COLUMNS), clean_path),
+    def step(batch: DataFrame, tag: str) -> None:
+        new = _add(batch.select(*RAW_EVENT_COLUMNS), rows_path, tag, "ingested_at", RAW_EVENT_COLUMNS)
+        flagged = normalize_events(new).withColumn("batch_id", F.lit(tag))
+        for rows, path in ((flagged.where(F.col(REASON) == "").select(*CLEAN_COLUMNS, "batch_id"), clean_path),
                            (flagged.where(F.col(REASON) != ""), quarantine_path)):
-            write_table(rows.hint("rebalance", "event_date"), path, partition_by=["event_date"], dynamic=True)
+            write_table(rows.hint("rebalance", "event_date"), path, partition_by=["event_date", "batch_id"], dynamic=True)
 
-    _run(read_event_stream(spark, source, max_files_per_trigger)
-         .writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    _each_batch(read_event_stream(spark, source, max_files_per_trigger), step, checkpoint)
 
 
 # ---------------------------------------------------------------- hourly counts
 
-def _hourly_rows(events: DataFrame) -> DataFrame:
-    """Stored rows without repeats, with the hour and the normalized name."""
-    name = F.lower(F.trim("event_name"))
-    return events.select(*EVENT_COLUMNS, "event_week").dropDuplicates().select(
-        F.date_trunc("hour", "event_timestamp").cast("timestamp_ntz").alias("event_hour"),
-        F.when(name.isin(EVENT_NAMES), name).otherwise("other").alias("event_name"),
-        "user_id", "event_week")
-
-
-def hourly_counts(rows: DataFrame) -> DataFrame:
-    """Hourly events and distinct users per name from deduplicated rows."""
-    return (rows.groupBy("event_week", "event_hour", "event_name")
-            .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users")))
+HOURLY = ["event_hour", "event_name"]
 
 
-def stream_hourly_counts(spark: SparkSession, source: str, rows_path: str, counts_path: str,
+def stream_hourly_counts(spark: SparkSession, source: str, state_path: str, counts_path: str,
                          checkpoint: str, max_delay_days: int = 7,
                          max_files_per_trigger: int | None = None) -> None:
     """Keep hourly counts per event name current, leaving out rows ingested more than
     ``max_delay_days`` after their event; stops when the available input is processed.
 
-    An hour never crosses a week (weeks start on Monday at midnight), so each
-    week's counts depend only on that week's rows: a batch recounts just the
-    weeks it touched (at most two when rows are at most a week late), reading
-    only those partitions.  Weeks keep both the per-batch recount and the
-    number of partitions a catch-up batch commits small.
+    A batch adds its new events and the users that the hour hadn't seen yet
+    (:func:`read_hourly_counts` adds them up).  For that, the distinct users of each
+    hour are stored beside the rows.
     """
 
-    def step(batch: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, tag: str) -> None:
         on_time = batch.where(F.col("ingested_at")
                               <= F.col("event_timestamp") + F.expr(f"INTERVAL {max_delay_days} DAYS"))
-        weekly = on_time.withColumn("event_week", F.to_date(F.date_trunc("week", "event_timestamp")))
-        stored = _store(weekly, rows_path, "event_week", _tag(batch_id))
-        # One row per week the batch holds: bounded by the calendar, not the data.
-        touched = [r["event_week"] for r in stored.select("event_week").distinct().collect()]
-        if not touched:
-            return
-        rows = spark.read.parquet(rows_path).where(F.col("event_week").isin(touched))
-        write_table(hourly_counts(_hourly_rows(rows)), counts_path, partition_by=["event_week"], dynamic=True)
+        new = _add(on_time.select(*RAW_EVENT_COLUMNS), f"{state_path}/rows", tag, "ingested_at", RAW_EVENT_COLUMNS)
+        name = norm_text("event_name")
+        hourly = new.select(F.date_trunc("hour", "event_timestamp").cast("timestamp_ntz").alias("event_hour"),
+                            F.when(name.isin(EVENT_NAMES), name).otherwise("other").alias("event_name"), "user_id")
+        users = _add(hourly.where("user_id is not null"), f"{state_path}/users", tag, "event_hour", [*HOURLY, "user_id"])
+        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+        added = (hourly.select(*HOURLY, one.alias("events"), none.alias("users"))
+                 .unionByName(users.select(*HOURLY, none.alias("events"), one.alias("users"))))
+        write_table(_sums(added), f"{counts_path}/batch_id={tag}")
 
-    _run(read_event_stream(spark, source, max_files_per_trigger)
-         .writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    _each_batch(read_event_stream(spark, source, max_files_per_trigger), step, checkpoint)
+
+
+def _sums(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*HOURLY).agg(F.sum("events").alias("events"), F.sum("users").alias("users"))
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return spark.read.parquet(counts_path).select("event_hour", "event_name", "events", "users")
+    """Events and distinct users per hour and name, over all batches."""
+    return _sums(spark.read.parquet(counts_path))
 
 
 # ---------------------------------------------------------------- PQL alerts
 
-def stream_pql_alerts(spark: SparkSession, source: str, state_path: str, alerts_path: str,
-                      checkpoint: str, window_days: int = 28, buckets: int = 64,
-                      input_complete: bool = True, max_files_per_trigger: int | None = None) -> None:
+def stream_pql_alerts(spark: SparkSession, source: str, rows_path: str, alerts_path: str,
+                      checkpoint: str, *, input_complete: bool, window_days: int = 28,
+                      max_files_per_trigger: int | None = None) -> None:
     """Emit one alert per account when the documented PQL rule is first met.
 
-    State lives in tables under ``state_path``: the relevant rows
-    (partitioned by account bucket and batch) and the latest candidate per
-    account (partitioned by bucket).  A batch recomputes candidates only for the
-    accounts it brought new rows for.
-
-    A row still to come can move an account's instant, so alerts go out only when
-    the caller says that the input is complete (``input_complete``), at the end
-    of the run.  An account that has an alert never gets another one, and its alert
-    doesn't change if rows arrive after all.
+    A batch only stores its signups and qualifying events.  A row still to come can
+    move an account's instant, so alerts go out only when the caller says that the
+    input is complete, at the end of the run.  An account that has an alert never gets
+    another one, and its alert doesn't change if rows arrive after all.
     """
-    rows_path = os.path.join(state_path, "rows")
-    cand_path = os.path.join(state_path, "candidates")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, tag: str) -> None:
         name = F.col("event_name")
-        relevant = batch.where(F.col("account_id").isNotNull()
-                               & ((F.lower(name) == "signup") | name.isin(PQL_NAMES)))
-        staged = _store(relevant.select(*EVENT_COLUMNS, F.pmod(F.xxhash64("account_id"), F.lit(buckets)).alias("bucket")),
-                        rows_path, "bucket", _tag(batch_id))
-        accounts = staged.select("account_id").distinct()
-        touched = staged.select("bucket").distinct()
-        if _exists(spark, rows_path):
-            rows = spark.read.parquet(rows_path).join(F.broadcast(touched), "bucket", "left_semi")
-            stored = _exists(spark, cand_path)
-            if stored:
-                # Only accounts with new relevant rows can change their candidate.
-                rows = rows.join(accounts, "account_id", "left_semi")
-            cands = (pql_qualified(rows.select(*EVENT_COLUMNS), window_days)
-                     .withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(buckets))))
-            if stored:
-                # The other accounts of the touched buckets keep their candidates; they
-                # are checkpointed because their partitions are rewritten below.
-                checkpoint_dir(spark)
-                kept = (spark.read.parquet(cand_path)
-                        .join(F.broadcast(touched), "bucket", "left_semi")
-                        .where(F.col("account_id").isNotNull())
-                        .join(accounts, "account_id", "left_anti")
-                        .select("account_id", "qualified_at",
-                                F.col("bucket").cast("long").alias("bucket"))
-                        .checkpoint(eager=True))
-                cands = cands.unionByName(kept)
-            # Buckets touched now but without any candidate still overwrite their partition.
-            (cands.unionByName(touched.select(F.lit(None).cast("string").alias("account_id"),
-                                              F.lit(None).cast("timestamp_ntz").alias("qualified_at"),
-                                              "bucket"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(cand_path))
-
-    _run(read_event_stream(spark, source, max_files_per_trigger)
-         .writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    if input_complete and _exists(spark, cand_path):
-        new = _candidates(spark, cand_path)
+        relevant = batch.where(F.col("account_id").isNotNull() & ((F.lower(name) == "signup") | name.isin(PQL_NAMES)))
+        _add(relevant.select(*EVENT_COLUMNS), rows_path, tag, "ingested_at", EVENT_COLUMNS)
+
+    _each_batch(read_event_stream(spark, source, max_files_per_trigger), step, checkpoint)
+    if input_complete and _exists(spark, rows_path):
+        new = spark.read.parquet(rows_path)
         if _exists(spark, alerts_path):
             new = new.join(spark.read.parquet(alerts_path).select("account_id"), "account_id", "left_anti")
-        (new.select("account_id", month_start_ts("qualified_at").alias("pql_month"), "qualified_at")
+        (pql_qualified(new.select(*EVENT_COLUMNS), window_days)
+         .select("account_id", month_start_ts("qualified_at").alias("pql_month"), "qualified_at")
          .write.mode("append").parquet(alerts_path))
 
 
-def _candidates(spark: SparkSession, cand_path: str) -> DataFrame:
-    return (spark.read.parquet(cand_path).where(F.col("account_id").isNotNull())
-            .select("account_id", "qualified_at"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     return spark.read.parquet(alerts_path).select("account_id", "pql_month", "qualified_at")

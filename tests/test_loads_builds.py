@@ -114,3 +114,25 @@ def test_stream_matches_batch_across_batches_and_restarts(spark, job, query):
     assert_same(result, duck(base, query))
     # A run with nothing new leaves the result unchanged.
     assert_same(job(spark, src, out, max_files_per_trigger=1), duck(base, query))
+
+
+def _files(folder: str) -> set[str]:
+    return {os.path.join(path, f) for path, _, names in os.walk(folder) for f in names if f.startswith("part-")}
+
+
+@pytest.mark.parametrize("job,query", [
+    (streams.events_stream_load, streams_sql.EVENTS_STREAM_LOAD),
+    (streams.streaming_event_counts_hourly, streams_sql.STREAMING_EVENT_COUNTS_HOURLY),
+])
+def test_a_batch_leaves_stored_files_alone_and_default_settings_run(spark, job, query):
+    base = small_dirs()[0]
+    files = _split_by_ingestion(base, 5)
+    last = os.path.join(tempfile.mkdtemp(prefix="subscope-stream-hold-"), "last.parquet")
+    os.rename(files[-1], last)
+    src, out = tempfile.mkdtemp(prefix="subscope-stream-base-"), tempfile.mkdtemp(prefix="subscope-out-")
+    os.symlink(os.path.dirname(files[0]), os.path.join(src, "fact_product_events.parquet"))
+    job(spark, src, out)
+    before = {f: os.path.getmtime(f) for f in _files(out)}
+    os.rename(last, files[-1])
+    assert_same(job(spark, src, out), duck(base, query))
+    assert before.items() <= {f: os.path.getmtime(f) for f in _files(out)}.items()
