@@ -19,10 +19,10 @@ from collections.abc import Callable
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
-from subscope.plans import builds, business, checks, churn, prepare, product, revenue, streams
+from subscope.plans import builds, business, checks, churn, incremental, prepare, product, reports, revenue, streams
 from subscope.session import DEFAULT_CONF
 
-MODULES = [revenue, product, business, checks, prepare, churn, builds, streams]
+MODULES = [revenue, product, business, checks, prepare, churn, builds, incremental, reports, streams]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
