@@ -28,29 +28,47 @@ _BLOCKS = set("""address article aside blockquote body caption dd details dialog
     figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split())
 # Their contents are no markup, or nothing that is shown as text.
-_OPAQUE = set("head script style title textarea noscript template iframe svg math object select".split())
+_OPAQUE = set("script style title textarea noscript template iframe svg math object select".split())
 _BESIDES = set("nav footer aside form button dialog menu".split())
 _BESIDES_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|masthead|menu|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget|complementary|contentinfo|search|form)(?:$|[\s_-])", re.IGNORECASE)
+# A page's layout ("has-sidebar", "no-comments") says nothing about the element itself.
+_LAYOUT = re.compile(r"(?<!\S)(?:has|have|no|not|with|without)[-_]\S*", re.IGNORECASE)
 # An element that begins ends an open one of these kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}}
 # Blocks count as content from this share of the page's best score.
 THRESHOLD = 0.25
+# An element with so much of a page's text is its frame, whatever it is called.
+FRAME = 0.8
 
 
 class _Node:
-    __slots__ = ("tag", "path", "above", "besides")
+    __slots__ = ("tag", "path", "above", "besides", "suspect", "length")
 
     def __init__(self, tag: str, names: str, above: _Node | None):
-        self.tag, self.above = tag, above
+        self.tag, self.above, self.length = tag, above, 0
         self.path = f"{above.path if above else ''}/{tag}.{names}"
-        whole = above is None or above.tag in ("html",) or tag in ("body", "article", "main")
-        self.besides = bool(above and above.besides) or tag in _BESIDES or (
-            not whole and bool(_BESIDES_NAMES.search(names))) or (
+        self.besides = tag in _BESIDES or (
             tag == "header" and not any(x.tag in ("article", "main") for x in _up(above)))
+        # Names are only a hint until the whole page is known.
+        self.suspect = above is not None and tag not in ("body", "article", "main") and bool(
+            _BESIDES_NAMES.search(_LAYOUT.sub("", names)))
+        if tag == "main":
+            for x in _up(above):
+                x.suspect = False
+
+
+def _content(blocks: list[tuple[_Node, str]]) -> list[tuple[_Node, str]]:
+    """The blocks that stand in no menu, advert and the like, by tags and names."""
+    kept = [(node, text) for node, text in blocks if not any(x.besides for x in _up(node))]
+    for node, text in kept:
+        for x in _up(node):
+            x.length += len(text)
+    most = FRAME * sum(len(text) for _, text in kept)
+    return [(node, text) for node, text in kept if not any(x.suspect and x.length < most for x in _up(node))]
 
 
 def _up(node: _Node | None):
@@ -93,7 +111,7 @@ def page_blocks(html: str) -> list[tuple[_Node, str]]:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if tag in _VOID or tag == "html":
+        if tag in _VOID or tag in ("html", "head"):
             continue
         ended = _ENDS.get(tag, set()) | ({"p"} if tag in _BLOCKS else set())
         for open_ in _up(node):
@@ -110,7 +128,7 @@ def page_blocks(html: str) -> list[tuple[_Node, str]]:
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks, each on a line; empty if there is none."""
-    blocks = [(node, text) for node, text in page_blocks(html or "") if not node.besides]
+    blocks = _content(page_blocks(html or ""))
     if not blocks:
         return ""
     length: dict[str, int] = defaultdict(int)

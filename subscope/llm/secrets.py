@@ -106,17 +106,22 @@ def mask_secrets(docs: DataFrame, **options) -> DataFrame:
     without ``doc_id`` are masked too, as rows that repeat one are.
     """
     held = may_hold_secrets(F.col("text"))
-    touched = written(docs.where(held).withColumn("_row", F.monotonically_increasing_id()), "may-hold-secrets")
-    found = find_secrets(touched.withColumn("doc_id", F.col("_row")), **options).where("size(secrets) > 0")
+    # The row travels as a whole, so its columns may have any names.
+    touched = written(docs.where(held).select(F.monotonically_increasing_id().alias("id"), F.struct(*docs.columns).alias("doc")),
+                      "may-hold-secrets")
+    owner = options.get("owner", "source")
+    found = find_secrets(touched.select(F.col("id").alias("doc_id"), F.col("doc.text").alias("text"),
+                                        F.col("doc").getField(owner).alias(owner)), **options)
     masked = F.expr("""
         aggregate(secrets, named_struct('at', 0, 'text', ''),
           (a, s) -> if(s.start < a.at, named_struct('at', greatest(a.at, s.end), 'text', a.text),
-            named_struct('at', s.end, 'text', concat(a.text, substring(text, a.at + 1, s.start - a.at),
+            named_struct('at', s.end, 'text', concat(a.text, substring(doc.text, a.at + 1, s.start - a.at),
                                                      if(s.shared, '<example-secret>', '<secret>')))),
-          a -> concat(a.text, substring(text, a.at + 1)))""")
-    changed = touched.join(found.withColumnRenamed("doc_id", "_row"), "_row", "left").withColumn(
-        "text", F.when(F.col("secrets").isNotNull(), masked).otherwise(F.col("text")))
+          a -> concat(a.text, substring(doc.text, a.at + 1)))""")
+    changed = touched.join(found.where("size(secrets) > 0").toDF("id", "secrets"), "id", "left").select(
+        "doc", F.when(F.col("secrets").isNotNull(), masked).alias("masked"))
+    new = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(
-            F.col("secrets").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return docs.where(~held).unionByName(changed.select(docs.columns))
+        new["n_chars"] = F.length("masked").cast(docs.schema["n_chars"].dataType)
+    return docs.where(~held).unionByName(changed.select(*(
+        F.coalesce(new.get(name, F.lit(None)), F.col("doc").getField(name)).alias(name) for name in docs.columns)))
