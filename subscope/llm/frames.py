@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -60,6 +62,29 @@ def arrow_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
+@dataclass
+class Marks:
+    """Which whole numbers were marked, by their last bits: of fixed size, and now and then too generous."""
+
+    bits: bytearray
+
+    def __contains__(self, number: int) -> bool:
+        place = number % (8 * len(self.bits))
+        return bool(self.bits[place >> 3] >> (place & 7) & 1)
+
+
+def marks(numbers: DataFrame, column: str, size: int = 1 << 26) -> Marks:
+    """Mark all numbers of a column, to pick rows before a shuffle.  Takes ``size`` bits."""
+    found = Marks(bytearray(size >> 3))
+    width = 1 << 15  # bits per row of Spark's bitmaps
+    place = F.pmod(column, F.lit(size))
+    # One row of 4 KB for each 2 ** 15 numbers, at most size / 8 bytes together.
+    for row in (numbers.where(F.col(column).isNotNull()).groupBy((place / width).cast("int").alias("part"))
+                .agg(F.bitmap_construct_agg(place % width).alias("bits")).toLocalIterator()):
+        found.bits[row.part * width >> 3:(row.part + 1) * width >> 3] = row.bits
+    return found
+
+
 def written(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared checkpoint folder and read it back.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscope.llm.components import connected_components
-from subscope.llm.frames import map_rows, written
+from subscope.llm.frames import map_rows, marks, written
 from subscope.llm.minhash import band_keys
 from subscope.llm.words import shingle_set
 
@@ -32,7 +32,7 @@ BLOCK_DOCUMENTS = 2048
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                    bands: int = 24, rows: int = 4) -> DataFrame:
+                    bands: int = 32, rows: int = 5) -> DataFrame:
     """The near-duplicate component of every document.
 
     ``docs`` needs ``doc_id`` (a whole number) and ``text``; other columns are
@@ -44,7 +44,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     reachable ``doc_id``) and ``kept`` (whether the document is that one).
     Null, empty and blank texts have no shingles and stay alone.  Rows that
-    repeat a ``doc_id`` get a row each, in the component of their own text.  A
+    repeat a ``doc_id`` get a row each; if their texts differ, the links of one of
+    them count for the id.  A
     row without ``doc_id`` is kept, without a component, and is linked with nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -72,15 +73,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     hubs = written(banded.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
                    .where("hub < last").select("key", "hub"), "hubs")
     shared = written(banded.join(hubs, "key"), "buckets")
-    stars = written(shared.where("id <> hub").select("id", "hub").distinct(), "stars")
-    wanted = stars.select("id").union(stars.select("hub")).distinct()
+    # Sets of too different sizes can't be that similar, so theirs need not travel.
+    sizes = members.where("keys is not null").select(F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_size"))
+    stars = written(
+        shared.where("id <> hub").select("id", "hub", "n_shingles").distinct().join(sizes, "hub")
+        .where(f"100 * least(n_shingles, hub_size) >= {percent} * greatest(n_shingles, hub_size)")
+        .select("id", "hub").distinct(), "stars")
+    wanted = written(shared.select("id").distinct(), "wanted")
+    marked = docs.sparkSession.sparkContext.broadcast(marks(wanted, "id"))
 
     def full_set():
-        return lambda doc_id, text: [(doc_id, shingle_set(text, shingle_words).tobytes())]
+        held = marked.value
+        return lambda doc_id, text: ([(doc_id, shingle_set(text, shingle_words).tobytes())]
+                                     if doc_id is not None and doc_id in held else [])
 
     sets = written(
-        map_rows(docs.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"),
-                 full_set, "id long, shingles binary").join(
+        map_rows(docs, full_set, "id long, shingles binary").join(wanted, "id", "left_semi").join(
             members.where("keys is not null").select(F.col("doc_id").alias("id"), "n_shingles"), "id")
         .where(F.octet_length("shingles") == 8 * F.col("n_shingles")).drop("n_shingles")
         .dropDuplicates(["id"]), "sets")
