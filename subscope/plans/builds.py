@@ -160,13 +160,14 @@ def revenue_slices_build(spark: SparkSession, base_dir: str, out_dir: str | None
     """ARR bridge, NRR and GRR by every standard slice, in one table.
 
     Raises ``ValueError`` if the slices of a kind don't add up to the company's
-    bridge, but for the rounding of each slice to cents.
+    bridge, but for the rounding of each slice to cents.  The table is replaced only
+    after this check, so a failure leaves the last good one in place.
     """
     t = Tables(spark, base_dir)
     out = _out(spark, out_dir, "revenue_slices", base_dir)
     moves = _write_read(spark, mv.mrr_movements_exact(sn.mrr_month_end_account(t.fact_subscriptions, through),
                                                       through), f"{out}/mrr_movements")
-    slices = _write_read(spark, rv.revenue_slices(moves, t.dim_account), f"{out}/revenue_slices")
+    slices = _write_read(spark, rv.revenue_slices(moves, t.dim_account), f"{out}/revenue_slices_unchecked")
     amounts = rv.BRIDGE_COLUMNS[:6]
     company = rv.arr_bridge(moves).select("month_end_date", *(F.col(c).alias(f"company_{c}") for c in amounts))
     sums = slices.groupBy("month_end_date", "slice_type").agg(
@@ -175,7 +176,7 @@ def revenue_slices_build(spark: SparkSession, base_dir: str, out_dir: str | None
     wrong = sums.join(company, "month_end_date").where(gap > 0.005 * (F.col("n") + 2)).count()
     if wrong:
         raise ValueError(f"slices differ from the company's ARR bridge in {wrong} months and kinds of slice")
-    return slices
+    return _write_read(spark, slices, f"{out}/revenue_slices")
 
 
 def certified_revenue_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None,

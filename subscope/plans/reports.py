@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscope.operators import activity, drift, terms
+from subscope.operators import activity, drift, repair, terms
 from subscope.operators.snapshot import mrr_month_end_account
 from subscope.plans.builds import _out, _write_read
 from subscope.plans.revenue import THROUGH
@@ -51,3 +51,11 @@ def column_drift_monthly(spark: SparkSession, base_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "column_drift", base_dir)
     watched = [(table, getattr(t, table), column, date) for table, column, date in WATCHED]
     return drift.column_drift(_write_read(spark, drift.column_summaries(watched), f"{out}/column_summaries"))
+
+
+def suggest_account_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each account id that the accounts table lacks, the known id it was most likely meant to be."""
+    t = Tables(spark, base_dir)
+    return repair.suggest_repairs(t.dim_account, [
+        t.dim_user, t.fact_subscriptions, t.fact_usage_daily, t.fact_product_events, t.fact_invoices,
+        t.fact_opportunities, t.fact_tickets])

@@ -69,3 +69,16 @@ p AS (SELECT *, CAST(date_trunc(period_type, t) AS DATE) AS period_start FROM e)
 SELECT period_type, period_start, segment, region, CAST(count(DISTINCT user_id) AS DOUBLE) AS approx_users
 FROM p GROUP BY GROUPING SETS ((period_type, period_start, segment, region), (period_type, period_start, segment),
                                (period_type, period_start, region), (period_type, period_start))"""
+
+SUGGEST_ACCOUNT_REPAIRS = """WITH every AS (
+  SELECT account_id FROM dim_user UNION ALL SELECT account_id FROM fact_subscriptions
+  UNION ALL SELECT account_id FROM fact_usage_daily UNION ALL SELECT account_id FROM fact_product_events
+  UNION ALL SELECT account_id FROM fact_invoices UNION ALL SELECT account_id FROM fact_opportunities
+  UNION ALL SELECT account_id FROM fact_tickets),
+known AS (SELECT DISTINCT account_id AS id FROM dim_account),
+u AS (SELECT account_id, count(*) AS n FROM every WHERE account_id NOT IN (SELECT id FROM known) GROUP BY 1),
+d AS (SELECT account_id, id, levenshtein(account_id, id) AS edits FROM u, known),
+b AS (SELECT account_id, min(edits) AS edits FROM d WHERE edits <= 2 GROUP BY 1)
+SELECT u.account_id AS unknown_account_id, u.n AS rows_affected, CAST(b.edits AS INT) AS edits,
+       CASE WHEN count(d.id) = 1 THEN min(d.id) END AS suggested_account_id
+FROM u LEFT JOIN b USING (account_id) LEFT JOIN d ON d.account_id = u.account_id AND d.edits = b.edits GROUP BY ALL"""

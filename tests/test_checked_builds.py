@@ -39,3 +39,14 @@ def test_failed_check_keeps_the_published_tables(spark, tmp_path, monkeypatch):
     for table in ("mrr_movements", "nrr_monthly", "arr_bridge"):
         old, new = (spark.read.parquet(f"{run}/{table}") for run in (first, again))
         assert old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
+
+
+def test_slices_that_do_not_add_up_leave_the_last_table(spark, tmp_path, monkeypatch):
+    base = small_dirs()[0]
+    rows = builds.revenue_slices_build(spark, base, str(tmp_path)).count()
+    slices = builds.rv.revenue_slices
+    # Made up for the test: the slices lose a region.
+    monkeypatch.setattr(builds.rv, "revenue_slices", lambda *a: slices(*a).where("slice_value <> 'us'"))
+    with pytest.raises(ValueError, match="slices differ"):
+        builds.revenue_slices_build(spark, base, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/revenue_slices/revenue_slices").count() == rows

@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from subscope.operators import activity, drift, terms
+from subscope.operators import activity, drift, repair, terms
 from subscope.plans import reports, reports_sql
 from tests.compare import assert_same, duck
 from tests.conftest import small_dirs
@@ -16,6 +16,7 @@ EXACT = {
     "double_counted_mrr": (reports.double_counted_mrr, reports_sql.DOUBLE_COUNTED_MRR),
     "account_survival_by_segment": (reports.account_survival_by_segment, reports_sql.ACCOUNT_SURVIVAL_BY_SEGMENT),
     "revenue_audit_sample": (reports.revenue_audit_sample, reports_sql.REVENUE_AUDIT_SAMPLE),
+    "suggest_account_repairs": (reports.suggest_account_repairs, reports_sql.SUGGEST_ACCOUNT_REPAIRS),
     "session_funnel_monthly": (reports.session_funnel_monthly, reports_sql.SESSION_FUNNEL_MONTHLY),
 }
 
@@ -91,3 +92,11 @@ def test_drift_equals_exact_shares(spark, tmp_path):
         share = lambda rows, x: sum(v <= x for v in rows) / len(rows)
         exact = max(abs(share(a, x) - share(b, x)) for x in {*a, *b})
         assert abs(found[now]["shift"] - exact) <= 0.02 and found[now].row_count == len(b)
+
+
+def test_repairs_of_odd_ids(spark):
+    known = spark.createDataFrame([(k,) for k in ("A100", "A101", "B2", "", "B2", None)], "account_id string")
+    rows = spark.createDataFrame([(k,) for k in ("A10", "A1005", "a100", "x" * 500, "ZZZZZ", "B2", None, "A1005", "é")], "account_id string")
+    found = {tuple(r) for r in repair.suggest_repairs(known, [rows, rows]).collect()}
+    assert found == {("A10", 2, 1, None), ("A1005", 4, 1, "A100"), ("a100", 2, 1, "A100"), ("x" * 500, 2, None, None),
+                     ("ZZZZZ", 2, None, None), ("é", 2, 1, "")}
