@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the product jobs, used to test them.
 
 Windows are written as correlated EXISTS subqueries and plain joins over raw
-events, independent of the pre-aggregated and salted plans of the jobs.
+events, independent of the pre-aggregated plans of the jobs.
 """
 
 from subscope.plans.revenue_sql import _round_ratio
