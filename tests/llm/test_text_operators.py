@@ -147,6 +147,54 @@ def test_copies_are_found_though_an_earlier_text_begins_alike(spark):
         assert [(r.start_word, r.end_word) for r in found if r.doc_id == 3 * k + 2 and r.removed] == [(20, 72)]
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    draw = random.Random(5)
+    pool, texts = [words(draw.randrange(50, 90), 1000 + k, 400) for k in range(8)], []
+    for k in range(40):
+        lines = [words(draw.randrange(5, 120), 2000 + 10 * k + n, 400) for n in range(4)]
+        for passage in draw.sample(pool, draw.randrange(1, 4)):
+            copy = list(passage)
+            for _ in range(draw.randrange(3)):
+                copy[draw.randrange(len(copy))] = "edited"
+            lines.insert(draw.randrange(5), copy)
+        texts.append(lines)
+    expected, sets = set(), [[shingles(" ".join(line), 5) if len(line) >= 50 else set() for line in lines] for lines in texts]
+    for j, lines in enumerate(texts):
+        for n, own in enumerate(sets[j]):
+            if own and any(other and 100 * len(own & other) >= 80 * len(own | other) for i in range(j) for other in sets[i]):
+                start = sum(map(len, lines[:n]))
+                expected.add((j, start, start + len(lines[n])))
+    docs = make_docs(spark, ["\n".join(map(" ".join, lines)) for lines in texts])
+    removed = [r for r in repeated_passages(docs).collect() if r.removed]
+    assert len(expected) > 15
+    # An edit in the first or last words may be left out of the stretch.
+    found = {x for x in expected if any(r.doc_id == x[0] and r.start_word < x[1] + 10 and r.end_word > x[2] - 10 for r in removed)}
+    assert len(found) >= 0.95 * len(expected)
+    for r in removed:
+        every = [w for line in texts[r.doc_id] for w in line][r.start_word:r.end_word]
+        earlier = set().union(*(s for lines in sets[:r.doc_id] for s in lines), *(shingles(" ".join(p), 5) for p in pool))
+        assert 2 * len(shingles(" ".join(every), 5) & earlier) > len(every) - 4
+
+
+def test_edited_copies_are_found_behind_a_shared_opening(spark):
+    texts = []
+    for k in range(8):
+        opening, passage = words(25, 3000 + k), words(60, 3100 + k)
+        copy = passage[:30] + ["edited"] + passage[31:]
+        texts += [" ".join(opening + words(60, 3200 + k)), " ".join(opening + passage), " ".join(opening + copy + words(9, 3300 + k))]
+    found = {(r.doc_id, r.start_word, r.end_word) for r in repeated_passages(make_docs(spark, texts)).collect() if r.removed}
+    assert found == {(3 * k + 2, 0, 85) for k in range(8)}
+
+
+def test_whole_copies_and_repeated_ids_of_passages(spark):
+    text, other = " ".join(words(700, 1)), " ".join(words(40, 2))
+    rows = [(5, text), (7, text), (7, text), (9, "x " + text), (9, other), (11, text), (None, text), (12, other), (13, "a " * 25), (14, "a " * 25)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start_word, r.end_word) for r in found if r.removed} >= {(7, 0, 700), (9, 1, 701), (11, 0, 700), (12, 0, 40)}
+    # The two texts of 9 count as one document, whose first 40 words were seen before.
+    assert {r.doc_id for r in found if not r.removed} == {5}
+
+
 def test_quality_measures_and_verdicts(spark):
     text = "a b c\na b c\nd #\n\n\na b c"
     assert [text_measures(text)[k] for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")] == [11, 11, 1, 2, 9]
