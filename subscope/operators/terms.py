@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscope.functions import MONEY, date_lit, keyed_int, money0, month_start, to_double
+from subscope.functions import MONEY, date_lit, keyed_int, money0, month_sequence, month_start, to_double
 from subscope.operators.revenue import with_slices
-from subscope.operators.snapshot import distinct_rows
+from subscope.operators.snapshot import distinct_rows, month_spine
 
 
 def double_counted_mrr(subs: DataFrame) -> DataFrame:
@@ -89,3 +89,34 @@ def revenue_audit_sample(snapshot: DataFrame, as_of: dt.date | str, size: int =
     left_out = F.max(F.when(F.col("place") > size, F.col("priority"))).over(Window.partitionBy())
     return (ranked.withColumn("threshold", F.coalesce(left_out, F.lit(0.0))).where(F.col("place") <= size)
             .select("account_id", "mrr", F.greatest("mrr", "threshold").alias("represented_mrr")))
+
+
+def earned_revenue_bridge(subs: DataFrame, invoices: DataFrame, through: dt.date | str) -> DataFrame:
+    """From month-end MRR to the revenue earned in each month.
+
+    A term earns its MRR evenly over the days of a month on which it is active.  Terms
+    active at the month end lack the days before their start; those that ended in the
+    month earned something but are in no month-end MRR.  Credits are taken off.  Terms
+    become one row per month, and amounts are summed exactly before the division by days.
+    """
+    open_until = F.coalesce(F.least(month_start("cancel_date"), month_start(date_lit(through))), month_start(date_lit(through)))
+    terms = distinct_rows(subs).where("cancel_date is null or cancel_date > start_date").select(
+        "start_date", "cancel_date", money0("estimated_monthly_mrr_usd").alias("mrr"),
+        F.explode(month_sequence(month_start("start_date"), open_until)).alias("month_start_date"))
+    after = F.add_months("month_start_date", 1)
+    active = F.coalesce(F.col("cancel_date") >= after, F.lit(True))
+    missed = F.greatest(F.datediff("start_date", "month_start_date"), F.lit(0))
+    earned = F.datediff("cancel_date", F.greatest("start_date", "month_start_date"))
+    monthly = terms.groupBy("month_start_date").agg(
+        F.sum(F.when(active, F.col("mrr"))).alias("mrr"),
+        F.sum(F.when(active, F.col("mrr") * missed)).alias("missed"),
+        F.sum(F.when(~active, F.col("mrr") * earned)).alias("left"))
+    credits = (distinct_rows(invoices).groupBy(month_start("invoice_month").alias("month_start_date"))
+               .agg(F.sum(money0("credit_amount_usd")).alias("credits")))
+    days = F.dayofmonth("month_end_date")
+    bridge = (month_spine(subs, through).join(monthly, "month_start_date", "left").join(credits, "month_start_date", "left")
+              .na.fill(0, ["mrr", "missed", "left", "credits"])
+              .select("month_start_date", to_double("mrr").alias("mrr"),
+                      (to_double("missed") / days).alias("not_yet_earned_usd"),
+                      (to_double("left") / days).alias("earned_by_leavers_usd"), to_double("credits").alias("credits_usd")))
+    return bridge.withColumn("recognized_usd", F.expr("mrr - not_yet_earned_usd + earned_by_leavers_usd - credits_usd"))

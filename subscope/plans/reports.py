@@ -21,6 +21,12 @@ def double_counted_mrr(spark: SparkSession, base_dir: str) -> DataFrame:
     return terms.double_counted_mrr(Tables(spark, base_dir).fact_subscriptions)
 
 
+def earned_revenue_bridge(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
+    """Month-end MRR reconciled to the revenue earned in the month."""
+    t = Tables(spark, base_dir)
+    return terms.earned_revenue_bridge(t.fact_subscriptions, t.fact_invoices, through)
+
+
 def account_survival_by_segment(spark: SparkSession, base_dir: str, through: str = THROUGH) -> DataFrame:
     """How long paying accounts last, per segment."""
     t = Tables(spark, base_dir)

@@ -17,6 +17,26 @@ FROM r JOIN s ON s.account_id = r.account_id AND s.plan_id = r.plan_id AND s.sta
  AND (s.cancel_date IS NULL OR s.cancel_date > r.day)
 GROUP BY ALL HAVING count(*) > 1"""
 
+# Counts every day of every term, then adds them up by month.
+EARNED_REVENUE_BRIDGE = f"""{_CORE},
+s AS (SELECT row_number() OVER () AS term, * FROM (SELECT DISTINCT * FROM fact_subscriptions)),
+d AS (SELECT term, cancel_date, CAST(coalesce(estimated_monthly_mrr_usd, 0) AS {_MONEY}) AS amount,
+             CAST(unnest(range(CAST(start_date AS TIMESTAMP), CAST(coalesce(cancel_date, DATE '2026-01-01') AS TIMESTAMP),
+                               INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+e AS (SELECT date_trunc('month', day) AS m, term, count(*) AS days, any_value(amount) AS amount,
+             bool_or(day = last_day(day)) AS stays FROM d GROUP BY ALL),
+t AS (SELECT m, sum(CASE WHEN stays THEN amount * (day(last_day(m)) - days) END) / day(last_day(m)) AS missed,
+             sum(CASE WHEN NOT stays THEN amount * days END) / day(last_day(m)) AS leavers,
+             sum(amount * days) / day(last_day(m)) AS earned FROM e GROUP BY m),
+total AS (SELECT month_end_date, sum(CAST(monthly_recurring_revenue AS {_MONEY})) AS mrr FROM snapshot GROUP BY 1),
+c AS (SELECT date_trunc('month', invoice_month) AS m, sum(CAST(coalesce(credit_amount_usd, 0) AS {_MONEY})) AS credits
+      FROM (SELECT DISTINCT * FROM fact_invoices) GROUP BY 1)
+SELECT mo.month_start_date, CAST(coalesce(mrr, 0) AS DOUBLE) AS mrr, CAST(coalesce(missed, 0) AS DOUBLE) AS not_yet_earned_usd,
+       CAST(coalesce(leavers, 0) AS DOUBLE) AS earned_by_leavers_usd, CAST(coalesce(credits, 0) AS DOUBLE) AS credits_usd,
+       CAST(coalesce(earned, 0) AS DOUBLE) - CAST(coalesce(credits, 0) AS DOUBLE) AS recognized_usd
+FROM months mo LEFT JOIN total ON total.month_end_date = last_day(mo.month_start_date)
+LEFT JOIN t ON t.m = mo.month_start_date LEFT JOIN c ON c.m = mo.month_start_date"""
+
 _PAID = f"""{_CORE},
 a AS (SELECT account_id, month_start_date AS m,
              sum(CAST(coalesce(monthly_recurring_revenue, 0) AS {_MONEY})) AS mrr

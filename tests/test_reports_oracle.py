@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from subscope.plans import business, business_sql, checks, checks_sql, prepare, prepare_sql
+from subscope.plans import business, business_sql, checks, checks_sql, prepare, prepare_sql, reports, reports_sql
 from tests.compare import assert_same, duck
 from tests.conftest import small_dirs
 
 CASES = {
+    "earned_revenue_bridge": (reports.earned_revenue_bridge, reports_sql.EARNED_REVENUE_BRIDGE),
     "revenue_tie_out_monthly": (business.revenue_tie_out_monthly, business_sql.REVENUE_TIE_OUT_MONTHLY),
     "cac_payback_by_channel": (business.cac_payback_by_channel, business_sql.CAC_PAYBACK_BY_CHANNEL),
     "check_non_negative": (checks.check_non_negative, checks_sql.CHECK_NON_NEGATIVE),
