@@ -43,7 +43,9 @@ def text_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower() + b"  ", np.uint8).astype(np.uint32)
     inside = (data != 32) & ((data < 9) | (data > 13))
     last = np.flatnonzero(inside[:-1] & ~inside[1:])
-    ending = (data[last] * np.uint32(0x9E3779B1) + data[np.maximum(last - 1, 0)] * np.uint32(0x85EBCA6B)) >> np.uint32(24)
+    # A word of one byte has the same ending wherever it stands, also at the start of a line or text.
+    before = np.where((last > 0) & inside[last - 1], data[last - 1], np.uint32(32))
+    ending = (data[last] * np.uint32(0x9E3779B1) + before * np.uint32(0x85EBCA6B)) >> np.uint32(24)
     return np.append(words, END), np.append(ending, np.uint32(0)).astype(np.int64)
 
 

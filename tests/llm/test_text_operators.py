@@ -5,9 +5,11 @@ All texts, secrets and chats in this file are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -241,6 +243,19 @@ def test_scores_beat_word_frequencies_and_languages_are_told_apart(spark):
     assert all(told[i] == ("en" if i % 2 else "de") for i in range(120)) and told[120] == told[121] == told[122] == "und"
 
 
+def test_word_counts_of_scores_match_plain_counting(spark):
+    texts = ["a b c", "b\na\tb", "A\x0bc a", "c", None, "", " \n", "new\na\nb", "x\ty x é\né", "B\rb a z"] * 3 + ODD
+    rows = {r.doc_id: r for r in score_documents(make_docs(spark, texts), F.col("doc_id") % 5 != 1).collect()}
+    tokens = [[w.encode("utf-8", "surrogatepass").lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None] for t in texts]
+    counts = Counter(w for i, own in enumerate(tokens) if i % 5 != 1 for w in own)
+    every = sum(counts.values())
+    for i, own in enumerate(tokens):
+        base = sum(math.log10((counts[w] + 0.5) / (every + 0.5 * (len(counts) + 1))) for w in own)
+        assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(w in counts for w in own), every)
+        assert math.isclose(rows[i].base_score, base, rel_tol=1e-9)
+    assert len(rows) == len(texts)
+
+
 def test_the_network_learns_from_whole_long_texts(spark):
     rows = [" ".join(w for k in words(4000, i, 40) for w in (k, k + "a", k + "b", k + "c")) for i in range(5)]
     scored = {r.doc_id: r for r in score_documents(make_docs(spark, rows), F.col("doc_id") < 4).collect()}
