@@ -33,7 +33,9 @@ def suggest_repairs(known: DataFrame, tables: list[DataFrame], key: str = "accou
     longest = ids.agg(F.max(F.length("id")).alias("longest"))
     short = unknown.crossJoin(F.broadcast(longest)).where(F.length("id") <= F.col("longest") + EDITS)  # one row
     part = F.explode(F.expr(_SHORTENED)).alias("part")
-    pairs = (short.select(F.col("id").alias("unknown"), part).join(ids.select(F.col("id").alias("found"), part), "part")
+    # Each known id has dozens of texts, so they are merged by shuffle: the size of the ids' table doesn't tell theirs.
+    texts = ids.select(F.col("id").alias("found"), part).hint("merge")
+    pairs = (short.select(F.col("id").alias("unknown"), part).join(texts, "part")
              .select("unknown", "found").distinct()
              .withColumn("edits", F.levenshtein("unknown", "found", EDITS)).where("edits >= 0"))
     nearest = (pairs.groupBy("unknown", "edits").agg(F.count("*").alias("n"), F.min("found").alias("found"))

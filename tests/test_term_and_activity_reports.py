@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from subscope.operators import activity, drift, repair, terms
 from subscope.plans import reports, reports_sql
@@ -100,3 +102,14 @@ def test_repairs_of_odd_ids(spark):
     found = {tuple(r) for r in repair.suggest_repairs(known, [rows, rows]).collect()}
     assert found == {("A10", 2, 1, None), ("A1005", 4, 1, "A100"), ("a100", 2, 1, "A100"), ("x" * 500, 2, None, None),
                      ("ZZZZZ", 2, None, None), ("é", 2, 1, "")}
+
+
+def physical_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shortened_ids_are_never_sent_whole_to_every_task(spark):
+    ids = lambda first: spark.range(first, first + 3000).select(F.format_string("A%05d", "id").alias("account_id"))
+    found = repair.suggest_repairs(ids(0), [ids(2999)])
+    assert not re.search(r"BroadcastHashJoin \[part", physical_plan(found)) and re.search(r"SortMergeJoin \[part", physical_plan(found))
+    assert found.count() == 2999
