@@ -15,25 +15,28 @@ def session_funnel_monthly(events: DataFrame, idle_minutes: int = 30) -> DataFra
     """Sessions that get from using the product to the paywall and to a subscribe click, in this order.
 
     A user's session ends where nothing follows for ``idle_minutes``.  All windows run over a
-    user's events by time, so they share one shuffle.  Each step's earliest time is carried
-    along, and frames by range take events of the same instant together.
+    user's events by time, so the events are shuffled and sorted once.  A session reaches a step where
+    the latest event that got so far isn't older than the session's start.  Frames by
+    range take events of the same instant together; the first event of a session at each step is counted.
     """
     by_user = Window.partitionBy("user_id").orderBy("event_timestamp")
-    gap = F.lag("event_timestamp").over(by_user) + F.expr(f"interval {idle_minutes} minutes")
-    sessions = (events.where("user_id is not null").select("user_id", "event_timestamp", "event_name")
-                .withColumn("begins", F.coalesce(F.col("event_timestamp") > gap, F.lit(True)).cast("int"))
-                .withColumn("session", F.sum("begins").over(by_user)))
+    so_far = by_user.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
     name, time = F.col("event_name"), F.col("event_timestamp")
-    so_far = Window.partitionBy("user_id", "session").orderBy("event_timestamp").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    steps = (sessions.withColumn("used", F.min(F.when(name.isin(PRODUCT_ACTIONS), time)).over(so_far))
-             .withColumn("saw", F.min(F.when((name == "paywall_view") & F.col("used").isNotNull(), time)).over(so_far)))
-    reached = steps.groupBy("user_id", "session").agg(
-        F.min("event_timestamp").alias("start"), F.max("used").isNotNull().alias("used"), F.max("saw").isNotNull().alias("saw"),
-        F.bool_or((name == "subscribe_click") & F.col("saw").isNotNull()).alias("clicked"))
-    return reached.groupBy(month_start("start").alias("month_start_date")).agg(
-        F.count("*").alias("sessions"), F.count_if("used").alias("used_product"), F.count_if("saw").alias("saw_paywall"),
-        F.count_if("clicked").alias("clicked_subscribe"))
+    step = (F.when(name.isin(PRODUCT_ACTIONS), 1).when(name == "paywall_view", 2).when(name == "subscribe_click", 3)
+            .cast("tinyint").alias("step"))
+    gap = F.lag("event_timestamp").over(by_user) + F.expr(f"interval {idle_minutes} minutes")
+    rows = (events.where("user_id is not null").select("user_id", "event_timestamp", step)
+            .withColumn("begins", F.coalesce(time > gap, F.lit(True)))
+            .withColumn("start", F.max(F.when(F.col("begins"), time)).over(so_far))
+            .withColumn("reached", F.col("start")))
+    steps = ["used_product", "saw_paywall", "clicked_subscribe"]
+    for k, column in enumerate(steps, 1):
+        rows = (rows.withColumn("at", F.when((F.col("step") == k) & (F.col("reached") >= F.col("start")), time))
+                .withColumns({"before": F.max("at").over(earlier), "reached": F.max("at").over(so_far)})
+                .withColumn(column, F.col("at").isNotNull() & F.coalesce(F.col("before") < F.col("start"), F.lit(True))))
+    return rows.groupBy(month_start("start").alias("month_start_date")).agg(
+        F.count_if("begins").alias("sessions"), *(F.count_if(column).alias(column) for column in steps))
 
 
 def monthly_user_sketches(events: DataFrame, accounts: DataFrame, bits: int = 14) -> DataFrame:

@@ -113,3 +113,16 @@ def test_shortened_ids_are_never_sent_whole_to_every_task(spark):
     found = repair.suggest_repairs(ids(0), [ids(2999)])
     assert not re.search(r"BroadcastHashJoin \[part", physical_plan(found)) and re.search(r"SortMergeJoin \[part", physical_plan(found))
     assert found.count() == 2999
+
+
+def test_sessions_of_a_hand_worked_case_need_one_sort(spark):
+    use, see, click = "job_run", "paywall_view", "subscribe_click"
+    visits = {"in order": [(0, use), (9, see), (39, click)], "too late": [(0, use), (9, see), (40, click)],
+              "at once": [(5, click), (5, see), (5, use)], "click first": [(0, use), (1, click), (2, see)],
+              "view first": [(0, see), (1, use), (2, click)], "again": [(0, use), (0, use), (3, see), (3, see), (4, click), (5, use), (6, click)],
+              "two visits": [(0, use), (1, see), (100, see), (101, click), (102, use), (103, see)], "other": [(0, "login")]}
+    start = dt.datetime(2025, 1, 31, 12)
+    rows = [(user, start + dt.timedelta(minutes=m), name) for user, own in visits.items() for m, name in own] + [(None, start, use)]
+    found = activity.session_funnel_monthly(spark.createDataFrame(rows, "user_id string, event_timestamp timestamp_ntz, event_name string"))
+    assert len(re.findall(r"\bSort \[", physical_plan(found))) == 1
+    assert [tuple(r) for r in found.collect()] == [(dt.date(2025, 1, 1), 10, 8, 7, 3)]
