@@ -18,12 +18,20 @@ MEMBERS = 32
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.exp(-x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each column's probabilities, which take the place of ``x``, and the logarithm of the one in its chosen row."""
+    columns = np.arange(x.shape[1])
+    x -= x.max(axis=0)
+    picked = x[chosen, columns]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    x /= total
+    return x, picked - np.log(total)
 
 
 def _windows(texts: list[np.ndarray], lanes: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -77,31 +85,28 @@ class UnitModel:
 
     def _outputs(self, states: np.ndarray, units: np.ndarray, errors: dict | None = None):
         """Natural logarithms of the units' probabilities; with ``errors``, gradients too."""
-        p, group, member = self.p, units // MEMBERS, units % MEMBERS
-        rows = np.arange(len(units))
-        classes = _log_softmax(states @ p["c"] + p["cb"])
-        found = classes[rows, group]
+        p, order = self.p, np.argsort(units // MEMBERS, kind="stable")
+        # Sorted by class, so that each class has its states next to each other.
+        states, group, member = states[order], units[order] // MEMBERS, units[order] % MEMBERS
+        miss, found = _softmax(p["c"].T @ states.T + p["cb"][:, None], group)
         back = None
         if errors is not None:
-            miss = np.exp(classes)
-            miss[rows, group] -= 1
-            errors["c"], errors["cb"] = states.T @ miss, miss.sum(axis=0)
-            back = miss @ p["c"].T
+            miss[group, np.arange(len(group))] -= 1
+            errors["c"], errors["cb"] = (miss @ states).T, miss.sum(axis=1)
+            back = miss.T @ p["c"].T
             errors["m"], errors["mb"] = np.zeros_like(p["m"]), np.zeros_like(p["mb"])
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(len(p["m"]) + 1))
+        ends = np.searchsorted(group, np.arange(len(p["m"]) + 1))
         for g in np.flatnonzero(np.diff(ends)):
-            at = order[ends[g]:ends[g + 1]]
-            own = states[at]
-            members = _log_softmax(own @ p["m"][g] + p["mb"][g])
-            here = np.arange(len(at))
-            found[at] += members[here, member[at]]
+            at = slice(ends[g], ends[g + 1])
+            miss, logs = _softmax(p["m"][g].T @ states[at].T + p["mb"][g][:, None], member[at])
+            found[at] += logs
             if errors is not None:
-                miss = np.exp(members)
-                miss[here, member[at]] -= 1
-                errors["m"][g], errors["mb"][g] = own.T @ miss, miss.sum(axis=0)
-                back[at] += miss @ p["m"][g].T
-        return found, back
+                miss[member[at], np.arange(len(logs))] -= 1
+                errors["m"][g], errors["mb"][g] = (miss @ states[at]).T, miss.sum(axis=1)
+                back[at] += miss.T @ p["m"][g].T
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return found[places], None if back is None else back[places]
 
     def copy(self) -> UnitModel:
         other = object.__new__(UnitModel)
@@ -117,6 +122,45 @@ class UnitModel:
         self.p = {k: part.reshape(v.shape).astype(np.float32)
                   for (k, v), part in zip(self.p.items(), np.split(values, ends), strict=True)}
 
+    def _backward(self, inputs: np.ndarray, trace: list[np.ndarray], back: np.ndarray,
+                  errors: dict[str, np.ndarray]) -> None:
+        """Gradients of the state's parameters, from those of the states of a window."""
+        old, keep, reset, new, own = trace
+        change = 1 - keep
+        by_keep = (old - new) * keep
+        by_keep *= change
+        by_new = np.multiply(new, new, out=new)
+        np.subtract(1, by_new, out=by_new)
+        by_new *= change
+        by_turn = by_new * reset
+        by_reset = np.multiply(own, by_turn, out=own)
+        by_reset *= np.subtract(1, reset, out=reset)
+        # Nothing flows back over the end of a text.
+        inside = (inputs != 0)[:, :, None].astype(np.float32)
+        keep *= inside
+        turned = np.ascontiguousarray(self.p["h"].T)
+        inner = np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
+        flow = np.zeros_like(back[0])
+        for t in reversed(range(len(inputs))):
+            flow += back[t]
+            at = inner[t]
+            np.multiply(flow, by_keep[t], out=at[:, :HIDDEN])
+            np.multiply(flow, by_reset[t], out=at[:, HIDDEN:2 * HIDDEN])
+            np.multiply(flow, by_turn[t], out=at[:, 2 * HIDDEN:])
+            back[t] = flow
+            flow *= keep[t]
+            flow += (at @ turned) * inside[t]
+        flat = inner.reshape(-1, 3 * HIDDEN)
+        errors["h"] = old.reshape(-1, HIDDEN).T @ flat
+        np.multiply(back, by_new, out=inner[:, :, 2 * HIDDEN:])
+        # Rows of the same unit are added up next to each other.
+        units = inputs.ravel()
+        order = np.argsort(units, kind="stable")
+        units = units[order]
+        first = np.flatnonzero(np.append(True, units[1:] != units[:-1]))
+        errors["x"] = np.zeros_like(self.p["x"])
+        errors["x"][units[first]] = np.add.reduceat(flat[order], first, axis=0)
+
     def train(self, blocks: Iterator[list[np.ndarray]], rate: float, lanes: int = 256, window: int = 16) -> int:
         """Truncated backpropagation with Adam over all texts of all blocks; returns their units."""
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
@@ -126,42 +170,44 @@ class UnitModel:
             size = sum(len(t) for t in texts)
             seen += size
             # Few texts go to few lanes, so that they give enough updates.
-            width = max(1, min(lanes, size // 512))
-            state, before = np.zeros((width, HIDDEN), np.float32), np.zeros(width, np.int64)
-            for units, owner in _windows(texts, width, window):
-                steps, active = units.shape
-                real = owner >= 0
-                state, before = state[:active], before[:active]
-                inputs = np.vstack([before[None], units[:-1]])
-                trace, states = [], []
+            width = max(1, min(lanes, size // 2048))
+            # The texts follow each other in one row, cut into lanes of equal length.
+            length = -(-size // width)
+            row = np.zeros(length * width + 1, np.int64)
+            row[1:size + 1] = np.concatenate(texts)
+            befores, follows = (row[k:k + length * width].reshape(width, length).T for k in (0, 1))
+            within = (np.arange(length * width) < size).reshape(width, length).T
+            state, active = np.zeros((width, HIDDEN), np.float32), width
+            for start in range(0, length, window):
+                inputs, units, real = (np.ascontiguousarray(x[start:start + window]) for x in (befores, follows, within))
+                steps = len(units)
+                states, *trace = (np.empty((steps, active, HIDDEN), np.float32) for _ in range(6))
                 for t in range(steps):
-                    old = np.where(inputs[t][:, None] == 0, np.float32(0), state)
-                    state, *rest = self._step(old, inputs[t])
-                    trace.append((old, *rest))
-                    states.append(state)
+                    trace[0][t] = np.where(inputs[t][:, None] == 0, np.float32(0), state)
+                    for values, found in zip((states, *trace[1:]), self._step(trace[0][t], inputs[t]), strict=True):
+                        values[t] = found
+                    state = states[t]
                 errors: dict[str, np.ndarray] = {}
                 back = np.zeros((steps, active, HIDDEN), np.float32)
-                back[real] = self._outputs(np.stack(states)[real], units[real], errors)[1]
-                errors["h"], errors["x"] = np.zeros_like(self.p["h"]), np.zeros_like(self.p["x"])
-                flow = np.zeros((active, HIDDEN), np.float32)
-                for t in reversed(range(steps)):
-                    old, keep, reset, new, own = trace[t]
-                    flow = flow + back[t]
-                    to_new = flow * (1 - keep) * (1 - new * new)
-                    to_keep = flow * (old - new) * keep * (1 - keep)
-                    to_reset = to_new * own * reset * (1 - reset)
-                    np.add.at(errors["x"], inputs[t], np.hstack([to_keep, to_reset, to_new]))
-                    inner = np.hstack([to_keep, to_reset, to_new * reset])
-                    errors["h"] += old.T @ inner
-                    flow = (flow * keep + inner @ self.p["h"].T) * (inputs[t] != 0)[:, None]
+                back[real] = self._outputs(states[real], units[real], errors)[1]
+                self._backward(inputs, trace, back, errors)
                 updates += 1
+                pace, spread = np.float32(rate / (1 - 0.9 ** updates)), np.float32(1 / np.sqrt(1 - 0.99 ** updates))
                 for k, error in errors.items():
-                    error = np.clip(error / active, -1, 1)
-                    first[k] = 0.9 * first[k] + 0.1 * error
-                    second[k] = 0.99 * second[k] + 0.01 * error * error
-                    self.p[k] -= (rate * (first[k] / (1 - 0.9 ** updates)) / (
-                        np.sqrt(second[k] / (1 - 0.99 ** updates)) + 1e-6)).astype(np.float32)
-                before = units[-1]
+                    error *= np.float32(1 / active)
+                    np.clip(error, -1, 1, out=error)
+                    first[k] *= np.float32(0.9)
+                    first[k] += np.float32(0.1) * error
+                    error *= error
+                    error *= np.float32(0.01)
+                    second[k] *= np.float32(0.99)
+                    second[k] += error
+                    np.sqrt(second[k], out=error)
+                    error *= spread
+                    error += np.float32(1e-6)
+                    np.divide(first[k], error, out=error)
+                    error *= pace
+                    self.p[k] -= error
         return seen
 
     def score(self, texts: list[np.ndarray], lanes: int = 256, window: int = 64) -> np.ndarray:

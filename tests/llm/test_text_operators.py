@@ -5,6 +5,7 @@ All texts, secrets and chats in this file are made up for the tests.
 
 from __future__ import annotations
 
+import copy
 import math
 import os
 import random
@@ -15,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from subscope.llm import lm_score
 from subscope.llm.bpe import WordEncoder, encode_documents
 from subscope.llm.chat import format_conversations, format_turn, parse, read_back
 from subscope.llm.decontamination import drop_contaminated, find_leaks
@@ -256,6 +258,35 @@ def test_word_counts_of_scores_match_plain_counting(spark):
     assert len(rows) == len(texts)
 
 
+class UnitCounts:
+    """Stands in for the network: its parameters are how often each unit was learned from."""
+
+    def __init__(self):
+        self.seen = np.zeros(2048, np.float32)
+
+    def copy(self):
+        return copy.deepcopy(self)
+
+    def train(self, blocks, rate):
+        units = np.concatenate([t for block in blocks for t in block] or [np.empty(0, np.int64)])
+        self.seen += np.bincount(units, minlength=2048).astype(np.float32)
+        return len(units)
+
+    def flat(self):
+        return self.seen
+
+    def set_flat(self, values):
+        self.seen = values.astype(np.float32)
+
+
+def test_every_text_is_learned_from_once_in_a_small_corpus_too(spark):
+    texts = [" ".join(words(30, i, 60)) for i in range(40)]
+    docs, model = make_docs(spark, texts).coalesce(1), UnitCounts()
+    counts = lm_score._count_words(docs)
+    lm_score._train(model, docs, lm_score._read_lexicon(counts), rounds=4)
+    assert model.seen.sum() == 40 * 31 and model.seen[0] == 40
+
+
 def test_the_network_learns_from_whole_long_texts(spark):
     rows = [" ".join(w for k in words(4000, i, 40) for w in (k, k + "a", k + "b", k + "c")) for i in range(5)]
     scored = {r.doc_id: r for r in score_documents(make_docs(spark, rows), F.col("doc_id") < 4).collect()}
