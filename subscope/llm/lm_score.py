@@ -13,6 +13,7 @@ number is fixed, are averaged over the tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from subscope.llm.frames import written
 from subscope.llm.recurrent import UnitModel
-from subscope.llm.words import word_hashes
+from subscope.llm.words import encoded_words
 
 # Words with a unit of their own, units by ending, and words whose counts tasks know.
 OWN_UNITS = 1024
@@ -36,16 +37,38 @@ PIECES = 256
 END = np.uint64(0)
 
 
-def text_tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a text's words and its end, and the number of each one's ending."""
-    words = word_hashes(text)
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower() + b"  ", np.uint8).astype(np.uint32)
-    inside = (data != 32) & ((data < 9) | (data > 13))
-    last = np.flatnonzero(inside[:-1] & ~inside[1:])
+def text_tokens(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all texts' words and ends, the number of each one's ending, and where each text starts."""
+    encoded = [(text or "").encode("utf-8", "surrogatepass").lower() for text in texts]
+    data = b"\n".join(encoded)
+    words, first, last = encoded_words(data)
+    # The words before the end of each text, and the ends before it.
+    counts = np.searchsorted(first, np.cumsum([len(text) + 1 for text in encoded]))
+    ends = counts + np.arange(len(texts))
+    within = np.ones(len(words) + len(texts), bool)
+    within[ends] = False
+    tokens, endings = np.full(len(within), END), np.zeros(len(within), np.int64)
+    tokens[within] = words
+    final = np.frombuffer(data + b" ", np.uint8)
     # A word of one byte has the same ending wherever it stands, also at the start of a line or text.
-    before = np.where((last > 0) & inside[last - 1], data[last - 1], np.uint32(32))
-    ending = (data[last] * np.uint32(0x9E3779B1) + before * np.uint32(0x85EBCA6B)) >> np.uint32(24)
-    return np.append(words, END), np.append(ending, np.uint32(0)).astype(np.int64)
+    before = np.where(last - first > 1, final[last - 2], np.uint8(32)).astype(np.uint32)
+    endings[within] = (final[last - 1] * np.uint32(0x9E3779B1) + before * np.uint32(0x85EBCA6B)) >> np.uint32(24)
+    return tokens, endings, np.append(0, ends[:-1] + 1)
+
+
+def _texts(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[list[str | None]]:
+    """The texts of the first column, some at a time: as many as have ``size`` characters together."""
+    held: list[str | None] = []
+    length = 0
+    for rows in batches:
+        for value in rows.column(0):
+            held.append(value.as_py())
+            length += len(held[-1] or "")
+            if length >= size or len(held) >= 8192:
+                yield held
+                held, length = [], 0
+    if held:
+        yield held
 
 
 @dataclass
@@ -59,13 +82,21 @@ class Lexicon:
     tokens: int
     types: int
 
+    def __post_init__(self):
+        # Where the words with the same first bits start; hashes are spread evenly.
+        self.starts = np.searchsorted(self.words, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46))
+
     def look_up(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each word, and its count, -1 if it isn't among the commonest."""
-        at = np.searchsorted(self.words, words)
-        at[at == len(self.words)] = 0
+        last = len(self.words) - 1
+        at = np.minimum(self.starts[words >> np.uint64(46)], last)
+        behind = np.flatnonzero(self.words[at] < words)
+        while len(behind := behind[at[behind] < last]):
+            at[behind] += 1
+            behind = behind[self.words[at[behind]] < words[behind]]
         known = self.words[at] == words
         own = known & (self.units[at] >= 0)
-        return (np.where(own, self.units[at], OWN_UNITS + endings % ENDINGS),
+        return (np.where(own, self.units[at], OWN_UNITS + endings),
                 np.where(known, self.counts[at], -1))
 
 
@@ -82,7 +113,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
                 return pa.RecordBatch.from_arrays([pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int64())],
                                                   names=["word", "ending", "n"])
             words, endings = (np.concatenate(x) for x in zip(*held, strict=True))
-            order = np.argsort(words, kind="stable")
+            order = np.argsort(words)
             words = words[order]
             first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
             return pa.RecordBatch.from_arrays(
@@ -90,13 +121,12 @@ def _count_words(docs: DataFrame) -> DataFrame:
                  pa.array(np.diff(np.append(first, len(words))), pa.int64())], names=["word", "ending", "n"])
 
         size = 0
-        for rows in batches:
-            for text in rows.column(0):
-                held.append(text_tokens(text.as_py()))
-                size += len(held[-1][0])
-                if size > 1 << 22:
-                    yield batch()
-                    held, size = [], 0
+        for texts in _texts(batches):
+            held.append(text_tokens(texts)[:2])
+            size += len(held[-1][0])
+            if size > 1 << 22:
+                yield batch()
+                held, size = [], 0
         yield batch()
 
     return docs.select("text").mapInArrow(run, schema).groupBy("word", "ending").agg(F.sum("n").alias("n"))
@@ -132,13 +162,12 @@ def _train(model: UnitModel, learned: DataFrame, lexicon: Lexicon, rounds: int)
 
             def blocks():
                 held, size = [], 0
-                for rows in batches:
-                    for text in rows.column(0):
-                        held.append(lexicon.look_up(*text_tokens(text.as_py()))[0])
-                        size += len(held[-1])
-                        if size >= TRAINED_UNITS:
-                            yield held
-                            held, size = [], 0
+                for texts in _texts(batches):
+                    held.append(lexicon.look_up(*text_tokens(texts)[:2])[0])
+                    size += len(held[-1])
+                    if size >= TRAINED_UNITS:
+                        yield held
+                        held, size = [], 0
                 if held:
                     yield held
 
@@ -195,22 +224,21 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 4) -> DataF
         names = [f.name for f in schema]
 
         def batch(rows):
-            units, out = [], []
-            for row, doc_id, text in rows:
-                words, endings = text_tokens(text)
-                unit, count = lexicon.look_up(words, endings)
-                own, known = unit < OWN_UNITS, count > 0
-                logs = np.log10(np.maximum(count, 0) + 0.5)
-                units.append(unit)
-                out.append([row, doc_id, len(words), int(known.sum()), float(logs[own].sum()),
-                            float(logs[~own & known].sum()),
-                            -float(np.log10(lexicon.totals[unit[~own] - OWN_UNITS]).sum()),
-                            words[~known & (words != END)].view(np.int64)])
-            for values, score in zip(out, model.score(units), strict=True):
-                values[6] += float(score)
-            columns = zip(*out, strict=True)
-            types = [pa.int64()] * 4 + [pa.float64()] * 3 + [pa.list_(pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+            row, doc_id, texts = zip(*rows, strict=True)
+            words, endings, starts = text_tokens(texts)
+            units, counts = lexicon.look_up(words, endings)
+            own, known = units < OWN_UNITS, counts > 0
+            rare = ~known & (words != END)
+            logs = np.log10(np.maximum(counts, 0) + 0.5)
+            shared = np.log10(lexicon.totals)[np.where(own, 0, units - OWN_UNITS)]
+            by_text = lambda values: np.add.reduceat(values, starts)
+            scores = model.score(np.split(units, starts[1:])) - by_text(np.where(own, 0, shared))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(by_text(rare.astype(np.int64)))), pa.int32()),
+                                             pa.array(words[rare].view(np.int64)))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(row, pa.int64()), pa.array(doc_id, pa.int64()), pa.array(np.diff(np.append(starts, len(words)))),
+                 pa.array(by_text(known.astype(np.int64))), pa.array(by_text(np.where(own, logs, 0))),
+                 pa.array(by_text(np.where(known & ~own, logs, 0))), pa.array(scores), lists], names=names)
 
         held, size = [], 0
         for rows in batches:

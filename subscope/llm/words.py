@@ -42,8 +42,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
-def _block_hashes(block: bytes) -> np.ndarray:
-    """Polynomial hashes of a block's words, from running sums over its bytes."""
+def _block_words(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Polynomial hashes of a block's words, from running sums over its bytes, and their starts and ends."""
     values, inside = _byte_values()
     size = _BLOCK
     while size < len(block) + 1:
@@ -52,11 +52,11 @@ def _block_hashes(block: bytes) -> np.ndarray:
     data = np.frombuffer(block, np.uint8)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * powers[:len(data)], out=sums[1:])
-    word = np.zeros(len(data) + 2, np.int8)
+    word = np.zeros(len(data) + 2, bool)
     word[1:-1] = inside[data]
-    edges = np.flatnonzero(np.diff(word))
+    edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    return scramble((sums[ends] - sums[starts]) * inverse[starts])
+    return scramble((sums[ends] - sums[starts]) * inverse[starts]), starts, ends
 
 
 def word_hashes(text: str | None, lower: bool = True) -> np.ndarray:
@@ -67,16 +67,23 @@ def word_hashes(text: str | None, lower: bool = True) -> np.ndarray:
 
 def encoded_word_hashes(data: bytes) -> np.ndarray:
     """One 64-bit hash per word of a text in UTF-8."""
+    return encoded_words(data)[0]
+
+
+def encoded_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, start and end of each word of a text in UTF-8."""
     if len(data) <= _BLOCK:
-        return _block_hashes(data)
+        return _block_words(data)
     found, start = [], 0
     while start < len(data):
         end = min(start + _BLOCK, len(data))
         while end < len(data) and data[end] not in _SPACES:
             end += 1
-        found.append(_block_hashes(data[start:end]))
+        hashes, starts, ends = _block_words(data[start:end])
+        found.append((hashes, starts + start, ends + start))
         start = end
-    return np.concatenate(found)
+    hashes, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+    return hashes, starts, ends
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

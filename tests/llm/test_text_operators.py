@@ -26,6 +26,7 @@ from subscope.llm.lm_score import score_documents
 from subscope.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from subscope.llm.passages import repeated_passages
 from subscope.llm.quality import judge_quality, text_measures
+from subscope.llm.recurrent import UnitModel
 from subscope.llm.secrets import find_secrets, mask_secrets, reported
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, key string, row string, n long"
@@ -287,6 +288,45 @@ def test_every_text_is_learned_from_once_in_a_small_corpus_too(spark):
     assert model.seen.sum() == 40 * 31 and model.seen[0] == 40
 
 
+def test_texts_split_together_have_the_tokens_they_have_alone():
+    texts = [*ODD, "a", "b\na", " x ", " ".join(words(20_000, 3)), None]
+    tokens, endings, starts = lm_score.text_tokens(texts)
+    alone = [lm_score.text_tokens([t]) for t in texts]
+    assert np.diff(np.append(starts, len(tokens))).tolist() == [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) + 1 for t in texts]
+    for found, k in ((tokens, 0), (endings, 1)):
+        assert np.array_equal(found, np.concatenate([own[k] for own in alone]))
+
+
+def test_words_are_looked_up_among_others_with_the_same_first_bits():
+    known = np.array([0, 3, 5, 6, 1 << 50, (1 << 50) + 1, (1 << 64) - 2], np.uint64)
+    lexicon = lm_score.Lexicon(known, np.arange(1, 8), np.array([0, 1, -1, 2, 3, -1, 4]), np.ones(256), 28, 7)
+    asked = np.array([6, 4, 0, 5, 7, (1 << 50) + 1, 1 << 50, (1 << 50) + 2, (1 << 64) - 1, (1 << 64) - 2], np.uint64)
+    units, counts = lexicon.look_up(asked, np.full(len(asked), 9))
+    shared = lm_score.OWN_UNITS + 9
+    assert counts.tolist() == [4, -1, 1, 3, -1, 6, 5, -1, -1, 7]
+    assert units.tolist() == [2, shared, 0, shared, shared, shared, 3, shared, shared, 4]
+
+
+def test_scores_of_the_network_equal_a_plain_calculation():
+    draw = np.random.default_rng(2)
+    texts = [np.append(draw.integers(1, 100, size), 0) for size in (0, 1, 40, 3, 200, 17)]
+    model = UnitModel(np.bincount(np.concatenate(texts), minlength=100))
+    model.train(iter([texts * 20]), 0.01)
+    p = {k: v.astype(np.float64) for k, v in model._parts(model.values).items()}
+    logistic = lambda x: 1 / (1 + np.exp(-x))
+    log_share = lambda x, k: x[k] - np.log(np.exp(x).sum())
+    for text, score in zip(texts, model.score(texts), strict=True):
+        state, before, total = np.zeros(32), 0, 0.0
+        for unit in text:
+            given, own = p["x"][:, before], state @ p["h"]
+            keep, reset = logistic(given[:2] + own[:2])
+            state = keep * state + (1 - keep) * np.tanh(given[2] + reset * own[2])
+            one = np.append(state, 1)
+            total += log_share(one @ p["c"], unit // 32) + log_share(one @ p["m"][unit // 32], unit % 32)
+            before = unit
+        assert math.isclose(score, total / math.log(10), rel_tol=1e-4)
+
+
 def test_the_network_learns_from_whole_long_texts(spark):
     rows = [" ".join(w for k in words(4000, i, 40) for w in (k, k + "a", k + "b", k + "c")) for i in range(5)]
     scored = {r.doc_id: r for r in score_documents(make_docs(spark, rows), F.col("doc_id") < 4).collect()}
