@@ -15,8 +15,9 @@ import codecs
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import regex
 from pyspark.sql import DataFrame
@@ -61,6 +62,22 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     return longest
 
 
+class Remembered(dict):
+    """The ids of short strings, each found when first asked for; starts afresh when full."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.find(text)
+        if len(text) < 64:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class WordEncoder:
     """Encoding and decoding of texts by the contents of a tokenizer file.
 
@@ -76,6 +93,7 @@ class WordEncoder:
         self.ids: dict[str, int] = model["vocab"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.merged = [left + right for left, right in merges]
         self.lookahead = sufficient_lookahead([(a.removesuffix(self.end), b.removesuffix(self.end)) for a, b in merges])
         self.letters = byte_letters()
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -83,8 +101,8 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
         self.spelling = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self.known: dict[str, bytes] = {}
-        self.known_pieces: dict[str, array] = {}
+        self.chunk_ids = Remembered(self._chunk)
+        self.piece_ids = Remembered(self._piece)
 
     def encode(self, text: str | None) -> Iterator[bytes]:
         """The ids of a text, as packed little-endian 32-bit numbers, in blocks.
@@ -93,89 +111,74 @@ class WordEncoder:
         or empty text gives none.
         """
         text = text or ""
+        start = 0
+        for match in self.specials.finditer(text):
+            yield from self._plain(text[start:match.start()])
+            yield array("I", [self.special[match.group()]]).tobytes()
+            start = match.end()
+        yield from self._plain(text[start:])
+
+    def _plain(self, text: str) -> Iterator[bytes]:
+        """The packed ids of a text without special tokens."""
+        # Each character is lower-cased by itself: a final sigma stays a sigma.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         chunks = text.split() if not _SEPARATORS.search(text) else _CHUNK.findall(text)
-        known = self.known
+        known = self.chunk_ids
         for start in range(0, len(chunks), _BLOCK):
-            block = chunks[start:start + _BLOCK]
-            try:
-                yield b"".join([known[c] for c in block])
-            except KeyError:
-                yield b"".join([known[c] if c in known else self._chunk(c) for c in block])
+            yield b"".join([known[c] for c in chunks[start:start + _BLOCK]])
 
     def _chunk(self, chunk: str) -> bytes:
         """The packed ids of a run of characters without white space."""
-        found = array("I")
-        start = 0
-        for match in self.specials.finditer(chunk):
-            self._plain(chunk[start:match.start()], found)
-            found.append(self.special[match.group()])
-            start = match.end()
-        self._plain(chunk[start:], found)
-        packed = found.tobytes()
-        if len(chunk) < 64:
-            if len(self.known) >= _REMEMBERED:
-                self.known.clear()
-            self.known[chunk] = packed
-        return packed
-
-    def _plain(self, text: str, found: array) -> None:
-        if not text:
-            return
-        # Each character is lower-cased by itself: a final sigma stays a sigma.
-        text = unicodedata.normalize("NFC", text)
-        text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
-        for match in self.pieces.finditer(text):
-            piece = match.group()
-            ids = self.known_pieces.get(piece)
-            if ids is None:
-                ids = array("I", self.tokens(self.letters[b] for b in piece.encode("utf-8", "replace")))
-                if len(piece) < 64:
-                    if len(self.known_pieces) >= _REMEMBERED:
-                        self.known_pieces.clear()
-                    self.known_pieces[piece] = ids
-            found.extend(ids)
+        known = self.piece_ids
+        return b"".join([known[p] for p in self.pieces.findall(chunk)])
+
+    def _piece(self, piece: str) -> bytes:
+        """The packed ids of one word of the tokenizer's pattern."""
+        return array("I", self.tokens(map(self.letters.__getitem__, piece.encode("utf-8", "replace")))).tobytes()
 
     def tokens(self, symbols: Iterable[str]) -> Iterator[int]:
         """Stream the token ids of one word, given as byte letters."""
-        window: list[str] = []
+        symbols = iter(symbols)
         limit = max(4 * self.lookahead, 64)
-        last = None
-        for symbol in symbols:
-            if last is not None:
-                window.append(last)
-                if len(window) >= limit:
-                    stable = len(window) - self.lookahead
-                    done = 0
-                    for token in self._merge(window):
-                        if done + len(token) > stable:
-                            break
-                        done += len(token)
-                        yield self.ids[token]
-                    window = window[done:]
-            last = symbol
-        if last is not None:
-            window.append(last + self.end)
+        # One symbol more than the limit, as the last one of a word differs.
+        window = list(islice(symbols, limit + 1))
+        while len(window) > limit:
+            stable = limit - self.lookahead
+            done = 0
+            for token in self._merge(window):
+                if done + len(token) > stable:
+                    break
+                done += len(token)
+                yield self.ids[token]
+            window = window[done:]
+            window.extend(islice(symbols, done))
+        if window:
+            window[-1] += self.end
             for token in self._merge(window):
                 yield self.ids[token]
 
     def _merge(self, symbols: list[str]) -> list[str]:
-        """Merge adjacent symbols, always the pair that comes first in the merge list."""
+        """Merge adjacent symbols, always the pair that comes first in the merge list.
+
+        Only the ranks of pairs beside a merged one are looked up again.
+        """
         symbols = list(symbols)
-        ranks, none = self.ranks, len(self.ranks)
-        while len(symbols) > 1:
-            pairs = [ranks.get(p, none) for p in zip(symbols, symbols[1:])]
-            best = min(pairs)
-            if best == none:
-                break
-            merged, k = [], 0
-            while k < len(symbols):
-                if k < len(pairs) and pairs[k] == best:
-                    merged.append(symbols[k] + symbols[k + 1])
-                    k += 2
-                else:
-                    merged.append(symbols[k])
-                    k += 1
-            symbols = merged
+        rank, none = self.ranks.get, len(self.ranks)
+        # The last place is no pair: it ends the search for more pairs of a rank.
+        ranks = [rank(p, none) for p in zip(symbols, symbols[1:])] + [none]
+        while (best := min(ranks)) < none:
+            merged = self.merged[best]
+            ranks[-1] = best
+            k = ranks.index(best)
+            while k < len(ranks) - 1:
+                symbols[k] = merged
+                del ranks[k], symbols[k + 1]
+                if k:
+                    ranks[k - 1] = rank((symbols[k - 1], merged), none)
+                if k < len(ranks) - 1:
+                    ranks[k] = rank((merged, symbols[k + 1]), none)
+                k = ranks.index(best, k)
+            ranks[-1] = none
         return symbols
 
     def decoder(self, spelled: bool = False) -> TokenDecoder:

@@ -97,6 +97,38 @@ def test_encoding_equals_the_tokenizers_library(spark):
     assert back == "héllo wörld 日本 "
 
 
+def test_odd_characters_are_encoded_as_by_the_tokenizers_library():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    draw = random.Random(3)
+    parts = [*"abethinsorABETHΣςσİKÅéßǅ日本한กำ🙂'.,-_<|>&1²½", "e\u0301", "\u0301", "\u0323", "\u1100\u1161", " ", "\n", "\xa0", "\u2000",
+             "\u3000", "\x1c", "\x85", "\u200b", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>"]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randrange(1, 40)))
+        ids = np.frombuffer(b"".join(encoder.encode(text)), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_merging_looks_up_few_pairs():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    encoder.ranks = Counted(encoder.ranks)
+    word = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz", k=2000))
+    assert b"".join(encoder.encode(word))
+    # Each letter's pair once, and the two pairs beside each merge.
+    assert encoder.ranks.asked < 3 * len(word)
+
+
 def test_secrets_equal_brute_force_and_are_masked(spark):
     texts = [*ODD, "🙂 Token: 'abcdef12' x", "token: api_key=longvalue123", "AKIA" + "B" * 16, "f" * 24 + " " + "f" * 23]
     kinds = [("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
